@@ -1,12 +1,15 @@
 """Checks of the tables against their declarations. They report; the caller decides what to do."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import constraints
 from reelmart.operators.frames import union_all
 from reelmart.operators.keys import blocking_children
-from reelmart.sources import schema
+from reelmart.sources import normalized, schema
+from reelmart.sources.spec import foreign_keys
 from reelmart.sources.tables import Source, Tables, open_tables
 
 
@@ -36,6 +39,36 @@ def audit_domains(spark: SparkSession, source: Source) -> DataFrame:
     return union_all([*limits, constraints.count_broken_rules("rental_changes", writes, required)])
 
 
+def audit_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Actor, category, city and country ids that carry different names in different rows."""
+    lookups = normalized.split_lookups(open_tables(spark, source))
+    return constraints.count_repeated_keys(lookups, normalized.FOLDED_LOOKUPS)
+
+
+def audit_normalized_export(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
+    """Violations of every key, foreign key, limit and NOT NULL in a sixteen-table export."""
+    tables, specs = normalized.read_normalized(spark, folder), normalized.NORMALIZED
+    keys = constraints.count_repeated_keys(tables, specs)
+    orphans = constraints.count_orphans(tables, foreign_keys(specs))
+    values = (
+        constraints.count_broken_rules(
+            spec.name,
+            tables[spec.name],
+            constraints.limit_rules(spec) + constraints.not_null_rules(spec.fields),
+        )
+        for spec in specs
+    )
+    return union_all(
+        [
+            keys.withColumnRenamed("constraint_name", "rule"),
+            orphans.withColumnRenamed("constraint_name", "column_name").withColumn(
+                "rule", F.lit("foreign_key")
+            ),
+            *values,
+        ]
+    ).select("table_name", "column_name", "rule", "violations")
+
+
 def restrict_delete(spark: SparkSession, source: Source) -> DataFrame:
     """Before a purge: which inactive customers and withdrawn films other rows still point to."""
     db = open_tables(spark, source)

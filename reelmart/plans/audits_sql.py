@@ -59,6 +59,21 @@ AUDIT_DOMAINS = "union all".join(
     for table, name, rule, condition in _DOMAIN_RULES
 )
 
+AUDIT_LOOKUP_KEYS = "union all".join(
+    f"""
+    select '{lookup}' as table_name, 'primary' as constraint_name, count(*) as violations,
+        coalesce(sum(forms - 1), 0)::bigint as surplus_rows
+    from (select count(distinct ({names})) as forms from {table} group by {lookup}_id)
+    where forms > 1
+    """
+    for lookup, table, names in (
+        ("actor", "film_actor", "first_name, last_name"),
+        ("category", "film_category", "category"),
+        ("city", "address", "city, country_id"),
+        ("country", "address", "country"),
+    )
+)
+
 RESTRICT_DELETE = """
 with requested as (
     select 'renter' as parent_table, customer_id as parent_key from renter where not active

@@ -44,6 +44,11 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def folders(self) -> list[str]:
+        """Every folder that the table is read from. Their names are never used twice."""
+        return [self.folder, *self.patches]
+
 
 class Version:
     """One consistent set of tables, with the labels that the job gave it."""
@@ -79,7 +84,8 @@ class Version:
     def as_tables(self) -> Tables:
         """These tables as the `source` of further reports and jobs."""
         frames = {name: self[name] for name in SPECS if name in self}
-        return Tables(self.output.spark, frames=frames)
+        folders = " ".join(folder for name in frames for folder in self.tables[name].folders)
+        return Tables(self.output.spark, frames=frames, frames_id=folders)
 
     def _read_patch(self, stored: StoredTable, folder: str) -> DataFrame:
         return self._read(folder, StructType.fromJson(stored.schema).add(REMOVED, "boolean"))
@@ -178,7 +184,7 @@ class OutputFolder:
             f"{self.path}/{name}/{folder}"
             for name, stored in sorted(current.tables.items())
             for folder in sorted(files.list_names(self.spark, f"{self.path}/{name}"))
-            if f"{name}/{folder}" not in (stored.folder, *stored.patches)
+            if f"{name}/{folder}" not in stored.folders
             and folder < f"{current.number + 1:010d}"
         ]
 

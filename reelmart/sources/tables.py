@@ -19,7 +19,8 @@ class Tables:
     """Input tables by name: `db.rental`, or `db["rental"]`.
 
     A table is taken from `frames` if it is there, and otherwise read from `folder`. Pass frames
-    to work on catalog tables, a JDBC source or anything else that Spark can read.
+    to work on catalog tables, a JDBC source or anything else that Spark can read. Give them a
+    `frames_id` that changes with their content if jobs should resume across applications.
     """
 
     def __init__(
@@ -28,13 +29,14 @@ class Tables:
         folder: str | os.PathLike | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         *,
+        frames_id: str | None = None,
         shares_work: bool = False,
     ):
         self.spark = spark
         self.shares_work = shares_work
         self._folder = None if folder is None else os.fspath(folder).rstrip("/")
         self._frames = dict(frames or {})
-        self._identity = uuid4().hex
+        self._frames_id = frames_id or uuid4().hex
         self._built: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, Lock] = {}
 
@@ -63,7 +65,9 @@ class Tables:
 
     def sharing_work(self) -> "Tables":
         """A bundle for running many reports: it computes each `shared` step once and stores it."""
-        return Tables(self.spark, self._folder, self._frames, shares_work=True)
+        return Tables(
+            self.spark, self._folder, self._frames, frames_id=self._frames_id, shares_work=True
+        )
 
     def check_columns(self, name: str) -> None:
         """Raise `SchemaError` if a table lacks a declared column or has it with another type."""
@@ -73,12 +77,9 @@ class Tables:
             self._file(name).check_columns()
 
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest that tells a resumed job whether these inputs are still the same.
-
-        Frames cannot be compared across runs, so they match only within this bundle.
-        """
+        """A digest that tells a resumed job whether these inputs are still the same."""
         parts = (
-            self._identity if name in self._frames else self._file(name).describe()
+            self._frames_id if name in self._frames else self._file(name).describe()
             for name in sorted(names)
         )
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()
