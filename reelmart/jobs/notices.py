@@ -32,16 +32,15 @@ def overdue_notices(
 
 def notices_on(db: Tables, day: date) -> DataFrame:
     """The notices to send on a day, for rentals whose customer, copy and film are known."""
-    overdue = F.col("days_overdue")
-    is_lost = overdue > F.col("rental_duration").cast("bigint") * PERIODS_UNTIL_LOST
+    overdue, allowed = F.col("days_overdue"), F.col("rental_duration").cast("bigint")
+    is_lost = overdue > allowed * PERIODS_UNTIL_LOST
     notice = first_match([(overdue == -1, "reminder"), (is_lost, "replace")], "overdue")
     replacement = F.when(notice == "replace", to_cents("replacement_cost")).otherwise(0)
     return (
         facts.open_rentals(db)
         .join(facts.copies(db), "inventory_id")
         .join(db.film, "film_id")
-        .withColumn("due_date", F.date_add(day_of("rental_date"), "rental_duration"))
-        .withColumn("days_overdue", days_until("due_date", day))
+        .withColumn("days_overdue", days_until("rental_date", day) - allowed)
         .where((overdue == -1) | (overdue > 0))
         .join(db.renter.select("customer_id", "email"), "customer_id")
         .select(
@@ -49,8 +48,8 @@ def notices_on(db: Tables, day: date) -> DataFrame:
             "customer_id",
             "email",
             "title",
-            "due_date",
-            "days_overdue",
+            F.date_add(day_of("rental_date"), "rental_duration").alias("due_date"),
+            overdue.cast("int").alias("days_overdue"),
             notice.alias("notice"),
             from_cents(F.greatest(overdue, F.lit(0)) * LATE_FEE_CENTS_PER_DAY).alias("late_fee"),
             from_cents(replacement).alias("replacement_charge"),

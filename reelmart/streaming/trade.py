@@ -35,7 +35,7 @@ def monthly_revenue_stream(
         OutputFolder(spark, output), lambda months, draft: draft.put("monthly_revenue", months)
     )
     version = sink.run(describe_months(facts.per_month(payments)), interval, "complete")
-    return version.get("monthly_revenue", MONTHLY_REVENUE)
+    return version.get("monthly_revenue", MONTHLY_REVENUE).orderBy("month")
 
 
 def store_hourly_demand_stream(
