@@ -17,37 +17,49 @@ def to_cents(amount: ColumnOrName) -> Column:
     return (column(amount) * 100).cast("bigint")
 
 
+def sum_cents(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of two-place amounts below a million each, as whole cents.
+
+    decimal(8,2) is the widest type that Spark adds up as plain integers.
+    """
+    return to_cents(F.sum(column(amount).cast("decimal(8,2)")))
+
+
 def from_cents(cents: ColumnOrName) -> Column:
     """Whole cents as a decimal(18,2) amount."""
-    return _shift_point(column(cents), 2)
+    return (column(cents) * Decimal("0.01")).cast("decimal(18,2)")
 
 
 def wide(whole: ColumnOrName) -> Column:
     """A whole number in a type that can be multiplied further without overflowing 64 bits."""
-    return column(whole).cast("decimal(28,0)")
+    return column(whole).cast("decimal(19,0)")
+
+
+def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """A quotient of whole numbers, cut off towards zero; null if the divisor is zero."""
+    return F.call_function("div", dividend, F.nullifzero(divisor))
 
 
 def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The whole number nearest to a quotient of whole numbers; null if the divisor is zero."""
-    top, bottom = wide(dividend), F.nullif(column(divisor), F.lit(0))
     # Rounding x half away from zero equals trunc(2x) - trunc(x).
-    return F.call_function("div", top * 2, bottom) - F.call_function("div", top, bottom)
+    return whole_quotient(column(dividend) * 2, divisor) - whole_quotient(dividend, divisor)
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
-    """A quotient of whole numbers as decimal(18, places); null if the divisor is zero."""
-    return _shift_point(rounded_quotient(wide(dividend) * 10**places, divisor), places)
+    """A quotient of whole numbers as decimal(18, places); null if the divisor is zero.
+
+    Spark works these two types out to 19 places, enough to tell a true half from a near one.
+    """
+    quotient = F.try_divide(wide(dividend), column(divisor).cast("decimal(18,0)"))
+    return quotient.cast(f"decimal(18,{places})")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`, to one place; null if `whole` is zero."""
-    return ratio(wide(part) * 100, whole, 1)
+    return ratio(column(part) * 100, whole, 1)
 
 
 def mean_money(cents: ColumnOrName, count: ColumnOrName) -> Column:
     """A sum of cents divided by a count, as an amount rounded to the cent."""
     return from_cents(rounded_quotient(cents, count))
-
-
-def _shift_point(whole: Column, places: int) -> Column:
-    return (whole * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(18,{places})")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName, column
 
-# A word is a maximal run of Unicode letters and digits.
-WORD_PATTERN = r"[\p{L}\p{N}]+"
+# A word is a maximal run of Unicode letters and digits; this matches what lies between two.
+WORD_GAP = r"[^\p{L}\p{N}]+"
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
@@ -29,9 +29,13 @@ def comma_list(text: ColumnOrName) -> Column:
     return F.when(column(text) == "", F.array()).otherwise(F.split(text, ","))
 
 
-def words(text: ColumnOrName) -> Column:
-    """The lower-cased words of a text, in order.
+def count_words(text: ColumnOrName, query: ColumnOrName) -> Column:
+    """How many of a text's words equal any word of `query`, whatever their case."""
+    choices = F.replace(_spaced_words(query), F.lit(" "), F.lit("|"))
+    whole_word = F.concat(F.lit(" (?! )(?:"), choices, F.lit(")(?= )"))
+    return F.regexp_count(F.concat(F.lit(" "), _spaced_words(text), F.lit(" ")), whole_word)
 
-    Words are found before lower-casing, which can turn a letter into a letter and an accent.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
+
+def _spaced_words(text: ColumnOrName) -> Column:
+    """Words are found before lower-casing, which can turn a letter into a letter and an accent."""
+    return F.lower(F.trim(F.regexp_replace(text, WORD_GAP, " ")))

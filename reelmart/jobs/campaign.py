@@ -46,9 +46,9 @@ def rfm_campaign_run(
 def score_customers(db: Tables, as_of: date) -> DataFrame:
     """Every scored customer's `action`, and `priority` within the segment by predicted value."""
     forecasts = forecast_customers(db, as_of, "best_high")
-    order = [-F.col("predicted_cents"), "customer_id"]
+    order = [F.desc("predicted_cents"), "customer_id"]
     action = first_match((F.col("rfm_segment") == name, verb) for name, verb in ACTIONS.items())
-    return with_row_number(forecasts, "priority", order, "rfm_segment").select(
+    return with_row_number(forecasts, "priority", order, ["rfm_segment"]).select(
         "customer_id",
         "store_id",
         "email",

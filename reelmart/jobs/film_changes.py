@@ -8,16 +8,13 @@ from reelmart.operators.conform import conform_json
 from reelmart.operators.frames import union_all
 from reelmart.operators.keys import cascade_update
 from reelmart.sources.publishing import Output, OutputFolder
-from reelmart.sources.schema import FILM, FILM_TEXT
+from reelmart.sources.schema import FILM, FILM_TEXT, FOREIGN_KEYS
 from reelmart.sources.scratch import materialize
+from reelmart.sources.spec import links_to
 from reelmart.sources.tables import Source, open_tables
 
-# The tables that point to films, and the column that tells their rows of one film apart.
-FILM_CHILDREN = {
-    "inventory": "inventory_id",
-    "film_actor": "actor_id",
-    "film_category": "category_id",
-}
+# For each table that points to films, the column that tells its rows of one film apart.
+CHILD_IDS = {"inventory": "inventory_id", "film_actor": "actor_id", "film_category": "category_id"}
 
 
 def conform_table(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -60,16 +57,15 @@ def cascade_key_update(spark: SparkSession, source: Source, output: Output = Non
         .distinct()
     )
     key_map = materialize(final_keys(renumberings))
-    children = {name: cascade_update(db[name], "film_id", key_map) for name in FILM_CHILDREN}
-    OutputFolder(spark, output).publish(
-        {name: rows.drop("moved_from") for name, rows in children.items()}
-    )
-    return union_all(
-        rows.where(F.col("moved_from").isNotNull()).select(
+    children = cascade_update(db, links_to(FOREIGN_KEYS, FILM.name), key_map)
+    OutputFolder(spark, output).publish(children)
+    originals = union_all(
+        db[name].select(
             F.lit(name).alias("table_name"),
-            F.col(FILM_CHILDREN[name]).alias("child_id"),
-            F.col("moved_from").alias("old_film_id"),
-            F.col("film_id").alias("new_film_id"),
+            F.col(CHILD_IDS[name]).alias("child_id"),
+            F.col("film_id").alias("old_film_id"),
         )
-        for name, rows in children.items()
+        for name in children
     )
+    moves = key_map.toDF("old_film_id", "new_film_id")
+    return originals.join(moves, "old_film_id").select(*originals.columns, "new_film_id")

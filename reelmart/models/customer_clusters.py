@@ -12,11 +12,16 @@ from reelmart.plans.rfm import stored_measures
 from reelmart.policy import SNAPSHOT_DATE
 from reelmart.session import map_concurrently
 from reelmart.sources.publishing import Output, OutputFolder
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, open_tables
 
 # k-means finds a local optimum, so it is started several times and the tightest result is kept.
 SEEDS = (1, 2, 3)
 
+# Customers this close, in standard deviations, are fitted as one weighted point. The number of
+# points that k-means reads again and again then hardly grows with the number of customers.
+CELL_WIDTH = 0.05
+
 AXES = ["scaled_recency", "scaled_frequency", "scaled_monetary"]
 
 
@@ -66,15 +71,20 @@ def _scaled(measures: DataFrame) -> DataFrame:
 
 
 def _grouped(points: DataFrame, groups: int) -> DataFrame:
-    if points.isEmpty():
-        return points.withColumn("group", F.lit(0))
-    vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(points)
-    models = map_concurrently(
-        points.sparkSession,
-        lambda seed: KMeans(k=groups, seed=seed, tol=0.01, predictionCol="group").fit(vectors),
-        SEEDS,
+    """Fit on the occupied cells of a fine grid, then give each customer the nearest centre."""
+    cells = materialize(
+        points.groupBy(*(F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES))
+        .agg(*(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("customers"))
+        .select(*AXES, "customers")
     )
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    if cells.isEmpty():
+        return points.withColumn("group", F.lit(0))
+    with_vector = VectorAssembler(inputCols=AXES, outputCol="features").transform
+    weighted = with_vector(cells)
+    learner = KMeans(k=groups, tol=0.01, weightCol="customers", predictionCol="group")
+    starts = [learner.copy({learner.seed: seed}) for seed in SEEDS]
+    models = map_concurrently(points.sparkSession, lambda start: start.fit(weighted), starts)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(with_vector(points))
 
 
 def _numbered_by_spend(grouped: DataFrame) -> DataFrame:

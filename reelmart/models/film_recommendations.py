@@ -39,22 +39,23 @@ def film_recommendation_model(
     recommended films the customers went on to rent, beside the hits that chance would give.
     """
     db = open_tables(spark, source)
-    rentals = db.rental.join(facts.copies_with_film(db), "inventory_id")
-    is_past = F.col("rental_date") < wall_clock(cutoff)
-    # A customer counts once per film and store, so a shared account cannot set the charts.
+    past_store = F.when(F.col("rental_date") < wall_clock(cutoff), F.col("store_id"))
+    # A customer counts once per film, so a shared account cannot set the charts. A film that they
+    # first rented after the cut-off has no store.
     choices = materialize(
-        rentals.select("customer_id", "film_id", "store_id", is_past.alias("is_past"))
-        .distinct()
+        db.rental.join(facts.copies_with_film(db), "inventory_id")
+        .groupBy("customer_id", "film_id")
+        .agg(F.min(past_store).alias("store_id"))
         .join(db.renter, "customer_id", "left_semi")
     )
-    history, later = choices.where("is_past"), choices.where(~F.col("is_past"))
+    history = choices.where(F.col("store_id").isNotNull())
     draft = OutputFolder(spark, output).draft()
     parts = {"charts": _charts, "chart_weights": _chart_weights}
     charts, weights = map_concurrently(
         spark, lambda name: draft.put(name, parts[name](history)), parts
     )
     recommendations = draft.put("recommendations", _recommend(charts, weights, history, limit))
-    draft.put("quality", _quality(recommendations, history, later, limit))
+    draft.put("quality", _quality(recommendations, choices, charts, limit))
     return draft.publish(cutoff=cutoff.isoformat())["recommendations"]
 
 
@@ -71,9 +72,10 @@ def _charts(history: DataFrame) -> DataFrame:
     )
     sizes = counts.groupBy("chart").agg(F.sum("choices").alias("all_choices"))
     return (
-        with_row_number(counts, "place", [-F.col("choices"), "film_id"], "chart")
+        with_row_number(counts, "place", [F.desc("choices"), "film_id"], ["chart"])
         .join(materialize(sizes), "chart")
-        .select("chart", "film_id", "place", (F.col("choices") / F.col("all_choices")).alias("share"))
+        .withColumn("share", F.col("choices") / F.col("all_choices"))
+        .select("chart", "film_id", "place", "share")
     )
 
 
@@ -90,7 +92,9 @@ def _chart_weights(history: DataFrame) -> DataFrame:
     # One imagined choice elsewhere keeps a short history from ruling out the chain's chart.
     loyalty = F.col("choices") / (F.col("seen_count") + 1)
     followed = F.create_map(_store_chart(), loyalty, F.lit(CHAIN_CHART), 1 - loyalty)
-    return customers.select("customer_id", "seen_count", F.explode(followed).alias("chart", "weight"))
+    return customers.select(
+        "customer_id", "seen_count", F.explode(followed).alias("chart", "weight")
+    )
 
 
 def _recommend(charts: DataFrame, weights: DataFrame, history: DataFrame, limit: int) -> DataFrame:
@@ -106,21 +110,18 @@ def _recommend(charts: DataFrame, weights: DataFrame, history: DataFrame, limit:
 
 
 def _quality(
-    recommendations: DataFrame, history: DataFrame, later: DataFrame, limit: int
+    recommendations: DataFrame, choices: DataFrame, charts: DataFrame, limit: int
 ) -> DataFrame:
     """One row: `customers`, `hits`, and `hits_by_chance` for films drawn at random."""
-    pair = ["customer_id", "film_id"]
-    films = history.agg(F.count_distinct("film_id")).scalar()
-    hits = recommendations.join(later, pair, "left_semi").agg(F.count("*")).scalar()
+    is_new = F.isnull("store_id")
+    films = charts.where(F.col("chart") == CHAIN_CHART).agg(F.count("*")).scalar()
+    hits = recommendations.join(choices.where(is_new), ["customer_id", "film_id"], "left_semi")
     drawn_share = F.least(F.lit(1.0), F.try_divide(F.lit(limit), films - F.col("seen")))
     return (
-        history.unionByName(later)
-        .groupBy(*pair)
-        .agg(F.bool_or("is_past").alias("is_past"))
-        .groupBy("customer_id")
-        .agg(F.count_if("is_past").alias("seen"), F.count_if(~F.col("is_past")).alias("new"))
+        choices.groupBy("customer_id")
+        .agg(F.count_if(~is_new).alias("seen"), F.count_if(is_new).alias("new"))
         .where(F.col("seen") > 0)
         .withColumn("hits_by_chance", F.col("new") * drawn_share)
         .agg(F.count("*").alias("customers"), *totals("hits_by_chance"))
-        .withColumn("hits", hits)
+        .withColumn("hits", hits.agg(F.count("*")).scalar())
     )

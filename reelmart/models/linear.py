@@ -72,4 +72,5 @@ def _fit(
 ) -> LinearModel:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     fitted = learner.fit(vectors)
-    return LinearModel(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
+    weights = dict(zip(features, map(float, fitted.coefficients)))
+    return LinearModel(float(fitted.intercept), weights)

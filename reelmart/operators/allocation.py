@@ -1,41 +1,30 @@
 """Handing out interchangeable units to claims, without pairing every unit with every claim."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import ColumnOrName
-from reelmart.operators.windows import with_preceding_sum, with_row_number
+from reelmart.functions.money import whole_quotient
 
 # Units meet claims in blocks of this many, so a huge pool is spread over many join keys.
 BLOCK_SIZE = 64
 
 
-def allocate(
-    units: DataFrame,
-    claims: DataFrame,
-    pool: str,
-    unit_order: Sequence[ColumnOrName],
-    claim_order: Sequence[ColumnOrName],
-) -> DataFrame:
-    """Within each pool, fill the claims in order with the units in order, until either runs out.
+def allocate(units: DataFrame, claims: DataFrame, pool: str) -> DataFrame:
+    """Join each unit to the claim of its pool that covers the unit's `slot`, if there is one.
 
-    A claim asks for `wanted` units, at least one. The result has a row per allocated unit, with
-    the columns of the unit and of its claim. Both inputs should be stored tables.
+    Slots count from 1 within a pool. A claim covers the `wanted` slots, at least one, that follow
+    the `claimed_before` slots of the claims ahead of it.
     """
-    slot, start = F.col("_slot"), F.col("_start")
-    end = start + F.col("wanted")
-    numbered = with_row_number(units, "_slot", unit_order, pool).withColumn("_block", _block(slot))
-    spans = with_preceding_sum(claims, "_start", "wanted", claim_order, pool).withColumn(
-        "_block", F.explode(F.sequence(_block(start + 1), _block(end)))
-    )
+    slot = F.col("slot")
+    first, last = F.col("claimed_before") + 1, F.col("claimed_before") + F.col("wanted")
+    spans = claims.withColumn("_block", F.explode(F.sequence(_block(first), _block(last))))
     return (
-        numbered.join(spans, [pool, "_block"])
-        .where((slot > start) & (slot <= end))
-        .drop("_slot", "_start", "_block")
+        units.withColumn("_block", _block(slot))
+        .join(spans, [pool, "_block"])
+        .where(slot.between(first, last))
+        .drop("_block")
     )
 
 
 def _block(slot: Column) -> Column:
-    return F.call_function("div", slot, F.lit(BLOCK_SIZE))
+    return whole_quotient(slot, F.lit(BLOCK_SIZE))

@@ -17,7 +17,7 @@ def final_keys(moves: DataFrame) -> DataFrame:
     Each move is linked to the next move out of its target key. Every pass then makes each link
     skip twice as far, so a chain of n moves takes about log2(n) passes.
     """
-    links = materialize(_link(materialize(moves)))
+    links = materialize(_link(moves))
     is_open = F.col("next_seq").isNotNull()
     closed = [links.where(~is_open)]
     while not links.where(is_open).isEmpty():
@@ -48,7 +48,7 @@ def _link(moves: DataFrame) -> DataFrame:
         }
     )
     return (
-        with_preceding_min(visits, "next_seq", "leaves_at", [-F.col("seq")], "key")
+        with_preceding_min(visits, "next_seq", "leaves_at", [F.desc("seq")], ["key"])
         .where(~F.col("leaves"))
         .select("seq", "old_key", "new_key", "next_seq")
     )

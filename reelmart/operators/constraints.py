@@ -1,5 +1,6 @@
 """Checking tables against their declared keys and limits."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import failed_checks, totals
-from reelmart.operators.frames import union_all
+from reelmart.operators.frames import constant_array, union_all
 from reelmart.sources.spec import Field, ForeignKey, TableSpec
 
 
@@ -62,40 +63,67 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def count_repeated_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSpec]) -> DataFrame:
-    """One row per primary and unique key: repeated values, and rows beyond the first of each."""
-    return union_all(
-        repeated_keys(tables[spec.name], key)
-        .withColumn("surplus_rows", F.col("occurrences") - 1)
-        .agg(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(kind).alias("constraint_name"),
-            F.count("*").alias("violations"),
-            *totals("surplus_rows"),
-        )
+    """One row per primary and unique key: repeated values, and rows beyond the first of each.
+
+    Keys of the same types share one shuffle, however many tables they come from.
+    """
+    keys = {
+        (spec.name, kind): tables[spec.name].select(*key)
         for spec in specs
         for kind, key in (("primary", spec.key), ("unique", spec.unique))
         if key
+    }
+    by_types = defaultdict(list)
+    for number, values in enumerate(keys.values()):
+        parts = (F.col(name).alias(f"part{index}") for index, name in enumerate(values.columns))
+        types = tuple(dtype for _, dtype in values.dtypes)
+        by_types[types].append(values.select(F.lit(number).alias("number"), *parts))
+    repeats = union_all(
+        repeated_keys(values, values.columns).select(
+            "number", F.lit(1).alias("violations"), (F.col("occurrences") - 1).alias("surplus_rows")
+        )
+        for values in map(union_all, by_types.values())
     )
+    return _tally(repeats, list(keys), ["table_name", "constraint_name"])
 
 
-def count_orphans(tables: Mapping[str, DataFrame], links: Iterable[ForeignKey]) -> DataFrame:
+def count_orphans(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign key with the number of child rows whose value finds no parent.
 
-    Children are counted per value first, so a parent with very many children is looked up once.
+    All children and parents meet in one aggregation rather than in a join per foreign key, so a
+    parent with very many children costs each task one row.
     """
-    return union_all(
-        tables[link.child]
-        .where(F.col(link.column).isNotNull())
-        .groupBy(F.col(link.column).alias(link.parent_key))
-        .agg(F.count("*").alias("violations"))
-        .join(tables[link.parent].select(link.parent_key), link.parent_key, "left_anti")
-        .agg(
-            F.lit(link.child).alias("table_name"),
-            F.lit(link.column).alias("constraint_name"),
-            F.lit(link.parent).alias("parent_table"),
-            *totals("violations"),
+
+    def values(table: str, name: str, number: int, is_parent: bool) -> DataFrame:
+        return tables[table].select(
+            F.lit(number).alias("number"),
+            F.col(name).alias("value"),
+            F.lit(is_parent).alias("found"),
         )
-        for link in links
+
+    children = [values(link.child, link.column, n, False) for n, link in enumerate(links)]
+    parents = [values(link.parent, link.parent_key, n, True) for n, link in enumerate(links)]
+    orphans = (
+        union_all(children + parents)
+        .groupBy("number", "value")
+        .agg(F.count("value").alias("violations"), F.bool_or("found").alias("found"))
+        .where(~F.col("found"))
+        .select("number", "violations")
+    )
+    labels = [(link.child, link.column, link.parent) for link in links]
+    return _tally(orphans, labels, ["table_name", "constraint_name", "parent_table"])
+
+
+def _tally(findings: DataFrame, labels: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """Sum findings under the label that their `number` points to. Every label gets a row."""
+    spark, counts = findings.sparkSession, findings.drop("number").columns
+    every_check = spark.range(0, len(labels), 1, 1).toDF("number")
+    label = constant_array(list(labels), "array<string>")[F.col("number")]
+    return (
+        union_all([findings, every_check])
+        .groupBy("number")
+        .agg(*totals(*counts))
+        .select(*(label[index].alias(name) for index, name in enumerate(names)), *counts)
     )
 
 

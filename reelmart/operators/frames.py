@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,13 +27,13 @@ def matching(rows: DataFrame, **values: object) -> DataFrame:
     return rows
 
 
-def constant_array(items: list, item_type: DataType) -> Column:
+def constant_array(items: list, item_type: str) -> Column:
     """An array literal, passed as one text so that the plan stays small however long it is."""
-    return F.from_json(F.lit(json.dumps(items, default=str)), ArrayType(item_type))
+    return F.from_json(F.lit(json.dumps(items)), f"array<{item_type}>")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few summary rows as a frame. Unlike `createDataFrame`, it starts no Python workers."""
     schema = DataType.fromDDL(columns)
     items = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(constant_array(items, schema)))
+    return spark.range(0, 1, 1, 1).select(F.inline(constant_array(items, schema.simpleString())))

@@ -1,17 +1,17 @@
 """What a database does for keys on every write, as operators over whole tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import ColumnOrName
 from reelmart.operators.frames import union_all
-from reelmart.operators.windows import with_row_number
+from reelmart.operators.windows import Order, with_row_number
+from reelmart.sources.spec import ForeignKey
 
 
 def with_new_keys(
-    rows: DataFrame, key: str, order: Sequence[ColumnOrName], in_use: Iterable[DataFrame]
+    rows: DataFrame, key: str, order: Order, in_use: Iterable[DataFrame]
 ) -> DataFrame:
     """Fill `key` with consecutive ids, in `order`, above the largest id in the `in_use` tables."""
     largest = union_all(table.select(key) for table in in_use).agg(F.max(key)).scalar()
@@ -22,19 +22,26 @@ def with_new_keys(
     )
 
 
-def cascade_update(child: DataFrame, foreign_key: str, key_map: DataFrame) -> DataFrame:
-    """Replace each `old_key` of `key_map` by its `new_key` in a child table.
-
-    An extra column `moved_from` holds the old key of the rows that changed.
-    """
-    moves = key_map.select(F.col("old_key").alias("moved_from"), "new_key")
+def rekeyed(rows: DataFrame, name: str, key_map: DataFrame) -> DataFrame:
+    """Replace each `old_key` of `key_map` by its `new_key` in one column."""
     return (
-        child.join(moves, F.col(foreign_key) == F.col("moved_from"), "left")
-        .withColumn(foreign_key, F.coalesce("new_key", foreign_key))
-        .drop("new_key")
+        rows.join(key_map, F.col(name) == F.col("old_key"), "left")
+        .withColumn(name, F.coalesce("new_key", name))
+        .select(*rows.columns)
     )
 
 
+def cascade_update(
+    tables: Mapping[str, DataFrame], links: Iterable[ForeignKey], key_map: DataFrame
+) -> dict[str, DataFrame]:
+    """The child tables of some `links` to one parent, after that parent's keys have changed."""
+    children = {}
+    for link in links:
+        rows = children.get(link.child, tables[link.child])
+        children[link.child] = rekeyed(rows, link.column, key_map)
+    return children
+
+
 def set_null(child: DataFrame, foreign_key: str, deleted: DataFrame) -> DataFrame:
     """Clear the foreign key of child rows whose parent was deleted, and flag them `detached`.
 
@@ -47,19 +54,24 @@ def set_null(child: DataFrame, foreign_key: str, deleted: DataFrame) -> DataFram
     )
 
 
-def blocking_children(requested: DataFrame, child_keys: Iterable[DataFrame]) -> DataFrame:
-    """For each distinct parent key to delete: `parent_key`, `child_rows` and `blocked`.
+def blocking_children(
+    tables: Mapping[str, DataFrame], links: Iterable[ForeignKey], requested: DataFrame
+) -> DataFrame:
+    """For a one-column frame of parent keys to delete: `parent_key`, `child_rows` and `blocked`.
 
-    Every frame has a single column of keys. Children are counted per key before they meet the
-    request, so a parent with very many children arrives as one row.
+    Requests and children meet in an aggregation, so a parent with very many children costs each
+    task one row. Links that are cleared on delete block nothing.
     """
-    children = union_all(keys.toDF("parent_key") for keys in child_keys)
-    counts = children.groupBy("parent_key").agg(F.count("*").alias("child_rows"))
+    children = (
+        tables[link.child].select(F.col(link.column).alias("parent_key"))
+        for link in links
+        if not link.cleared_on_delete
+    )
+    requests = requested.toDF("parent_key").dropna().withColumn("requested", F.lit(True))
     return (
-        requested.toDF("parent_key")
-        .dropna()
-        .distinct()
-        .join(counts, "parent_key", "left")
-        .fillna(0, "child_rows")
-        .withColumn("blocked", F.col("child_rows") > 0)
+        union_all([requests, *children])
+        .groupBy("parent_key")
+        .agg(F.count_if(F.isnull("requested")).alias("child_rows"), F.max("requested").alias("due"))
+        .where("due")
+        .select("parent_key", "child_rows", (F.col("child_rows") > 0).alias("blocked"))
     )

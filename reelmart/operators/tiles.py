@@ -1,11 +1,14 @@
 """Splitting a whole table into equal-sized groups without sorting it in one task."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelmart.operators.windows import with_row_number
+from reelmart.operators.windows import SLICE, in_slices
+from reelmart.sources.scratch import materialize
 
 # Estimated quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2000
@@ -16,21 +19,14 @@ def with_tiles(
 ) -> DataFrame:
     """Add one column per measure with exactly the result of SQL's `ntile`.
 
-    Measures are whole numbers, ordered ascending, then by the unique `tie_break` column. Only
-    the last key of each tile is looked up, for all measures in one pass; a row's tile follows
-    from comparing with those few keys, so the full rows are never shuffled. `rows` is read
-    several times and should be a stored table.
+    Measures are whole numbers, ordered ascending, then by the unique `tie_break` column. One
+    distributed sort of just the keys finds the last key of each tile, for all measures at once.
+    A row's tile follows from comparing with those few keys, so the full rows are never shuffled.
+    `rows` is read several times and should be a stored table.
     """
-    row_count = rows.count()
-    size, spare = divmod(row_count, tiles)
-    last_positions = [tile * size + min(tile, spare) for tile in range(1, tiles)]
     values = F.array(*(value.cast("bigint") for value in measures.values()))
     keys = rows.select(F.posexplode(values).alias("measure", "value"), tie_break)
-    edges = (
-        with_row_number(keys, "position", ["value", tie_break], "measure", row_count * len(measures))
-        .where(F.col("position").isin(last_positions))
-        .collect()
-    )
+    edges = _last_keys(keys, tiles, len(measures))
 
     def tile(index: int, value: Column) -> Column:
         return _one_plus_count(
@@ -66,5 +62,30 @@ def with_approximate_tiles(
     )
 
 
+def _last_keys(keys: DataFrame, tiles: int, measures: int) -> list[Row]:
+    """The key that ends each tile but the last. Only two numbers per slice are gathered."""
+    # These ids rise with the order, and are consecutive within a slice.
+    ordered = in_slices(keys, keys.columns).withColumn("row_id", F.monotonically_increasing_id())
+    ordered = materialize(ordered)
+    slices = ordered.groupBy(SLICE).agg(F.min("row_id"), F.count("*")).collect()
+    if not slices:
+        return []
+    _, first_ids, sizes = zip(*sorted(slices))
+    earlier = [0, *accumulate(sizes)]
+
+    def row_id(position: int) -> int:
+        holder = bisect_left(earlier, position) - 1
+        return first_ids[holder] + position - earlier[holder] - 1
+
+    row_count = earlier[-1] // measures
+    size, spare = divmod(row_count, tiles)
+    last_ids = [
+        row_id(measure * row_count + tile * size + min(tile, spare))
+        for measure in range(measures)
+        for tile in range(1, tiles)
+    ]
+    return ordered.where(F.col("row_id").isin(last_ids)).collect()
+
+
 def _one_plus_count(conditions: Iterable[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(1))

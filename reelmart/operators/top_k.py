@@ -33,12 +33,12 @@ def first_unseen(
 
     `charts` has a row per `chart` and `item`, with `place` numbered from 1 without gaps, and
     should be a stored table. `readers` has a row per `reader` and `chart`, with `seen_count` at
-    least the number of the chart's items they have seen. `seen` has `reader` and `item`. The
-    result has the columns of `readers` and `charts`, and `position`.
+    least the number of the chart's items they have seen. `seen` has each pair of `reader` and
+    `item` once. The result has the columns of `readers` and `charts`, and `position`.
 
-    The answer is exact however much of a chart someone has seen: each of the first `k` unseen
-    places lies at most `k` below the top of the chart or below a seen place. So the work grows
-    with the seen rows, not with readers times items.
+    The answer is exact however much of a chart someone has seen: it is read from the first `k`
+    gaps between their seen places. So the work grows with the seen rows, not with readers times
+    items.
     """
     details = [name for name in readers.columns if name != "seen_count"]
     seen_places = (
@@ -46,14 +46,28 @@ def first_unseen(
         .join(readers, reader)
         .join(charts.select(chart, item, "place"), [chart, item])
         .where(F.col("place") < F.col("seen_count") + k)
-        .select(*details, "place")
     )
-    anchors = seen_places.unionByName(readers.select(*details, F.lit(0).alias("place")))
-    unseen_places = (
-        anchors.withColumn("below", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy(*details, (F.col("place") + F.col("below")).alias("place"))
-        .agg(F.min("below").alias("below"))
-        .where(F.col("below") > 0)
-        .drop("below")
+    places = _first_free_places(readers.select(*details), seen_places, k)
+    return places.join(charts, [chart, "place"])
+
+
+def _first_free_places(owners: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """For each owner, the `k` lowest numbers from 1 that are no `place` of theirs in `taken`."""
+    owner, place = owners.columns, F.col("place")
+    # A gap opens (+1) at place 1 and after each taken place, and closes (-1) at a taken place.
+    steps = F.explode(F.create_map(place, F.lit(-1), place + 1, F.lit(1))).alias("place", "step")
+    edges = (
+        taken.select(*owner, steps)
+        .unionByName(owners.withColumns({"place": F.lit(1), "step": F.lit(1)}))
+        .groupBy(*owner, "place")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+    )
+    gap_end = F.least(F.lead(place).over(Window.partitionBy(*owner).orderBy(place)), place + k)
+    free = (
+        top_per_group(edges, owner, [place], 2 * k)
+        .withColumn("gap_end", gap_end)
+        .where(F.col("step") > 0)
+        .select(*owner, F.explode(F.sequence(place, F.col("gap_end") - 1)).alias("place"))
     )
-    return top_per_group(unseen_places, [reader, chart], ["place"], k).join(charts, [chart, "place"])
+    return top_per_group(free, owner, [place], k)

@@ -1,192 +1,99 @@
 """Exact ordered windows that stay parallel when one group holds most of the rows.
 
 Spark evaluates each window partition in a single task, which is fatal for "all customers" or
-"all customers of the largest store". Here a small sample first finds the groups that are larger
-than a task's fair share, and keys that cut them into even slices. The window then runs per
-slice, and each slice adds what the slices before it carry over. The sample only decides how the
-work is spread, never the result. If no group is large, the plan is one ordinary window.
+"all customers of the largest store". Here the rows are range-partitioned into even, ordered
+slices first. The window then runs per slice, and a group that began in earlier slices adds what
+they carry over.
 
-Inputs are read several times, so they should be stored tables or cheap projections of them.
-Group and order values must not be null. Orders ascend; negate a number to descend.
+`order` must have no ties within a group, and group columns must not be null.
 """
 
-import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from reelmart.functions.columns import ColumnOrName, column
-from reelmart.operators.frames import constant_array
+from reelmart.functions.columns import ColumnOrName
+from reelmart.sources.scratch import materialize
 
-SLICES_PER_PARTITION = 4
-SAMPLED_KEYS_PER_SLICE = 12
+SLICE = "_slice"
+Order = Sequence[ColumnOrName]
 
-# With this many of the largest groups split up, no other group holds a thousandth of the rows.
-LARGEST_GROUPS = 1000
 
-_SLICE = "_window_slice"
+def in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in order, cut into about equal runs that the column `SLICE` numbers.
+
+    Spark picks the cuts from a fresh sample each time, so store the result before using it twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(SLICE, F.spark_partition_id())
 
 
 def with_row_number(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[ColumnOrName],
-    group: str | None = None,
-    row_count: int | None = None,
+    rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1. `order` must have no ties within a group.
-
-    A caller that knows the number of rows can pass it to save counting them.
-    """
-    sliced = _slice(rows, group, order, row_count)
-    earlier = sliced.carried(F.count("*"), operator.add, 0)
-    return sliced.finish(name, earlier + F.row_number().over(sliced.window()))
+    """Number each group's rows from 1."""
+    return with_preceding_sum(rows, name, F.lit(1), order, group).withColumn(name, F.col(name) + 1)
 
 
 def with_rank(
-    rows: DataFrame, name: str, value: ColumnOrName, group: str | None = None
+    rows: DataFrame, name: str, score: str, key: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank each group's rows by a whole number; ties share a rank and leave a gap.
+    """Rank each group's rows from the highest `score` down; ties share a rank and leave a gap.
 
-    A very common value gets a slice to itself. All rows there have the same rank, so they can
-    be salted over many tasks.
+    The unique `key` lets a very common score be spread over many slices.
     """
-    sliced = _slice(rows, group, [value], isolate_ties=True)
-    salt = F.when(sliced.is_tie(), _salt(rows))
-    earlier = sliced.carried(F.count("*"), operator.add, 0)
-    return sliced.finish(name, earlier + F.rank().over(sliced.window(salt)))
+    order = [F.desc(score), key]
+    sliced = materialize(in_slices(rows, [*group, *order]))
+    counted = _with_preceding(sliced, "_ahead", F.sum, _add, F.lit(1), order, group)
+    counted = _with_preceding(counted, "_tied", F.sum, _add, F.lit(1), [key], [*group, score])
+    return counted.select(*rows.columns, (F.col("_ahead") - F.col("_tied") + 1).alias(name))
 
 
 def with_preceding_sum(
-    rows: DataFrame, name: str, value: str, order: Sequence[ColumnOrName], group: str | None = None
+    rows: DataFrame, name: str, value: ColumnOrName, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Sum a whole-number column over the earlier rows of each row's group; 0 for the first."""
-    sliced = _slice(rows, group, order)
-    within = F.sum(value).over(sliced.window().rowsBetween(Window.unboundedPreceding, -1))
-    earlier = sliced.carried(F.sum(value), operator.add, 0)
-    return sliced.finish(name, earlier + F.coalesce(within, F.lit(0)))
+    """Sum a value over the earlier rows of each row's group; 0 for the first."""
+    sliced = materialize(in_slices(rows, [*group, *order]))
+    return _with_preceding(sliced, name, F.sum, _add, value, order, group).drop(SLICE)
 
 
 def with_preceding_min(
-    rows: DataFrame, name: str, value: str, order: Sequence[ColumnOrName], group: str | None = None
+    rows: DataFrame, name: str, value: ColumnOrName, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
-    """The least non-null whole number among the earlier rows of each row's group, or null."""
-    sliced = _slice(rows, group, order)
-    within = F.min(value).over(sliced.window().rowsBetween(Window.unboundedPreceding, -1))
-    return sliced.finish(name, F.least(within, sliced.carried(F.min(value), min, None)))
+    """The least non-null value among the earlier rows of each row's group, or null."""
+    sliced = materialize(in_slices(rows, [*group, *order]))
+    return _with_preceding(sliced, name, F.min, F.least, value, order, group).drop(SLICE)
 
 
-def with_group_size(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """Give each row the number of rows that share its key.
-
-    The sizes of the largest groups are broadcast, which frees their rows to be salted over many
-    tasks. All other groups are counted by a window.
-    """
-    sizes = rows.groupBy(*key).agg(F.count("*").alias(name))
-    largest = sizes.orderBy(F.desc(name), *key).limit(LARGEST_GROUPS)
-    salt = F.when(F.col(name).isNotNull(), _salt(rows))
-    counted = F.count("*").over(Window.partitionBy(*key, salt))
-    return rows.join(F.broadcast(largest), list(key), "left").withColumn(
-        name, F.coalesce(name, counted)
-    )
+def over_preceding(aggregate: Column, order: Order, group: Sequence[str]) -> Column:
+    """An aggregate over the earlier rows of a group that is known to fit one task."""
+    window = Window.partitionBy(*group).orderBy(*order)
+    return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-@dataclass(frozen=True)
-class _Sliced:
-    """Rows labelled with their slice: 0 in a small group, otherwise an index into `owners`."""
-
-    rows: DataFrame
-    group: str | None
-    order: Sequence[ColumnOrName]
-    owners: Sequence[object]
-    tie_slices: Sequence[int]
-
-    def window(self, *salt: Column) -> WindowSpec:
-        groups = [self.group] if self.group else []
-        return Window.partitionBy(*groups, _SLICE, *salt).orderBy(*self.order)
-
-    def is_tie(self) -> Column:
-        return F.col(_SLICE).isin(self.tie_slices)
-
-    def carried(
-        self, aggregate: Column, combine: Callable[[int, int], int], empty: int | None
-    ) -> Column:
-        """`aggregate` over the earlier slices of the row's group. One number per slice moves."""
-        if len(self.owners) == 1:
-            return F.lit(empty).cast("bigint")
-        per_slice = dict(self.rows.groupBy(_SLICE).agg(aggregate).collect())
-        running, carried = {}, []
-        for index, owner in enumerate(self.owners):
-            so_far, own = running.get(owner, empty), per_slice.get(index)
-            carried.append(so_far)
-            if own is not None:
-                running[owner] = own if so_far is None else combine(so_far, own)
-        return F.get(constant_array(carried, LongType()), F.col(_SLICE))
-
-    def finish(self, name: str, result: Column) -> DataFrame:
-        return self.rows.withColumn(name, result).drop(_SLICE)
-
-
-def _slice(
-    rows: DataFrame,
-    group: str | None,
-    order: Sequence[ColumnOrName],
-    row_count: int | None = None,
-    isolate_ties: bool = False,
-) -> _Sliced:
-    parts = [F.col(group) if group else F.lit(0), *map(column, order)]
-    key = [part.alias(f"part{index}") for index, part in enumerate(parts)]
-    keys = rows.select(*key)
-    cuts = _sample_cuts(keys, rows.count() if row_count is None else row_count)
-    if not cuts:
-        return _Sliced(rows.withColumn(_SLICE, F.lit(0)), group, order, [None], [])
-
-    large_groups = sorted({cut[0] for cut in cuts})
-    past_ties = {(owner, value + 1) for owner, value in cuts} if isolate_ties else set()
-    # A start that names only a group gets nulls for the rest, which sort before all its rows.
-    starts = sorted({(owner,) for owner in large_groups} | cuts | past_ties)
-    table = constant_array([dict(zip(keys.columns, start)) for start in starts], keys.schema)
-    found = _count_up_to(table, len(starts), F.struct(*key))
-    return _Sliced(
-        rows.withColumn(_SLICE, F.when(parts[0].isin(large_groups), found).otherwise(0)),
-        group,
-        order,
-        owners=[None, *(start[0] for start in starts)],
-        tie_slices=[index for index, start in enumerate(starts, 1) if past_ties and start in cuts],
+def _with_preceding(
+    sliced: DataFrame,
+    name: str,
+    aggregate: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+    value: ColumnOrName,
+    order: Order,
+    group: Sequence[str],
+) -> DataFrame:
+    part = [SLICE, *group]
+    # Only a slice's first group can have begun earlier, so this has at most one row per slice.
+    carried = (
+        sliced.groupBy(*part)
+        .agg(aggregate(value).alias(name))
+        .withColumn(name, over_preceding(aggregate(name), [SLICE], group))
+        .where(F.col(name).isNotNull())
+    )
+    within = over_preceding(aggregate(value), order, part)
+    return sliced.join(F.broadcast(carried), part, "left").select(
+        *sliced.columns, combine(F.col(name), within).alias(name)
     )
 
 
-def _sample_cuts(keys: DataFrame, row_count: int) -> set[tuple]:
-    """Evenly spaced keys of the large groups. The sample's size follows the cluster's only."""
-    if not row_count:
-        return set()
-    slices = _slice_count(keys)
-    fraction = min(1.0, slices * SAMPLED_KEYS_PER_SLICE / row_count)
-    sample = sorted(map(tuple, keys.sample(fraction=fraction, seed=1).collect()))
-    step = max(1, len(sample) // slices)
-    groups = (list(members) for _, members in groupby(sample, key=operator.itemgetter(0)))
-    return {cut for members in groups if len(members) > 2 * step for cut in members[step::step]}
-
-
-def _slice_count(rows: DataFrame) -> int:
-    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salt(rows: DataFrame) -> Column:
-    """A salt drawn from the row's content, so that a retried task draws the same one."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(_slice_count(rows)))
-
-
-def _count_up_to(ascending: Column, length: int, key: Column) -> Column:
-    """How many items of a sorted array are at most `key`, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(ascending, passed + stride - 1) <= key
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _add(carried: Column, within: Column) -> Column:
+    return F.zeroifnull(carried) + F.zeroifnull(within)

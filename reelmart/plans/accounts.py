@@ -16,6 +16,10 @@ from reelmart.sources.tables import Source, Tables, open_tables
 
 BOOKINGS = ["rent_fees", "late_fees", "payments"]
 
+# The number and sum of a month's payments that a customer must exceed to earn a reward.
+MIN_PURCHASES = 7
+MIN_AMOUNT = Decimal("20.00")
+
 
 def get_customer_balance(
     spark: SparkSession,
@@ -60,8 +64,8 @@ def rewards_report(
     source: Source,
     *,
     as_of: date = SNAPSHOT_DATE,
-    min_purchases: int = 7,
-    min_amount: Decimal = Decimal("20.00"),
+    min_purchases: int = MIN_PURCHASES,
+    min_amount: Decimal = MIN_AMOUNT,
 ) -> DataFrame:
     """The customers whose payments in the month before `as_of` strictly exceed both minimums."""
     if min_purchases <= 0 or min_amount <= 0:
@@ -76,9 +80,20 @@ def rewards_report(
     return db.renter.join(qualifying, "customer_id", "left_semi")
 
 
-def count_rewardees(spark: SparkSession, source: Source, **criteria) -> int:
-    """How many customers `rewards_report` lists for the same arguments."""
-    return rewards_report(spark, source, **criteria).count()
+def rewardee_count(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = SNAPSHOT_DATE,
+    min_purchases: int = MIN_PURCHASES,
+    min_amount: Decimal = MIN_AMOUNT,
+) -> DataFrame:
+    """One row: the `month` that `rewards_report` looks at, and how many `rewardees` it lists."""
+    rewardees = rewards_report(
+        spark, source, as_of=as_of, min_purchases=min_purchases, min_amount=min_amount
+    )
+    month = month_label(F.lit(month_start(as_of, -1)))
+    return rewardees.agg(month.alias("month"), F.count("*").alias("rewardees"))
 
 
 def ledger(db: Tables) -> DataFrame:
@@ -97,7 +112,9 @@ def ledger(db: Tables) -> DataFrame:
         (facts.days_late(facts.days_kept()) * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
     )
     payments = db.payment.select(
-        "customer_id", F.col("payment_date").alias("booked_at"), to_cents("amount").alias("payments")
+        "customer_id",
+        F.col("payment_date").alias("booked_at"),
+        to_cents("amount").alias("payments"),
     )
     return union_all([charges, payments]).fillna(0, BOOKINGS)
 

@@ -39,3 +39,5 @@ from renter semi join (
     group by all having count(*) > 7 and sum(amount) > 20
 ) using (customer_id)
 """
+
+REWARDEE_COUNT = f"select '2006-01' as month, count(*) as rewardees from ({REWARDS_REPORT})"

@@ -9,7 +9,7 @@ from reelmart.operators import constraints
 from reelmart.operators.frames import union_all
 from reelmart.operators.keys import blocking_children
 from reelmart.sources import normalized, schema
-from reelmart.sources.spec import foreign_keys
+from reelmart.sources.spec import links_to
 from reelmart.sources.tables import Source, Tables, open_tables
 
 
@@ -49,7 +49,7 @@ def audit_normalized_export(spark: SparkSession, folder: str | os.PathLike) -> D
     """Violations of every key, foreign key, limit and NOT NULL in a sixteen-table export."""
     tables, specs = normalized.read_normalized(spark, folder), normalized.NORMALIZED
     keys = constraints.count_repeated_keys(tables, specs)
-    orphans = constraints.count_orphans(tables, foreign_keys(specs))
+    orphans = constraints.count_orphans(tables, normalized.FOREIGN_KEYS)
     values = (
         constraints.count_broken_rules(
             spec.name,
@@ -78,10 +78,6 @@ def restrict_delete(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_deletion(db: Tables, parent: str, keys: DataFrame) -> DataFrame:
-    """For a one-column frame of keys of any parent table, the rows that point to each."""
-    children = [
-        db[link.child].select(link.column) for link in schema.FOREIGN_KEYS if link.parent == parent
-    ]
-    if not children:
-        raise ValueError(f"no foreign key points to table {parent}")
-    return blocking_children(keys, children).select(F.lit(parent).alias("parent_table"), "*")
+    """For a one-column frame of keys of any parent table, the rows that block deleting each."""
+    blocking = blocking_children(db, links_to(schema.FOREIGN_KEYS, parent), keys)
+    return blocking.select(F.lit(parent).alias("parent_table"), "*")

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import first_match, totals
-from reelmart.functions.money import from_cents, mean_money, percent, rounded_quotient, to_cents
+from reelmart.functions.money import (
+    from_cents,
+    mean_money,
+    percent,
+    rounded_quotient,
+    sum_cents,
+    to_cents,
+)
 from reelmart.operators.frames import grand_total
 from reelmart.plans import facts
 from reelmart.sources.tables import Source, Tables, open_tables
@@ -28,7 +35,7 @@ def film_rating_profile(spark: SparkSession, source: Source) -> DataFrame:
         .film.groupBy("rating")
         .agg(
             F.count("*").alias("total_films"),
-            mean_money(F.sum(to_cents("rental_rate")), F.count("*")).alias("avg_rental_price"),
+            mean_money(sum_cents("rental_rate"), F.count("*")).alias("avg_rental_price"),
             mean_length.cast("int").alias("avg_length_mins"),
         )
         .orderBy(F.desc("total_films"), "rating")

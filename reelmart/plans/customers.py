@@ -93,9 +93,9 @@ def rental_frequency_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_rank_in_store(spark: SparkSession, source: Source) -> DataFrame:
     """Every paying customer ranked by spend within their home store; ties share a rank."""
-    spenders = _stored_spenders(open_tables(spark, source))
+    spenders = _spenders(open_tables(spark, source)).drop("email")
     return (
-        with_rank(spenders.drop("email"), "rank_in_store", -F.col("cents"), "store_id")
+        with_rank(spenders, "rank_in_store", "cents", "customer_id", ["store_id"])
         .select(
             "customer_id",
             "customer_name",
@@ -109,7 +109,7 @@ def customer_rank_in_store(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_decile_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The tenth of the paying customers, rounded up, who spend the most."""
-    spenders = _stored_spenders(open_tables(spark, source))
+    spenders = materialize(_spenders(open_tables(spark, source)))
     return (
         with_tiles(spenders, 10, {"decile": -F.col("cents")}, "customer_id")
         .where(F.col("decile") == 1)
@@ -146,7 +146,3 @@ def revenue_concentration(spark: SparkSession, source: Source, *, limit: int = 1
 def _spenders(db: Tables) -> DataFrame:
     """Known customers who have paid, with the `cents` they paid."""
     return facts.spend_per_payer(db).drop("payments").join(facts.customers(db), "customer_id")
-
-
-def _stored_spenders(db: Tables) -> DataFrame:
-    return db.once(_spenders, lambda: materialize(_spenders(db)))

@@ -18,11 +18,11 @@ def kpi_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     renting = db.rental.groupBy("customer_id").agg(
         F.count("*").alias("rentals"), F.count_if(F.isnull("return_date")).alias("open_rentals")
     )
-    rows = F.count("*")
+    rows, active = F.count("*"), F.count_if("active")
     return union_all(
         [
             _metrics(db.film, {"Total Films": rows}),
-            _metrics(db.renter, {"Total Customers": rows, "Active Customers": F.count_if("active")}),
+            _metrics(db.renter, {"Total Customers": rows, "Active Customers": active}),
             _metrics(
                 renting,
                 {

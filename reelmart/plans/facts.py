@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
 from reelmart.functions.dates import days_between, month_label, month_of, wall_clock
-from reelmart.functions.money import to_cents
+from reelmart.functions.money import sum_cents
 from reelmart.functions.text import full_name
 from reelmart.sources.tables import Tables, shared
 
 
 def payment_totals() -> list[Column]:
     """Aggregates over payment rows: their number, `payments`, and their sum in `cents`."""
-    return [F.count("*").alias("payments"), F.sum(to_cents("amount")).alias("cents")]
+    return [F.count("*").alias("payments"), sum_cents("amount").alias("cents")]
 
 
 def days_kept() -> Column:

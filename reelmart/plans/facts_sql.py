@@ -7,7 +7,8 @@ def rounded(dividend: str, divisor: str, places: int) -> str:
         f"((({dividend}) * 100)::hugeint * {10 ** (places + 1)})"
         f" // nullif((({divisor}) * 100)::hugeint, 0)"
     )
-    return f"round(({cut_off})::decimal(28, 0) * 0.{'0' * places}1, {places})::decimal(18, {places})"
+    one_more_place = f"({cut_off})::decimal(28, 0) * 0.{'0' * places}1"
+    return f"round({one_more_place}, {places})::decimal(18, {places})"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import band, totals
 from reelmart.functions.dates import month_start, within
-from reelmart.functions.money import from_cents, mean_money, ratio, rounded_quotient, wide
+from reelmart.functions.money import from_cents, mean_money, ratio, rounded_quotient
 from reelmart.operators.frames import union_all
 from reelmart.plans import facts
 from reelmart.plans.rfm import Scoring, tiled_customers, with_segment
@@ -118,7 +118,7 @@ def with_forecast(scored: DataFrame) -> DataFrame:
     The mean payment is rounded to the cent before use. The monthly rate is not rounded: each
     result is one quotient of whole numbers.
     """
-    lifetime = wide("frequency") * rounded_quotient("cents", "payments")
+    lifetime = F.col("frequency") * rounded_quotient("cents", "payments")
     factor = BASE_PERCENT + sum(F.col(score) * step for score, step in PERCENT_PER_POINT.items())
     predicted = rounded_quotient(lifetime * factor, F.col("active_months") * 100)
     return (

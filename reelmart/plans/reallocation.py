@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
 from reelmart.functions.dates import wall_clock, within
-from reelmart.functions.money import mean_money, wide
+from reelmart.functions.money import mean_money, whole_quotient, wide
 from reelmart.operators.allocation import allocate
-from reelmart.operators.windows import with_row_number
+from reelmart.operators.frames import union_all
+from reelmart.operators.windows import over_preceding, with_row_number
 from reelmart.plans import facts
 from reelmart.policy import SNAPSHOT_DATE
 from reelmart.sources.scratch import materialize
@@ -81,54 +82,72 @@ def _recent_use(db: Tables, as_of: date, recent_days: int) -> DataFrame:
 def _rebalance(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int) -> DataFrame:
     """The moves that bring each store's stock of a film or category nearer its share of demand."""
     shelf = [pool, "store_id"]
-    shelves = materialize(_shelves(stock, demand, pool, min_rentals))
-    idle = materialize(
-        stock.where("idle")
-        .select("inventory_id", "film_id", "category", "store_id")
-        .join(shelves.where(F.col("spare") > 0).select(*shelf, "spare"), shelf)
-        .withColumn("shelf", F.concat_ws("@", *shelf))
-    )
-    offers = materialize(
-        with_row_number(idle, "turn", ["inventory_id"], "shelf")
-        .where(F.col("turn") <= F.col("spare"))
-        .withColumnRenamed("store_id", "from_store_id")
+    shelves = materialize(_queued(_shelves(stock, demand, pool, min_rentals), pool))
+    givers = shelves.where(F.col("offered") > 0).select(*shelf, "offered", "offered_before")
+    idle = stock.where("idle").select("inventory_id", "film_id", "category", "store_id")
+    offers = (
+        with_row_number(idle.join(givers, shelf), "turn", ["inventory_id"], shelf)
+        .where(F.col("turn") <= F.col("offered"))
+        .withColumn("slot", F.col("offered_before") + F.col("turn"))
     )
     claims = shelves.where(F.col("wanted") > 0).select(
         pool,
-        F.col("store_id").alias("to_store_id"),
         "wanted",
+        "claimed_before",
+        F.col("store_id").alias("to_store_id"),
         F.col("rentals").alias("demand_rentals"),
-        F.greatest("copies", F.lit(1)).alias("copies"),
-        "cents",
+        F.col("revenue_per_copy").alias("demand_revenue_per_copy"),
     )
-    best_earning_first = [-F.col("cents") / F.col("copies"), "to_store_id"]
-    return allocate(offers, claims, pool, ["turn", "inventory_id"], best_earning_first).select(
+    return allocate(offers, claims, pool).select(
         "inventory_id",
         "film_id",
         "category",
-        "from_store_id",
+        F.col("store_id").alias("from_store_id"),
         "to_store_id",
         "demand_rentals",
-        mean_money("cents", "copies").alias("demand_revenue_per_copy"),
+        "demand_revenue_per_copy",
     )
 
 
 def _shelves(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int) -> DataFrame:
-    """Per pool and store, the whole copies above its fair number (`spare`) or below (`wanted`)."""
-    held = stock.select(pool, "store_id", F.lit(1).alias("copies"))
+    """Per pool and store: idle copies `offered` above its fair number, or copies `wanted` below."""
+    held = stock.select(pool, "store_id", F.lit(1).alias("copies"), F.col("idle").cast("int"))
     used = demand.where(F.col("rentals") > 0).select(pool, "store_id", "rentals", "cents")
-    # The window sees one row per store, however many copies the pool has.
     chain = Window.partitionBy(pool)
-    excess = wide("copies") * F.col("all_rentals") - wide("all_copies") * F.col("rentals")
+    excess = wide("copies") * wide("all_rentals") - wide("all_copies") * wide("rentals")
     return (
-        held.unionByName(used, allowMissingColumns=True)
+        union_all([held, used])
         .where(F.col(pool).isNotNull())
         .groupBy(pool, "store_id")
-        .agg(*totals("copies", "rentals", "cents"))
+        .agg(*totals("copies", "idle", "rentals", "cents"))
         .withColumns(
             {"all_copies": F.sum("copies").over(chain), "all_rentals": F.sum("rentals").over(chain)}
         )
-        .withColumn("spare", F.call_function("div", excess, F.nullifzero("all_rentals")))
-        .withColumn("wanted", F.when(F.col("rentals") >= min_rentals, -F.col("spare")))
-        .where((F.col("spare") > 0) | (F.col("wanted") > 0))
+        .withColumn("spare", F.zeroifnull(whole_quotient(excess, "all_rentals")))
+        .select(
+            pool,
+            "store_id",
+            "rentals",
+            mean_money("cents", F.greatest("copies", F.lit(1))).alias("revenue_per_copy"),
+            F.greatest(F.least("spare", "idle"), F.lit(0)).alias("offered"),
+            F.greatest(F.when(F.col("rentals") >= min_rentals, -F.col("spare")), F.lit(0)).alias(
+                "wanted"
+            ),
+        )
     )
+
+
+def _queued(shelves: DataFrame, pool: str) -> DataFrame:
+    """Line up each pool's givers, worst earning first, and its takers, best earning first.
+
+    These windows, like those before them, see one row per store however many copies a pool has.
+    """
+    giving, taking = ["revenue_per_copy", "store_id"], [F.desc("revenue_per_copy"), "store_id"]
+    chain = Window.partitionBy(pool)
+    return shelves.withColumns(
+        {
+            "offered_before": F.zeroifnull(over_preceding(F.sum("offered"), giving, [pool])),
+            "claimed_before": F.zeroifnull(over_preceding(F.sum("wanted"), taking, [pool])),
+            "moves": F.least(F.sum("offered").over(chain), F.sum("wanted").over(chain)),
+        }
+    ).where((F.col("moves") > 0) & (F.col("offered") + F.col("wanted") > 0))

@@ -24,16 +24,16 @@ def genre_recommendations(spark: SparkSession, source: Source, *, limit: int = 3
         .agg(F.count("*").alias("rentals"))
         .join(db.renter, "customer_id", "left_semi")
     )
-    popularity = materialize(
+    popularity = (
         rented.groupBy("film_id")
         .agg(F.sum("rentals").alias("times_rented"))
         .join(facts.category_names(db), "film_id")
     )
     charts = materialize(
-        with_row_number(popularity, "place", [-F.col("times_rented"), "film_id"], "category")
+        with_row_number(popularity, "place", [F.desc("times_rented"), "film_id"], ["category"])
     )
     tastes = (
-        rented.join(popularity, "film_id")
+        rented.join(charts, "film_id")
         .groupBy("customer_id", "category")
         .agg(*totals("rentals"), F.count("*").alias("seen_count"))
     )

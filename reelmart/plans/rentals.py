@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.columns import totals
 from reelmart.functions.dates import day_of, days_until
 from reelmart.functions.money import from_cents, percent, ratio
-from reelmart.operators.windows import with_preceding_sum
+from reelmart.operators.skew import hot_keys, with_preceding_sum_per_key
 from reelmart.plans import facts
 from reelmart.policy import LATE_FEE_CENTS_PER_DAY, SNAPSHOT_DATE
 from reelmart.sources.tables import Source, Tables, open_tables, shared
@@ -124,16 +124,13 @@ def overlapping_rentals(spark: SparkSession, source: Source) -> DataFrame:
     ever_out = F.coalesce(F.col("return_date") > F.col("rental_date"), F.lit(True))
     checkout = _stock_event("rental_date", True, ever_out.cast("int"))
     comeback = _stock_event("return_date", False, -ever_out.cast("int"))
-    events = (
-        open_tables(spark, source)
-        .rental.select(
-            "rental_id", "inventory_id", "customer_id", F.inline(F.array(checkout, comeback))
-        )
-        .where(F.col("time").isNotNull())
-    )
-    order = ["time", "is_checkout", "rental_id"]
+    rentals = open_tables(spark, source).rental
+    events = rentals.select(
+        "rental_id", "inventory_id", "customer_id", F.inline(F.array(checkout, comeback))
+    ).where(F.col("time").isNotNull())
+    order, busiest = ["time", "is_checkout", "rental_id"], hot_keys(rentals, "inventory_id")
     return (
-        with_preceding_sum(events, "still_out", "change", order, "inventory_id")
+        with_preceding_sum_per_key(events, "still_out", "change", order, "inventory_id", busiest)
         .where(F.col("is_checkout") & (F.col("still_out") > 0))
         .withColumnRenamed("time", "rental_date")
         .select("rental_id", "inventory_id", "customer_id", "rental_date", "still_out")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import words
+from reelmart.functions.text import count_words
 from reelmart.sources.tables import Source, open_tables
 
 
@@ -23,11 +23,10 @@ def search(films: DataFrame, query: str, limit: int) -> DataFrame:
 
     Case does not matter, accents do, and there is no stemming.
     """
-    wanted = words(F.lit(query))
-    found = words(F.concat_ws(" ", "title", "description"))
-    hits = F.filter(found, lambda word: F.array_contains(wanted, word))
+    score = count_words(F.concat_ws(" ", "title", "description"), F.lit(query))
+    # Filtering before the limit would make Spark score each match twice.
     return (
-        films.select("film_id", "title", F.size(hits).cast("bigint").alias("score"))
+        films.select("film_id", "title", score.cast("bigint").alias("score"))
         .orderBy(F.desc("score"), "film_id")
         .limit(limit)
         .where(F.col("score") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import matching
-from reelmart.operators.windows import with_group_size
+from reelmart.operators.skew import with_group_size
 from reelmart.plans import facts
 from reelmart.sources.tables import Source, Tables, open_tables
 

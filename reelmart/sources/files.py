@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work on every path that Spark can read.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -68,8 +70,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/reelmart-{uuid4().hex}"
+    path = _unique_child(parent)
     system, location = _open(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in `parent` that goes away at the end of the block."""
+    path = _unique_child(parent)
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _unique_child(parent: str) -> str:
+    return f"{parent.rstrip('/')}/reelmart-{uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmart.sources import schema
 from reelmart.sources.formats import TableFile
 from reelmart.sources.schema import ID, LAST_UPDATE, PERSON_NAME, TEXT
-from reelmart.sources.spec import Field, TableSpec
+from reelmart.sources.spec import Field, TableSpec, foreign_keys
 from reelmart.sources.tables import Tables
 
 
@@ -61,6 +61,7 @@ NORMALIZED = (
     _unfolded(schema.RENTAL),
     _unfolded(schema.PAYMENT),
 )
+FOREIGN_KEYS = foreign_keys(NORMALIZED)
 
 
 def read_normalized(spark: SparkSession, folder: str | os.PathLike) -> dict[str, DataFrame]:

@@ -109,18 +109,17 @@ class Draft(Version):
     def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store one new row per key, or remove the key where the `REMOVED` column is true.
 
-        Only the changes are written, so a small batch does not rewrite a large table. Returns the
-        stored rows as read back from their files.
+        Only the changes are written, so a small batch does not rewrite a large table. Returns them
+        as read back from their files.
         """
-        if REMOVED not in changes.columns:
+        names = changes.columns
+        if REMOVED not in names:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        if name not in self:
-            return self.put(name, changes.where(~F.col(REMOVED)).drop(REMOVED))
         stored, folder = self.tables[name], self._write(name, changes)
         self.tables[name] = replace(stored, key=list(key), patches=[*stored.patches, folder])
         if len(stored.patches) >= MAX_PATCHES:
             self.put(name, self[name])
-        return self._read_patch(stored, folder).where(~F.col(REMOVED)).drop(REMOVED)
+        return self._read_patch(stored, folder).select(*names)
 
     def publish(self, **labels: str | int) -> Version:
         """Make this version the current one. Fails if another writer has published meanwhile."""

@@ -164,7 +164,7 @@ PAYMENT = TableSpec(
         Field("payment_id", ID),
         Field("customer_id", ID, parent="renter"),
         Field("staff_id", ID, parent="staff"),
-        Field("rental_id", ID, nullable=True, parent="rental"),
+        Field("rental_id", ID, nullable=True, parent="rental", cleared_on_delete=True),
         Field("amount", T.DecimalType(5, 2)),
         Field("payment_date", TIME),
         Field("last_update", TIME, nullable=True),

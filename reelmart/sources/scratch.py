@@ -1,6 +1,9 @@
 """Working space for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
 from uuid import uuid4
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +35,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside this application's own part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    with _application_folders_lock:
-        if application not in _application_folders:
-            folder = files.create_temporary_folder(spark, shared_folder(spark))
-            _application_folders[application] = folder
-        return f"{_application_folders[application]}/{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables that this thread makes in the block once the block ends.
+
+    Otherwise they last as long as the application, which a stream or a notebook may not afford.
+    """
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,3 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    with _application_folders_lock:
+        if application not in _application_folders:
+            folder = files.create_temporary_folder(spark, shared_folder(spark))
+            _application_folders[application] = folder
+        return _application_folders[application]

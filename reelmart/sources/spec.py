@@ -1,6 +1,6 @@
 """The vocabulary in which tables are declared: columns, limits, defaults and keys."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, StructField, StructType
@@ -8,7 +8,11 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 @dataclass(frozen=True)
 class Field:
-    """A column. Files do not enforce its limits; the audits and the install job check them."""
+    """A column. Files do not enforce its limits; the audits and the install job check them.
+
+    A column with a `parent` is a foreign key. It blocks the deletion of its parent row, unless it
+    is `cleared_on_delete`.
+    """
 
     name: str
     dtype: DataType
@@ -18,6 +22,7 @@ class Field:
     members: tuple[str, ...] = ()
     default: object = None
     parent: str | None = None
+    cleared_on_delete: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,19 +53,28 @@ class ForeignKey:
     column: str
     parent: str
     parent_key: str
+    cleared_on_delete: bool
 
 
-def foreign_keys(specs: Iterable[TableSpec]) -> list[ForeignKey]:
+def foreign_keys(specs: Sequence[TableSpec]) -> list[ForeignKey]:
     """Every foreign key whose child and parent are both among `specs`."""
-    by_name = {spec.name: spec for spec in specs}
+    keys = {spec.name: spec.key[0] for spec in specs}
     return [
-        ForeignKey(spec.name, field.name, field.parent, by_name[field.parent].key[0])
-        for spec in by_name.values()
+        ForeignKey(spec.name, field.name, field.parent, keys[field.parent], field.cleared_on_delete)
+        for spec in specs
         for field in spec.fields
-        if field.parent in by_name
+        if field.parent in keys
     ]
 
 
+def links_to(links: Iterable[ForeignKey], parent: str) -> list[ForeignKey]:
+    """The foreign keys that point to a table. Raises `ValueError` if there are none."""
+    found = [link for link in links if link.parent == parent]
+    if not found:
+        raise ValueError(f"no foreign key points to table {parent}")
+    return found
+
+
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
 

@@ -4,6 +4,5 @@ Each takes `(spark, source, output)`, works off the files that have arrived, and
 table. Called again with the same `output`, it goes on where it stopped. With `interval`, such as
 "1 minute", it keeps watching for files until it is stopped; `files_per_batch` bounds a batch.
 
-No row is ever too late, so nothing here has a watermark. State that grows with the data is kept
-in the published Parquet tables, not in executor memory.
+No row is ever too late, so nothing here has a watermark, and no state is kept on the heap.
 """

@@ -1,16 +1,12 @@
 """Keeping the searchable film copy current from the catalogue's stream of edits."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.jobs.film_text import film_text_of, last_effects
 from reelmart.sources.publishing import Draft, Output, OutputFolder
 from reelmart.sources.schema import FILM_TEXT
-from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, open_tables
 from reelmart.streaming.sink import PublishingSink
-from reelmart.streaming.state import newer_than, rows_for
 
 
 def film_text_sync_stream(
@@ -24,19 +20,15 @@ def film_text_sync_stream(
 ) -> DataFrame:
     """Keep `film_text` equal to the result of `film_text_sync` on the edits seen so far.
 
-    A second table, `applied`, remembers the last `seq` per film id, deleted films included, so
+    The stream's state holds the last effect on each edited film id, deleted films included, so
     that an edit which arrives late or twice cannot undo a newer one.
     """
     db = open_tables(spark, source)
-    sink = PublishingSink(OutputFolder(spark, output), partial(_apply_edits, null_safe=null_safe))
+    effects = last_effects(db.stream("film_changes", files_per_batch), null_safe).drop("seq")
+    sink = PublishingSink(OutputFolder(spark, output), _apply_effects)
     sink.seed({"film_text": film_text_of(db.film)})
-    return sink.run(db.stream("film_changes", files_per_batch), interval)["film_text"]
+    return sink.run(effects, interval, "update")["film_text"]
 
 
-def _apply_edits(edits: DataFrame, draft: Draft, null_safe: bool) -> None:
-    key = FILM_TEXT.key
-    effects = materialize(last_effects(edits, null_safe))
-    if "applied" in draft:
-        effects = materialize(newer_than(effects, rows_for(draft["applied"], effects, key), key))
-    draft.patch("film_text", effects.drop("seq"), key)
-    draft.patch("applied", effects.select(*key, "seq"), key)
+def _apply_effects(effects: DataFrame, draft: Draft) -> None:
+    draft.patch("film_text", effects, FILM_TEXT.key)

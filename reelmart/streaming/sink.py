@@ -4,11 +4,21 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from reelmart.session import default_settings
 from reelmart.sources import files
 from reelmart.sources.publishing import Draft, OutputFolder, Version
+from reelmart.sources.scratch import short_lived_scratch
 
 ApplyBatch = Callable[[DataFrame, Draft], None]
 
+# State grows with the keys seen, so it is kept on disk unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -24,11 +34,10 @@ class PublishingSink:
         self.version = folder.current()
         self._apply_batch = apply_batch
 
-    def seed(self, tables: Mapping[str, DataFrame]) -> "PublishingSink":
+    def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish the tables as they are before any batch, unless this is a restart."""
         if not self.version.number:
             self.version = self.folder.publish(tables, batch_id=_BEFORE_FIRST_BATCH)
-        return self
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._last_batch:
@@ -36,7 +45,8 @@ class PublishingSink:
             batch.write.format("noop").mode("append").save()
             return
         draft = self.folder.draft(extending=self.version)
-        self._apply_batch(batch, draft)
+        with short_lived_scratch(self.folder.spark):
+            self._apply_batch(batch, draft)
         self.version = draft.publish(batch_id=batch_id)
 
     def run(self, stream: DataFrame, interval: str | None, output_mode: str = "append") -> Version:
@@ -45,13 +55,14 @@ class PublishingSink:
         if self._last_batch >= 0 and not files.exists(self.folder.spark, checkpoint):
             raise RuntimeError(f"{checkpoint} is gone, so the stream cannot tell what is new")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.foreachBatch(self)
             .outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(stream.sparkSession, STATE_SETTINGS):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.sources.publishing import Draft
 from reelmart.sources.scratch import materialize
@@ -14,16 +13,6 @@ def rows_for(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     return table.join(batch.select(*key), list(key), "left_semi")
 
 
-def newer_than(changes: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes whose `seq` is above the one applied to their key; a null `seq` is the oldest."""
-    positions = applied.select(*key, F.col("seq").alias("_applied"))
-    return (
-        changes.join(positions, list(key), "left")
-        .where(F.isnull("_applied") | (F.col("seq") > F.col("_applied")))
-        .drop("_applied")
-    )
-
-
 def accumulate(
     draft: Draft, name: str, increments: DataFrame, key: Sequence[str], merge: Sequence[Column]
 ) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.changelog import latest_per_key
+from reelmart.operators.changelog import REMOVED, latest_per_key
+from reelmart.operators.frames import union_all
 from reelmart.plans import facts
 from reelmart.plans.stock import copy_status
 from reelmart.sources.publishing import Draft, Output, OutputFolder
@@ -11,7 +12,7 @@ from reelmart.sources.schema import INVENTORY, RENTAL
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, open_tables
 from reelmart.streaming.sink import PublishingSink
-from reelmart.streaming.state import newer_than, rows_for
+from reelmart.streaming.state import rows_for
 
 
 def inventory_status_stream(
@@ -24,43 +25,35 @@ def inventory_status_stream(
 ) -> DataFrame:
     """Keep `inventory_status` current: per copy, whether it is in stock and who holds it.
 
-    Per rental the change with the highest `seq` decides. A second table, `holds`, has a row for
-    each rental that is open or was changed: its last `seq`, and the copy it holds, if any. Only
-    the copies that a batch takes or releases are worked out again.
+    The stream's state holds the change with the highest `seq` for each changed rental. A second
+    table, `open_rentals`, follows from that. Only the copies that a batch takes or releases are
+    worked out again.
     """
     db = open_tables(spark, source)
     copies = db.inventory.select("inventory_id")
 
     def apply_changes(changes: DataFrame, draft: Draft) -> None:
-        latest = materialize(latest_per_key(changes, RENTAL.key, "seq"))
-        before = materialize(rows_for(draft["holds"], latest, RENTAL.key))
-        draft.patch("holds", newer_than(latest, before, RENTAL.key), RENTAL.key)
-        affected = latest.unionByName(before).select("inventory_id").distinct()
-        status = copy_status(
-            rows_for(copies, affected, INVENTORY.key),
-            rows_for(draft["holds"], affected, INVENTORY.key),
-        )
+        were_open = draft["open_rentals"]
+        changes = draft.patch("open_rentals", changes, RENTAL.key)
+        touched = union_all([changes, rows_for(were_open, changes, RENTAL.key)])
+        touched_copies = touched.select("inventory_id").distinct()
+        affected = materialize(rows_for(copies, touched_copies, INVENTORY.key))
+        status = copy_status(affected, rows_for(draft["open_rentals"], affected, INVENTORY.key))
         draft.patch("inventory_status", status, INVENTORY.key)
 
-    sink = PublishingSink(OutputFolder(spark, output), apply_changes).seed(
-        {
-            "holds": facts.open_rentals(db).withColumn("seq", F.lit(None).cast("bigint")),
-            "inventory_status": copy_status(copies, facts.open_rentals(db)),
-        }
-    )
-    changes = _as_holds(db.stream("rental_changes", files_per_batch))
-    return sink.run(changes, interval)["inventory_status"]
+    sink = PublishingSink(OutputFolder(spark, output), apply_changes)
+    open_rentals = facts.open_rentals(db)
+    sink.seed({"open_rentals": open_rentals, "inventory_status": copy_status(copies, open_rentals)})
+    latest = _latest_changes(db.stream("rental_changes", files_per_batch))
+    return sink.run(latest, interval, "update")["inventory_status"]
 
 
-def _as_holds(changes: DataFrame) -> DataFrame:
-    """Changes as rows of `holds`: a returned or deleted rental holds no copy."""
-    is_open = (F.col("op") != "delete") & F.isnull("return_date")
-    return changes.where(
+def _latest_changes(log: DataFrame) -> DataFrame:
+    """Each rental's last change as a row of `open_rentals`, `REMOVED` if returned or deleted."""
+    is_closed = (F.col("op") == "delete") | F.col("return_date").isNotNull()
+    changes = log.where(
         F.col("op").isin("insert", "update", "delete") & F.col("rental_id").isNotNull()
     ).select(
-        "rental_id",
-        "rental_date",
-        F.when(is_open, F.col("inventory_id")).alias("inventory_id"),
-        "customer_id",
-        "seq",
+        "seq", "rental_id", "rental_date", "inventory_id", "customer_id", is_closed.alias(REMOVED)
     )
+    return latest_per_key(changes, RENTAL.key, "seq").drop("seq")
