@@ -9,6 +9,7 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.plans.audits import audit_normalized_export
 from reelmart.plans.sql_names import register_sql_names
 from reelmart.registry import Query, all_queries
 from reelmart.session import build_session
@@ -30,6 +31,11 @@ def sql(spark: SparkSession, source: Source, *, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def audit_export(spark: SparkSession, source: Source) -> DataFrame:
+    """Check every key, limit and NOT NULL of a normalized export of sixteen tables."""
+    return audit_normalized_export(spark, open_tables(spark, source).folder)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then print the start of its result or export all of it."""
     options = vars(build_parser().parse_args(argv))
@@ -55,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="reelmart", description="Film-rental analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in {**all_queries(), "sql": sql}.items():
+    for name, query in {**all_queries(), "audit_export": audit_export, "sql": sql}.items():
         description = inspect.getdoc(query)
         command = commands.add_parser(
             name,

@@ -22,7 +22,7 @@ def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None
     return result.otherwise(otherwise)
 
 
-def band(value: ColumnOrName, floors: Iterable[tuple[int, str]], below: str) -> Column:
+def band(value: ColumnOrName, floors: Iterable[tuple[int, object]], below: object = None) -> Column:
     """The label of the first `(floor, label)` band that `value` reaches, highest floor first."""
     return first_match(((column(value) >= floor, label) for floor, label in floors), below)
 

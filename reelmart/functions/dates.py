@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName, column
 
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
 
 def wall_clock(moment: date) -> Column:
     """A datetime, or the start of a date, as a timestamp_ntz literal that scans can push down."""
@@ -39,6 +41,16 @@ def month_label(month: ColumnOrName) -> Column:
     return F.date_format(month, "yyyy-MM")
 
 
+def weekday_of(time: ColumnOrName) -> Column:
+    """A time's day of the week, 0 for Monday. Group on this and name it afterwards."""
+    return F.weekday(day_of(time))
+
+
+def weekday_name(weekday: ColumnOrName) -> Column:
+    """The full English name of a day from `weekday_of`."""
+    return F.get(F.lit(WEEKDAYS), weekday)
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """A time cut to the full hour. `date_trunc` would move times in a daylight-saving gap."""
     return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

@@ -24,11 +24,15 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def conform_columns(raw: DataFrame, spec: TableSpec, stamp: date) -> DataFrame:
     """Cast a frame to a table's columns, giving each omitted column its default.
 
-    An omitted `last_update` becomes `stamp`. Nulls that are present stay null.
+    An omitted `last_update` becomes `stamp`. Nulls that are present stay null, and a list may be
+    given as comma-separated text.
     """
+    given = dict(raw.dtypes)
 
     def value(field: Field) -> Column:
-        if field.name in raw.columns:
+        if given.get(field.name) == "string" and isinstance(field.dtype, T.ArrayType):
+            return comma_list(field.name)
+        if field.name in given:
             return F.col(field.name)
         return wall_clock(stamp) if field.name == "last_update" else F.lit(field.default)
 

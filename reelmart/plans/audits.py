@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.money import from_cents, to_cents
 from reelmart.operators import constraints
 from reelmart.operators.frames import union_all
 from reelmart.operators.keys import blocking_children
@@ -45,6 +46,21 @@ def audit_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
     return constraints.count_repeated_keys(lookups, normalized.FOLDED_LOOKUPS)
 
 
+def double_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """Charges entered more than once: the same payer, rental, amount and instant under several ids.
+
+    No declared key catches these, and every revenue report counts them. `overcharged` is what the
+    entries after the first add up to.
+    """
+    charges = open_tables(spark, source).payment.where(F.col("amount") > 0)
+    return (
+        charges.groupBy("customer_id", "rental_id", "amount", "payment_date")
+        .agg(F.min("payment_id").alias("first_payment_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+        .withColumn("overcharged", from_cents(to_cents("amount") * (F.col("entries") - 1)))
+    )
+
+
 def audit_normalized_export(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
     """Violations of every key, foreign key, limit and NOT NULL in a sixteen-table export."""
     tables, specs = normalized.read_normalized(spark, folder), normalized.NORMALIZED

@@ -74,6 +74,12 @@ AUDIT_LOOKUP_KEYS = "union all".join(
     )
 )
 
+DOUBLE_CHARGES = """
+select customer_id, rental_id, amount, payment_date, min(payment_id) as first_payment_id,
+    count(*) as entries, (sum(amount) - min(amount))::decimal(18, 2) as overcharged
+from payment where amount > 0 group by all having entries > 1
+"""
+
 RESTRICT_DELETE = """
 with requested as (
     select 'renter' as parent_table, customer_id as parent_key from renter where not active

@@ -8,12 +8,14 @@ from reelmart.functions.money import (
     from_cents,
     mean_money,
     percent,
+    ratio,
     rounded_quotient,
     sum_cents,
     to_cents,
 )
 from reelmart.operators.frames import grand_total
 from reelmart.plans import facts
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
 
@@ -113,6 +115,28 @@ def inventory_gap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unstocked_films(spark: SparkSession, source: Source) -> DataFrame:
+    """The films behind `inventory_gap`, each with the `advice` to stock it or to drop it.
+
+    `expected_rentals` is the mean over the stocked films of its best category, or null if it has
+    no such category. A film is worth stocking if that reaches the mean over all stocked films.
+    """
+    db = open_tables(spark, source)
+    films = db.film.select("film_id", "title").join(facts.rentals_per_film(db), "film_id", "left")
+    films = materialize(films)
+    mean_rentals = ratio(F.sum("times_rented"), F.count("times_rented"), 1)
+    listed = films.join(facts.category_names(db), "film_id", "left")
+    categories = listed.groupBy("category").agg(mean_rentals.alias("expected_rentals"))
+    is_worth_it = F.col("expected_rentals") >= films.agg(mean_rentals).scalar()
+    return (
+        listed.where(F.isnull("times_rented"))
+        .join(categories, "category", "left")
+        .groupBy("film_id", "title")
+        .agg(F.max("expected_rentals").alias("expected_rentals"))
+        .withColumn("advice", F.when(is_worth_it, "stock").otherwise("drop"))
+    )
+
+
 def film_roi_review(spark: SparkSession, source: Source) -> DataFrame:
     """Every film's earnings against the cost of its copies, to decide what to stock or drop."""
     db = open_tables(spark, source)

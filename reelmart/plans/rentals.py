@@ -9,24 +9,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import totals
-from reelmart.functions.dates import day_of, days_until
+from reelmart.functions.columns import band, totals
+from reelmart.functions.dates import days_until, weekday_name, weekday_of
 from reelmart.functions.money import from_cents, percent, ratio
 from reelmart.operators.skew import hot_keys, with_preceding_sum_per_key
 from reelmart.plans import facts
 from reelmart.policy import LATE_FEE_CENTS_PER_DAY, SNAPSHOT_DATE
 from reelmart.sources.tables import Source, Tables, open_tables, shared
 
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+# A proposed scale of late fees: the first late day of each tier, and its cents per day.
+LATE_FEE_TIERS = ((1, 100), (4, 150), (8, 200))
 
 
 def rentals_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Rentals per day of the week, busiest first."""
     return (
         open_tables(spark, source)
-        .rental.groupBy(F.weekday(day_of("rental_date")).alias("weekday"))
+        .rental.groupBy(weekday_of("rental_date").alias("weekday"))
         .agg(F.count("*").alias("total_rentals"))
-        .select(F.get(F.lit(list(WEEKDAYS)), "weekday").alias("day_of_week"), "total_rentals")
+        .select(weekday_name("weekday").alias("day_of_week"), "total_rentals")
         .orderBy(F.desc("total_rentals"), "day_of_week")
     )
 
@@ -90,6 +91,34 @@ def late_returns_by_category(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def tiered_late_fees(spark: SparkSession, source: Source) -> DataFrame:
+    """What past late returns would have cost under `LATE_FEE_TIERS`, beside the flat fee.
+
+    One row per tier, for the returns that ended in it. Each late day costs its own tier's rate.
+    """
+    db = open_tables(spark, source)
+    late, returns = F.col("days_late"), F.col("late_returns")
+    fee, lower_rate = F.lit(0), 0
+    for first_day, rate in LATE_FEE_TIERS:
+        fee += F.greatest(late - first_day + 1, F.lit(0)) * (rate - lower_rate)
+        lower_rate = rate
+    tier = band(late, [(first_day, first_day) for first_day, _ in reversed(LATE_FEE_TIERS)])
+    return (
+        _returns(db)
+        .join(facts.copies_with_film(db, "rental_duration"), "inventory_id")
+        .groupBy(facts.days_late(F.col("days_kept")).alias("days_late"))
+        .agg(F.count("*").alias("late_returns"))
+        .where(late > 0)
+        .groupBy(tier.alias("from_day"))
+        .agg(
+            *totals("late_returns"),
+            from_cents(F.sum(returns * late) * LATE_FEE_CENTS_PER_DAY).alias("flat_fees"),
+            from_cents(F.sum(returns * fee)).alias("tiered_fees"),
+        )
+        .orderBy("from_day")
+    )
+
+
 def unreturned_rentals(
     spark: SparkSession, source: Source, *, as_of: date = SNAPSHOT_DATE, limit: int = 20
 ) -> DataFrame:

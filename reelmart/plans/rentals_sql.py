@@ -42,6 +42,19 @@ select category, count(*) as returned_rentals, count(*) filter (late > 0) as lat
 from {_CATEGORISED_RETURNS} group by category
 """
 
+TIERED_LATE_FEES = f"""
+with late_days as (
+    select rental_id, unnest(generate_series(1, {DAYS_LATE})) as day
+    from rental join inventory using (inventory_id) join film using (film_id)
+), late as (
+    select count(*) as days, sum(if(day >= 8, 2.00, if(day >= 4, 1.50, 1.00))) as fee
+    from late_days group by rental_id
+)
+select if(days >= 8, 8, if(days >= 4, 4, 1)) as from_day, count(*) as late_returns,
+    {money("sum(days)")} as flat_fees, {money("sum(fee)")} as tiered_fees
+from late group by from_day order by from_day
+"""
+
 UNRETURNED_RENTALS = f"""
 select rental_id, {NAME} as customer, email, title, rental_date, rental_duration,
     (date '2006-02-15' - rental_date::date)::int as days_since_rental

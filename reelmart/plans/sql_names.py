@@ -12,6 +12,7 @@ views built by the same code as the reports, so both give the same answers.
 from pyspark.sql import SparkSession
 
 from reelmart.plans import accounts, facts, listings, stock
+from reelmart.sources.normalized import split_lookups
 from reelmart.sources.schema import SNAPSHOT
 from reelmart.sources.tables import Source, open_tables
 
@@ -71,10 +72,16 @@ ROUTINES = {
 
 
 def register_sql_names(spark: SparkSession, source: Source) -> None:
-    """Define the ten tables, seven listings and six routines for the rest of the session."""
+    """Define the ten tables, seven listings and six routines for the rest of the session.
+
+    Views `customer`, `actor`, `category`, `city` and `country` serve SQL that was written for the
+    normalized layout.
+    """
     db = open_tables(spark, source)
     views = {
         **{spec.name: db[spec.name] for spec in SNAPSHOT},
+        **split_lookups(db),
+        "customer": db.renter,
         **{listing.__name__: listing(spark, db) for listing in VIEWS},
         "account_ledger": accounts.ledger(db),
         "copy_status": stock.copy_status(facts.copies(db), facts.open_rentals(db)),

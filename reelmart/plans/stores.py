@@ -1,13 +1,14 @@
 """How stores and their staff compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
-from reelmart.functions.dates import month_label, month_of
-from reelmart.functions.money import from_cents, mean_money, wide
+from reelmart.functions.dates import month_label, month_of, weekday_name, weekday_of
+from reelmart.functions.money import from_cents, mean_money, percent, wide
 from reelmart.functions.text import full_name
 from reelmart.operators.frames import union_all
+from reelmart.operators.top_k import top_per_group
 from reelmart.plans import facts
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
@@ -100,7 +101,7 @@ def category_stock_vs_demand(spark: SparkSession, source: Source) -> DataFrame:
     whole_stores = shelves.groupBy("store_id").agg(
         F.sum("copies").alias("store_copies"), F.sum("cents").alias("store_cents")
     )
-    above_mean = wide("cents") * F.col("store_copies") > wide("store_cents") * F.col("copies")
+    above_mean = wide("cents") * wide("store_copies") > wide("store_cents") * wide("copies")
     return (
         shelves.join(facts.category_names(db), "film_id")
         .groupBy("store_id", "category")
@@ -118,6 +119,32 @@ def category_stock_vs_demand(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def store_peak_hours(spark: SparkSession, source: Source, *, limit: int = 5) -> DataFrame:
+    """Each store's busiest hours of the week and their share of its rentals, for planning shifts.
+
+    A rental belongs to the store that owns the copy. A tie goes to the hour earlier in the week.
+    """
+    db = open_tables(spark, source)
+    hour = [weekday_of("rental_date").alias("weekday"), F.hour("rental_date").alias("hour_of_day")]
+    # The windows see at most 168 rows per store.
+    week = (
+        db.rental.select("inventory_id", *hour)
+        .join(facts.copies(db), "inventory_id")
+        .groupBy("store_id", "weekday", "hour_of_day")
+        .agg(F.count("*").alias("rentals"))
+        .withColumn("all_rentals", F.sum("rentals").over(Window.partitionBy("store_id")))
+    )
+    busiest_first = [F.desc("rentals"), "weekday", "hour_of_day"]
+    return top_per_group(week, ["store_id"], busiest_first, limit).select(
+        "store_id",
+        "position",
+        weekday_name("weekday").alias("day_of_week"),
+        "hour_of_day",
+        "rentals",
+        percent("rentals", "all_rentals").alias("rentals_pct"),
+    )
+
+
 def active_customers_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Exact rentals and estimated distinct customers per store and month, with their totals.
 

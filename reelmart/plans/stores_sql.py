@@ -7,6 +7,7 @@ from reelmart.plans.facts_sql import (
     NAME,
     REVENUE,
     SALES,
+    percentage,
 )
 
 STAFF_RENTALS = f"""
@@ -53,6 +54,20 @@ from (
 group by store_id, category, store_copies, store_amount
 """
 
+STORE_PEAK_HOURS = f"""
+select store_id,
+    row_number() over (
+        partition by store_id order by count(*) desc, min(isodow(rental_date)), hour_of_day
+    )::int as position,
+    day_of_week, hour_of_day, count(*) as rentals,
+    {percentage("count(*)", "sum(count(*)) over (partition by store_id)")} as rentals_pct
+from (
+    select *, dayname(rental_date) as day_of_week, hour(rental_date)::int as hour_of_day
+    from rental join inventory using (inventory_id)
+)
+group by store_id, day_of_week, hour_of_day qualify position <= 5
+"""
+
 EXACT_ACTIVE_CUSTOMERS = """
 select ['store_month', 'store', 'month', 'all'][grouping(store_id, month) + 1] as level,
     store_id, month, count(*) as rentals, count(distinct customer_id) as customers

@@ -34,7 +34,7 @@ class Tables:
     ):
         self.spark = spark
         self.shares_work = shares_work
-        self._folder = None if folder is None else os.fspath(folder).rstrip("/")
+        self.folder = None if folder is None else os.fspath(folder).rstrip("/")
         self._frames = dict(frames or {})
         self._frames_id = frames_id or uuid4().hex
         self._built: dict[Hashable, DataFrame] = {}
@@ -61,12 +61,12 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> "Tables":
         """A bundle in which some tables are swapped for other frames."""
         frames = {**self._frames, **frames}
-        return Tables(self.spark, self._folder, frames, shares_work=self.shares_work)
+        return Tables(self.spark, self.folder, frames, shares_work=self.shares_work)
 
     def sharing_work(self) -> "Tables":
         """A bundle for running many reports: it computes each `shared` step once and stores it."""
         return Tables(
-            self.spark, self._folder, self._frames, frames_id=self._frames_id, shares_work=True
+            self.spark, self.folder, self._frames, frames_id=self._frames_id, shares_work=True
         )
 
     def check_columns(self, name: str) -> None:
@@ -92,9 +92,9 @@ class Tables:
             return self._built[key]
 
     def _file(self, name: str) -> TableFile:
-        if self._folder is None:
+        if self.folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read it from")
-        return TableFile.find(self.spark, self._folder, SPECS[name])
+        return TableFile.find(self.spark, self.folder, SPECS[name])
 
 
 Source = str | os.PathLike | Tables
