@@ -1,7 +1,8 @@
 """Reports, customer models and table upkeep for a film-rental chain, on PySpark."""
 
 from reelmart.session import build_session
+from reelmart.sources.normalized import open_normalized
 from reelmart.sources.publishing import read_published
 from reelmart.sources.tables import Tables, open_tables
 
-__all__ = ["Tables", "build_session", "open_tables", "read_published"]
+__all__ = ["Tables", "build_session", "open_normalized", "open_tables", "read_published"]

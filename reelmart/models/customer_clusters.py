@@ -81,7 +81,8 @@ def _grouped(points: DataFrame, groups: int) -> DataFrame:
         return points.withColumn("group", F.lit(0))
     with_vector = VectorAssembler(inputCols=AXES, outputCol="features").transform
     weighted = with_vector(cells)
-    learner = KMeans(k=groups, tol=0.01, weightCol="customers", predictionCol="group")
+    # The block solver fails when there are fewer distinct points than groups.
+    learner = KMeans(k=groups, tol=0.01, solver="row", weightCol="customers", predictionCol="group")
     starts = [learner.copy({learner.seed: seed}) for seed in SEEDS]
     models = map_concurrently(points.sparkSession, lambda start: start.fit(weighted), starts)
     return min(models, key=lambda model: model.summary.trainingCost).transform(with_vector(points))

@@ -114,11 +114,13 @@ def _quality(
 ) -> DataFrame:
     """One row: `customers`, `hits`, and `hits_by_chance` for films drawn at random."""
     is_new = F.isnull("store_id")
-    films = charts.where(F.col("chart") == CHAIN_CHART).agg(F.count("*")).scalar()
+    charted = charts.where(F.col("chart") == CHAIN_CHART)
+    candidates = charted.agg(F.count("*")).scalar() - F.col("seen")
     hits = recommendations.join(choices.where(is_new), ["customer_id", "film_id"], "left_semi")
-    drawn_share = F.least(F.lit(1.0), F.try_divide(F.lit(limit), films - F.col("seen")))
+    drawn_share = F.least(F.lit(1.0), F.try_divide(F.lit(limit), candidates))
     return (
-        choices.groupBy("customer_id")
+        choices.join(charted, "film_id", "left_semi")
+        .groupBy("customer_id")
         .agg(F.count_if(~is_new).alias("seen"), F.count_if(is_new).alias("new"))
         .where(F.col("seen") > 0)
         .withColumn("hits_by_chance", F.col("new") * drawn_share)

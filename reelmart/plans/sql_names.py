@@ -40,18 +40,16 @@ ROUTINES = {
     "rewards_report": """
         (min_purchases INT, min_amount DECIMAL(10, 2), as_of DATE DEFAULT current_date())
         RETURNS TABLE
-        RETURN WITH last_month AS (
-            SELECT customer_id AS payer, count(*) AS purchases, sum(amount) AS spent FROM payment
+        RETURN WITH qualifying AS (
+            SELECT customer_id AS payer FROM payment
             WHERE payment_date >= add_months(trunc(as_of, 'month'), -1)::TIMESTAMP_NTZ
                 AND payment_date < trunc(as_of, 'month')::TIMESTAMP_NTZ
-            GROUP BY customer_id
-        )
-        SELECT renter.* FROM renter JOIN last_month ON customer_id = payer
-        WHERE if(
-            min_purchases > 0 AND min_amount > 0,
-            purchases > min_purchases AND spent > min_amount,
-            raise_error('both minimums must be above zero')
+            GROUP BY customer_id HAVING count(*) > min_purchases AND sum(amount) > min_amount
+            UNION ALL
+            SELECT raise_error('both minimums must be above zero')
+            WHERE min_purchases <= 0 OR min_amount <= 0
         )
+        SELECT renter.* FROM renter JOIN qualifying ON customer_id = payer
     """,
     "get_customer_balance": """
         (wanted_customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2)

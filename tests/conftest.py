@@ -28,6 +28,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spread_out(spark):
+    """A session that treats small tables like large ones: many partitions and shuffled joins."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -51,6 +60,12 @@ def empty(tmp_path_factory):
     return Shop(tmp_path_factory.mktemp("empty")).write()
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def any_tables(request):
+    """Each of the three data sets in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def shop(tmp_path):
     """Empty tables for a test to fill."""

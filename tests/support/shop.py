@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.sources.schema import LOGS, SNAPSHOT, SPECS
-from reelmart.sources.spec import Field, TableSpec
+from reelmart.sources.spec import Field
 
 _FILLERS = {
     T.LongType: 1,
@@ -81,11 +81,9 @@ class Shop:
         folder = self.folder / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         name = f"part-{len(list(folder.iterdir())):04d}.parquet"
-        pq.write_table(arrow_table(SPECS[table], rows), folder / name)
-
-
-def arrow_table(spec: TableSpec, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(spec.schema))
+        unfinished = folder / f".{name}"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SPECS[table].schema)), unfinished)
+        unfinished.rename(folder / name)
 
 
 def _value(field: Field, given: dict):

@@ -13,13 +13,8 @@ STATED = {name: query for name, query in all_queries().items() if statement_for(
 FINAL_ORDER = re.compile(r"order by [^()]*\Z")
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
-def results(request, spark, folder):
+def results(request, spark, any_tables):
     """The selected queries' results. They run side by side, as each alone leaves Spark idle."""
     selected = dict.fromkeys(
         item.callspec.params["name"]
@@ -28,14 +23,14 @@ def results(request, spark, folder):
     )
     with ThreadPoolExecutor(6) as pool:
         yield {
-            name: pool.submit(lambda query: query(spark, folder).toArrow(), STATED[name])
+            name: pool.submit(lambda query: query(spark, any_tables).toArrow(), STATED[name])
             for name in selected
         }
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_its_statement(results, folder, name):
+def test_result_equals_its_statement(results, any_tables, name):
     statement = statement_for(STATED[name])
     ordered = bool(FINAL_ORDER.search(statement))
-    assert_same_rows(results[name].result(), in_duckdb(folder, statement), ordered)
+    assert_same_rows(results[name].result(), in_duckdb(any_tables, statement), ordered)
