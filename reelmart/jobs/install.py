@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import month_of
 from reelmart.jobs.film_text import film_text_of
 from reelmart.operators import constraints
 from reelmart.operators.frames import small_table
@@ -25,6 +26,8 @@ def database_install(spark: SparkSession, source: Source, output: Output = None)
     declared length, range or list goes to `TABLE_rejected` with its reasons. Keys are not enforced
     while loading; `repeated_keys` and `orphans` report on them afterwards. All tables replace the
     earlier install at once, so a stopped job shows nothing half-loaded and can simply be rerun.
+
+    Rentals and payments are partitioned by month, so that a report on some months skips the rest.
     """
     db = open_tables(spark, source)
     map_concurrently(spark, db.check_columns, (spec.name for spec in SNAPSHOT))
@@ -62,5 +65,6 @@ def _load(draft: Draft, spec: TableSpec, rows: DataFrame) -> tuple[str, int, int
         judged = rows.withColumn("reasons", constraints.broken_rules(rules))
         rejected = draft.put(f"{spec.name}_rejected", judged.where(F.size("reasons") > 0)).count()
         rows = judged.where(F.size("reasons") == 0).drop("reasons")
-    loaded = draft.put(spec.name, rows).count()
+    months = {spec.month_column: month_of(spec.dated_by)} if spec.dated_by else {}
+    loaded = draft.put(spec.name, rows.withColumns(months), partition_by=list(months)).count()
     return spec.name, loaded + rejected, rejected, loaded

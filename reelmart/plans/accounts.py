@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
-from reelmart.functions.dates import month_label, month_of, month_start, wall_clock, within
+from reelmart.functions.dates import month_label, month_of, month_start, wall_clock
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.operators.frames import matching, union_all
 from reelmart.plans import facts
@@ -72,7 +72,7 @@ def rewards_report(
         raise ValueError("min_purchases and min_amount must both be above zero")
     db = open_tables(spark, source)
     qualifying = (
-        db.payment.where(within("payment_date", month_start(as_of, -1), month_start(as_of)))
+        db.dated("payment", start=month_start(as_of, -1), end=month_start(as_of))
         .groupBy("customer_id")
         .agg(*facts.payment_totals())
         .where((F.col("payments") > min_purchases) & (from_cents("cents") > min_amount))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
-from reelmart.functions.dates import days_between, month_label, month_of, wall_clock
+from reelmart.functions.dates import days_between, month_label, month_of
 from reelmart.functions.money import sum_cents
 from reelmart.functions.text import full_name
 from reelmart.sources.tables import Tables, shared
@@ -34,10 +34,7 @@ def days_late(kept: Column) -> Column:
 
 def trade_before(db: Tables, day: date) -> Tables:
     """The tables with only the rentals and payments dated before a day."""
-    return db.replacing(
-        rental=db.rental.where(F.col("rental_date") < wall_clock(day)),
-        payment=db.payment.where(F.col("payment_date") < wall_clock(day)),
-    )
+    return db.replacing(rental=db.dated("rental", end=day), payment=db.dated("payment", end=day))
 
 
 def customers(db: Tables) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import band, totals
-from reelmart.functions.dates import month_start, within
+from reelmart.functions.dates import month_start
 from reelmart.functions.money import from_cents, mean_money, ratio, rounded_quotient
 from reelmart.operators.frames import union_all
 from reelmart.plans import facts
@@ -91,7 +91,7 @@ def spend_forecast_backtest(
         )
         for scoring in get_args(Scoring)
     )
-    that_month = db.replacing(payment=db.payment.where(within("payment_date", start, end)))
+    that_month = db.replacing(payment=db.dated("payment", start=start, end=end))
     actual = facts.paid_rentals(that_month).groupBy("customer_id").agg(*totals("cents"))
     error = F.abs(F.col("predicted_cents") - F.col("cents"))
     return (

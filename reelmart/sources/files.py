@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _open(spark: SparkSession, path: str):
@@ -35,14 +36,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """Place, file count, size and modification time: a text that changes when the data does."""
-    system, location = _open(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return (
-        f"{status.getPath().toString()} files={content.getFileCount()} "
-        f"bytes={content.getLength()} modified={status.getModificationTime()}"
-    )
+def describe(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file under any of the paths is added, removed or rewritten.
+
+    It comes from the files' names, sizes and times, as object stores keep no time for a folder.
+    """
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    count, digest = listing.agg(F.count("*"), F.bit_xor(stamp)).first()
+    return f"{count} files, digest {digest}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -74,10 +74,6 @@ class TableFile:
         # A stream needs a folder or a pattern; this pattern matches exactly the one file.
         return self._load(reader, f"{self.folder}/{{{self._name}}}")
 
-    def describe(self) -> str:
-        """A text that changes when the table's files do."""
-        return files.describe(self.spark, self.path)
-
     def check_columns(self) -> None:
         """Raise `SchemaError` if a declared column is missing or has another type.
 

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.sources import schema
+from reelmart.sources import files, schema
 from reelmart.sources.formats import TableFile
 from reelmart.sources.schema import ID, LAST_UPDATE, PERSON_NAME, TEXT
 from reelmart.sources.spec import Field, TableSpec, foreign_keys
@@ -75,7 +75,8 @@ def open_normalized(spark: SparkSession, folder: str | os.PathLike) -> Tables:
         TableFile.find(spark, os.fspath(folder), spec) for spec in FOLDED_LOOKUPS + FOLDING_TABLES
     ]
     frames = fold({part.spec.name: part.read() for part in parts})
-    return Tables(spark, folder, frames, frames_id=" ".join(part.describe() for part in parts))
+    frames_id = files.describe(spark, [part.path for part in parts])
+    return Tables(spark, folder, frames, frames_id=frames_id)
 
 
 def fold(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

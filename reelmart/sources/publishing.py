@@ -97,9 +97,10 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. Only its writer can read it."""
 
-    def put(self, name: str, rows: DataFrame) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a whole table, and return it as read back from its files."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), self._write(name, rows))
+        folder = self._write(name, rows, partition_by)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), folder)
         return self[name]
 
     def put_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -128,9 +129,9 @@ class Draft(Version):
         files.create_text(self.output.spark, self.output.manifest_path(self.number), manifest)
         return Version(self.output, self.number, self.tables, labels)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.number:010d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.output.path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.output.path}/{folder}")
         return folder
 
 

@@ -143,6 +143,7 @@ RENTAL = TableSpec(
     "rental",
     key=("rental_id",),
     unique=("rental_date", "inventory_id", "customer_id"),
+    dated_by="rental_date",
     fields=(
         Field("rental_id", ID),
         Field("rental_date", TIME),
@@ -160,6 +161,7 @@ RENTAL_VALUES = ("rental_date", "inventory_id", "customer_id", "return_date", "s
 PAYMENT = TableSpec(
     "payment",
     key=("payment_id",),
+    dated_by="payment_date",
     fields=(
         Field("payment_id", ID),
         Field("customer_id", ID, parent="renter"),

@@ -27,12 +27,21 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table, with its primary key and at most one further unique key."""
+    """A table, with its primary key and at most one further unique key.
+
+    A table of events is `dated_by` one of its times, and may be partitioned by that time's month.
+    """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     unique: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+    @property
+    def month_column(self) -> str:
+        """The partition column, if there is one. It holds the first day of the month."""
+        return f"{self.name}_month"
 
     @property
     def columns(self) -> list[str]:

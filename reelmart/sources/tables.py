@@ -3,16 +3,19 @@
 import hashlib
 import os
 from collections.abc import Callable, Hashable, Iterable, Mapping
+from datetime import date
 from functools import wraps
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.functions.dates import month_start, within
+from reelmart.sources import files
 from reelmart.sources.formats import TableFile
 from reelmart.sources.schema import SPECS
 from reelmart.sources.scratch import materialize
-from reelmart.sources.spec import require_columns
+from reelmart.sources.spec import TableSpec, require_columns
 
 
 class Tables:
@@ -41,22 +44,30 @@ class Tables:
         self._locks: dict[Hashable, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._frames:
-            return self._frames[name]
-        return self.once(name, lambda: self._file(name).read())
+        return _declared_columns(self._stored(name), SPECS[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SPECS:
             raise AttributeError(name)
         return self[name]
 
+    def dated(self, name: str, *, start: date = date.min, end: date) -> DataFrame:
+        """The rentals or payments from `start` up to, not including, `end`.
+
+        Of a table that is partitioned by month, only the months concerned are read.
+        """
+        rows, spec = self._stored(name), SPECS[name]
+        if spec.month_column in rows.columns:
+            rows = rows.where(within(spec.month_column, month_start(start), end))
+        return _declared_columns(rows.where(within(spec.dated_by, start, end)), spec)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: a streaming frame if one was given, otherwise its files."""
         if name not in self._frames:
-            return self._file(name).read_stream(files_per_batch)
+            return _declared_columns(self._file(name).read_stream(files_per_batch), SPECS[name])
         if not self._frames[name].isStreaming:
             raise ValueError(f"table {name} must be a stream or be read from a folder")
-        return self._frames[name]
+        return self[name]
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """A bundle in which some tables are swapped for other frames."""
@@ -78,11 +89,10 @@ class Tables:
 
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that tells a resumed job whether these inputs are still the same."""
-        parts = (
-            self._frames_id if name in self._frames else self._file(name).describe()
-            for name in sorted(names)
-        )
-        return hashlib.sha256("\n".join(parts).encode()).hexdigest()
+        paths = [self._file(name).path for name in names if name not in self._frames]
+        frames_id = self._frames_id if self._frames else ""
+        files_id = files.describe(self.spark, paths) if paths else ""
+        return hashlib.sha256(f"{frames_id} {files_id}".encode()).hexdigest()
 
     def once(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
         """The frame remembered under `key`, built by the first thread that asks for it."""
@@ -91,6 +101,11 @@ class Tables:
                 self._built[key] = build()
             return self._built[key]
 
+    def _stored(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
+        return self.once(name, lambda: self._file(name).read())
+
     def _file(self, name: str) -> TableFile:
         if self.folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read it from")
@@ -119,3 +134,9 @@ def shared(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame
         return build(db)
 
     return step
+
+
+def _declared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Hide partition columns and other extras, whose names could clash with a report's."""
+    extras = [name for name in rows.columns if name not in spec.columns]
+    return rows.drop(*extras) if extras else rows

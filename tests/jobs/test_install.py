@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from reelmart import open_tables, read_published
 from reelmart.jobs.install import attach_database, database_install
+from reelmart.plans.accounts import rewards_report
 from reelmart.plans.catalogue import inventory_gap
+from reelmart.sources.schema import PAYMENT
 from reelmart.sources.spec import SchemaError
 from tests.support.results import keyed, listed
 from tests.support.stops import stopped_before_publishing
@@ -44,3 +46,17 @@ def test_a_mistyped_column_stops_the_install_before_it_writes(spark, awkward, ou
     with pytest.raises(SchemaError, match="amount is double"):
         database_install(spark, db.replacing(payment=floats), output)
     assert not output.exists()
+
+
+def test_a_report_on_one_month_reads_no_other(spark, shop, output):
+    shop.customers(1)
+    for day in ("2005-12-31 23:59", "2006-01-01", "2006-01-31 23:59", "2006-02-01"):
+        shop.add("payment", payment_date=day, amount="15.00")
+    database_install(spark.newSession(), shop.write(), output)
+    installed = read_published(spark, output).as_tables()
+    assert installed.payment.columns == PAYMENT.columns
+    # The other months' files are spoilt on purpose, so that reading them would fail.
+    for month in ("2005-12", "2006-02"):
+        [path] = output.glob(f"payment/*/payment_month={month}-01/*.parquet")
+        path.write_text("spoilt")
+    assert listed(rewards_report(spark, installed, min_purchases=1), "customer_id") == [1]

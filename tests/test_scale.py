@@ -6,7 +6,8 @@ from multiprocessing import get_context
 
 import pytest
 
-from reelmart.plans import accounts, catalogue, stock
+from reelmart import open_tables
+from reelmart.plans import accounts, catalogue, facts, stock
 from reelmart.registry import all_queries
 from tests.support.trial import trace_queries
 
@@ -58,3 +59,14 @@ def test_revenue_reads_no_text_but_the_category(spark, sample, capsys):
     found = scans(catalogue.category_revenue(spark, sample), capsys)
     read = " ".join(columns for _, columns in found)
     assert re.findall(r"(\w+):(?:string|timestamp)", read) == ["category"]
+
+
+def test_tables_bucketed_by_rental_are_joined_without_a_shuffle(spread_out, awkward, capsys):
+    db = open_tables(spread_out, awkward)
+    frames = {}
+    for name in ("rental", "payment"):
+        db[name].write.bucketBy(2, "rental_id").saveAsTable(f"bucketed_{name}")
+        frames[name] = spread_out.table(f"bucketed_{name}")
+    facts.paid_rentals(db.replacing(**frames)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Exchange" not in plan
