@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 from types import NoneType
 from typing import Literal, get_args, get_origin
 
@@ -38,11 +40,16 @@ def audit_export(spark: SparkSession, source: Source) -> DataFrame:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then print the start of its result or export all of it."""
-    options = vars(build_parser().parse_args(argv))
-    query = options["command"]
-    spark = build_session(options["master"])
-    source = LAYOUTS[options["layout"]](spark, options["source"])
-    result = query(spark, source, **{item.name: options[item.name] for item in _arguments(query)})
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
+    query, spark = options["command"], build_session(options["master"])
+    arguments = {argument.name: options[argument.name] for argument in _arguments(query)}
+    try:
+        result = query(spark, LAYOUTS[options["layout"]](spark, options["source"]), **arguments)
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"reelmart: {error}\n")
     if options["export"]:
         export(result, options["export"], options["format"])
     else:
@@ -92,4 +99,12 @@ def _option(argument: inspect.Parameter) -> dict:
     if get_origin(kind) is Literal:
         return {**option, "choices": get_args(kind)}
     kind = next((member for member in get_args(kind) if member is not NoneType), kind)
-    return {**option, "type": kind.fromisoformat if kind in (date, datetime) else kind}
+    parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _amount}
+    return {**option, "type": parsers.get(kind, kind)}
+
+
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not an amount: {text}") from None

@@ -1,5 +1,6 @@
 """Running the whole analysis suite, resumably."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from reelmart.sources.publishing import Output, OutputFolder
 from reelmart.sources.schema import SNAPSHOT
 from reelmart.sources.tables import Source, open_tables
 
+log = logging.getLogger(__name__)
+
 Report = Callable[[SparkSession, Source], DataFrame]
 
 SECTIONS: dict[int, tuple[Report, ...]] = {
@@ -83,7 +86,9 @@ def business_analysis_run(spark: SparkSession, source: Source, output: Output =
         section, report = entry
         own_folder = folder.subfolder(report.__name__)
         version = own_folder.current()
-        if version.labels.get("inputs") != inputs:
+        if version.labels.get("inputs") == inputs:
+            log.info("%s is finished already", report.__name__)
+        else:
             version = own_folder.publish({"result": report(spark, db)}, inputs=inputs)
         return report.__name__, section, version["result"].count()
 

@@ -52,8 +52,9 @@ def score_checkouts(checkouts: DataFrame, published: Version) -> DataFrame:
 def _returns(db: Tables) -> DataFrame:
     return (
         db.rental.where(F.col("return_date").isNotNull())
+        .withColumn("days_kept", facts.days_kept())
         .join(facts.copies_with_film(db, "rental_duration"), "inventory_id")
-        .withColumn("late", facts.days_kept() > F.col("rental_duration"))
+        .withColumn("late", F.col("days_kept") > F.col("rental_duration"))
     )
 
 

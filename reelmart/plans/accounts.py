@@ -105,11 +105,12 @@ def ledger(db: Tables) -> DataFrame:
     terms = facts.copies_with_film(db, "rental_rate", "rental_duration").withColumn(
         "rent_fees", to_cents("rental_rate")
     )
-    charges = db.rental.join(terms, "inventory_id").select(
+    rentals = db.rental.withColumn("days_kept", facts.days_kept())
+    charges = rentals.join(terms, "inventory_id").select(
         "customer_id",
         F.col("rental_date").alias("booked_at"),
         "rent_fees",
-        (facts.days_late(facts.days_kept()) * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
+        (facts.days_late() * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
     )
     payments = db.payment.select(
         "customer_id",

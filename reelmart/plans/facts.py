@@ -5,21 +5,22 @@ hop. Each join then has one row per key on both sides, so a walk-in account or a
 overload a task, and names and titles are attached only after the rows have become few.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import totals
-from reelmart.functions.dates import days_between, month_label, month_of
+from reelmart.functions.columns import ColumnOrName, totals
+from reelmart.functions.dates import day_of, days_between, month_label, month_of
 from reelmart.functions.money import sum_cents
 from reelmart.functions.text import full_name
 from reelmart.sources.tables import Tables, shared
 
 
-def payment_totals() -> list[Column]:
+def payment_totals(amount: ColumnOrName = "amount") -> list[Column]:
     """Aggregates over payment rows: their number, `payments`, and their sum in `cents`."""
-    return [F.count("*").alias("payments"), sum_cents("amount").alias("cents")]
+    return [F.count(amount).alias("payments"), sum_cents(amount).alias("cents")]
 
 
 def days_kept() -> Column:
@@ -27,9 +28,9 @@ def days_kept() -> Column:
     return days_between("rental_date", "return_date")
 
 
-def days_late(kept: Column) -> Column:
-    """Days kept beyond the film's `rental_duration`; 0 for a punctual or open rental."""
-    return F.greatest(kept.cast("bigint") - F.col("rental_duration"), F.lit(0))
+def days_late() -> Column:
+    """The `days_kept` beyond the film's `rental_duration`; 0 for a punctual or open rental."""
+    return F.greatest(F.col("days_kept").cast("bigint") - F.col("rental_duration"), F.lit(0))
 
 
 def trade_before(db: Tables, day: date) -> Tables:
@@ -71,15 +72,30 @@ def open_rentals(db: Tables) -> DataFrame:
 
 def takings_per_rental(db: Tables) -> DataFrame:
     """`payments` and `cents` per `rental_id` that any payment names."""
-    linked = db.payment.where(F.col("rental_id").isNotNull())
-    return linked.groupBy("rental_id").agg(*payment_totals())
+    return _payments_by_rental(db).agg(*payment_totals())
 
 
 @shared
 def paid_rentals(db: Tables) -> DataFrame:
     """The rentals that any payment names, whoever paid, with their `payments` and `cents`."""
-    rentals = db.rental.select("rental_id", "rental_date", "inventory_id", "customer_id")
-    return rentals.join(takings_per_rental(db), "rental_id").drop("rental_id")
+    return _checkouts(db).join(takings_per_rental(db), "rental_id").drop("rental_id")
+
+
+def paid_rentals_on(db: Tables, days: Sequence[date]) -> DataFrame:
+    """`paid_rentals` as they stood at the start of each day, `as_of`, from a single join."""
+
+    def standing(day: date) -> Column:
+        amount = F.when(day_of("payment_date") < day, F.col("amount"))
+        return F.struct(F.lit(day).alias("as_of"), *payment_totals(amount))
+
+    db = trade_before(db, max(days))
+    standings = F.array(*map(standing, sorted(set(days)))).alias("standings")
+    return (
+        _checkouts(db)
+        .join(_payments_by_rental(db).agg(standings), "rental_id")
+        .select("customer_id", "rental_day", F.inline("standings"))
+        .where((F.col("payments") > 0) & (F.col("rental_day") < F.col("as_of")))
+    )
 
 
 @shared
@@ -137,3 +153,13 @@ def per_month(payments: DataFrame) -> DataFrame:
 def takings_per_month(db: Tables) -> DataFrame:
     """`payments` and `cents` per `month`. The calendar bounds its size."""
     return per_month(db.payment)
+
+
+def _checkouts(db: Tables) -> DataFrame:
+    """Rentals with their `rental_day`, which takes far less room in a shuffle than a time."""
+    day = day_of("rental_date").alias("rental_day")
+    return db.rental.select("rental_id", "inventory_id", "customer_id", day)
+
+
+def _payments_by_rental(db: Tables) -> GroupedData:
+    return db.payment.where(F.col("rental_id").isNotNull()).groupBy("rental_id")

@@ -106,7 +106,7 @@ def tiered_late_fees(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _returns(db)
         .join(facts.copies_with_film(db, "rental_duration"), "inventory_id")
-        .groupBy(facts.days_late(F.col("days_kept")).alias("days_late"))
+        .groupBy(facts.days_late().alias("days_late"))
         .agg(F.count("*").alias("late_returns"))
         .where(late > 0)
         .groupBy(tier.alias("from_day"))
@@ -179,7 +179,7 @@ def _returns(db: Tables) -> DataFrame:
 
 @shared
 def _returns_per_film(db: Tables) -> DataFrame:
-    days_late = facts.days_late(F.col("days_kept"))
+    days_late = facts.days_late()
     return (
         _returns(db)
         .join(facts.copies_with_film(db, "rental_duration"), "inventory_id")

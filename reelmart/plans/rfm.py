@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import first_match, totals
-from reelmart.functions.dates import days_until, month_of
+from reelmart.functions.dates import month_of
 from reelmart.functions.money import from_cents, mean_money, ratio, rounded_quotient
 from reelmart.operators.tiles import with_approximate_tiles, with_tiles
 from reelmart.plans import facts
@@ -155,9 +155,11 @@ def rfm_segment_migration(
     Each date sees only the trade before it. Customers first scored at the later one are `New`.
     """
     db = open_tables(spark, source)
+    measures = _measures(facts.paid_rentals_on(db, [since, as_of])).drop("active_months")
+    measures = materialize(measures.join(db.renter, "customer_id", "left_semi"))
 
     def segments_on(day: date) -> DataFrame:
-        tiled = tiled_customers(facts.trade_before(db, day), day)
+        tiled = _with_scores(measures.where(F.col("as_of") == day), QUINTILES)
         return with_segment(tiled, "best_high").select("customer_id", "rfm_segment", "cents")
 
     earlier, later = map_concurrently(spark, segments_on, [since, as_of])
@@ -187,17 +189,8 @@ def customer_measures(db: Tables, as_of: date) -> DataFrame:
     The measures are `recency_days`, `frequency` (rentals), `payments`, `cents` and
     `active_months`. The last needs an extra shuffle, which Spark omits unless it is selected.
     """
-    return (
-        facts.paid_rentals(db)
-        .groupBy("customer_id")
-        .agg(
-            days_until(F.max("rental_date"), as_of).alias("recency_days"),
-            F.count("*").alias("frequency"),
-            *totals("payments", "cents"),
-            F.count_distinct(month_of("rental_date")).alias("active_months"),
-        )
-        .join(facts.customers(db), "customer_id")
-    )
+    paid = facts.paid_rentals(db).withColumn("as_of", F.lit(as_of))
+    return _measures(paid).drop("as_of").join(facts.customers(db), "customer_id")
 
 
 def stored_measures(db: Tables, as_of: date) -> DataFrame:
@@ -214,7 +207,7 @@ def tiled_customers(
     def build() -> DataFrame:
         measures = customer_measures(db, as_of)
         stored = materialize(measures if with_months else measures.drop("active_months"))
-        return with_tiles(stored, model.tiles, _best_first(model), "customer_id")
+        return _with_scores(stored, model)
 
     return db.once((tiled_customers, as_of, model, with_months), build)
 
@@ -229,6 +222,19 @@ def with_segment(tiled: DataFrame, scoring: Scoring, model: RfmModel = QUINTILES
     return tiled.withColumn("rfm_segment", first_match(rules, FALLBACK_SEGMENT))
 
 
+def _measures(paid_rentals: DataFrame) -> DataFrame:
+    return paid_rentals.groupBy("customer_id", "as_of").agg(
+        F.datediff("as_of", F.max("rental_day")).alias("recency_days"),
+        F.count("*").alias("frequency"),
+        *totals("payments", "cents"),
+        F.count_distinct(month_of("rental_day")).alias("active_months"),
+    )
+
+
+def _with_scores(stored: DataFrame, model: RfmModel) -> DataFrame:
+    return with_tiles(stored, model.tiles, _best_first(model), "customer_id")
+
+
 def _best_first(model: RfmModel) -> dict[str, Column]:
     """For each score, a number that ascends from the best customer to the worst."""
     return dict(zip(SCORES, (F.col("recency_days"), -F.col(model.frequency), -F.col("cents"))))

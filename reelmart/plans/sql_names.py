@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from reelmart.plans import accounts, facts, listings, stock
 from reelmart.sources.normalized import split_lookups
-from reelmart.sources.schema import SNAPSHOT
+from reelmart.sources.schema import FILM_TEXT, SNAPSHOT
 from reelmart.sources.tables import Source, open_tables
 
 VIEWS = (
@@ -70,7 +70,7 @@ ROUTINES = {
 
 
 def register_sql_names(spark: SparkSession, source: Source) -> None:
-    """Define the ten tables, seven listings and six routines for the rest of the session.
+    """Define the tables, seven listings and six routines for the rest of the session.
 
     Views `customer`, `actor`, `category`, `city` and `country` serve SQL that was written for the
     normalized layout.
@@ -78,6 +78,7 @@ def register_sql_names(spark: SparkSession, source: Source) -> None:
     db = open_tables(spark, source)
     views = {
         **{spec.name: db[spec.name] for spec in SNAPSHOT},
+        FILM_TEXT.name: db.film.select(*FILM_TEXT.columns),
         **split_lookups(db),
         "customer": db.renter,
         **{listing.__name__: listing(spark, db) for listing in VIEWS},

@@ -12,17 +12,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These only affect speed: every result is the same in a session built elsewhere.
-RECOMMENDED_SETTINGS = {
+# Neither set affects a result: every query gives the same rows in a session built elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Split a hot join key even if that costs a shuffle, and skip the sort where one side is small.
+JOIN_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 CONCURRENT_ACTIONS = 8
 
@@ -32,27 +33,28 @@ _settings_lock = Lock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with the recommended settings, overridden by `settings`.
+    """Start or reuse a session. `settings` override the library's own.
 
-    Leave `master` unset under spark-submit, so that the cluster's own value applies.
+    Leave `master` unset under spark-submit, so that the cluster's value applies. The cluster's
+    join settings are kept too.
     """
     builder = SparkSession.builder.appName("reelmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_missing(spark, JOIN_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For the length of a short block, apply those of `settings` that the session leaves unset."""
     with _settings_lock:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        added = _set_missing(spark, settings)
         try:
             yield
         finally:
-            for name in unset:
+            for name in added:
                 spark.conf.unset(name)
 
 
@@ -71,3 +73,10 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

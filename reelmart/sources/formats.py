@@ -2,6 +2,7 @@
 
 A table is a file, or a folder of files, called `NAME.FORMAT`. CSV follows the habits of database
 exports: a header line, `\\N` for null, lists as comma-separated text and bytes as hex digits.
+As its values may hold line breaks, one task reads a whole CSV file; export a large table as many.
 """
 
 from dataclasses import dataclass

@@ -12,6 +12,7 @@ Nothing is overwritten or deleted; `OutputFolder.superseded` lists what a retent
 """
 
 import json
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,6 +30,8 @@ from reelmart.sources.schema import SPECS
 from reelmart.sources.scratch import scratch_path
 from reelmart.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 Output = str | os.PathLike | None
 
 # A table with this many patches is rewritten whole, so that reading it stays cheap.
@@ -127,6 +130,7 @@ class Draft(Version):
         tables = {name: asdict(stored) for name, stored in sorted(self.tables.items())}
         manifest = json.dumps({"labels": labels, "tables": tables}, indent=1)
         files.create_text(self.output.spark, self.output.manifest_path(self.number), manifest)
+        log.info("published version %d in %s: %s", self.number, self.output.path, ", ".join(tables))
         return Version(self.output, self.number, self.tables, labels)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

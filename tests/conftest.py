@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from reelmart import build_session
+from tests.support import SHORT_LIVED_JVM
 from tests.support.awkward import awkward_shop
 from tests.support.shop import Shop
 
@@ -15,7 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            **SHORT_LIVED_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

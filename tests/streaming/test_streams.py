@@ -26,6 +26,14 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture
+def spark(spark):
+    """A session of its own, with few state stores to open at each of the many restarts."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.mark.parametrize("stream", STREAMED_TABLES)
 def test_batching_stops_and_replays_do_not_matter(spark, stream, tmp_path, output, monkeypatch):
     shop = awkward_shop(tmp_path / "tables", seed=2)
@@ -66,18 +74,17 @@ def test_with_an_interval_a_stream_keeps_watching(spark, shop, output):
             assert monotonic() < deadline and not running.done()
             sleep(0.1)
 
-    session = spark.newSession()
     shop.add("payment", amount="2.00")
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(
-            monthly_revenue_stream, session, shop.write(), output, interval="100 milliseconds"
+            monthly_revenue_stream, spark, shop.write(), output, interval="100 milliseconds"
         )
         try:
             wait_for_version(1)
             shop.deliver("payment", shop.rows["payment"])
             wait_for_version(2)
         finally:
-            for query in session.streams.active:
+            for query in spark.streams.active:
                 query.stop()
     assert listed(read_published(spark, output)["monthly_revenue"], "revenue") == ["4.00"]
 

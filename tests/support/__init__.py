@@ -1 +1,9 @@
 """Helpers that the tests share: building small tables and comparing results."""
+
+# The tests run thousands of tiny jobs, on which the optimizing compiler costs more than it saves.
+SHORT_LIVED_JVM = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}

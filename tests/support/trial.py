@@ -16,15 +16,16 @@ from reelmart.registry import all_queries
 from reelmart.session import map_concurrently
 from reelmart.sources.schema import LOGS, SNAPSHOT
 from reelmart.sources.spec import TableSpec
+from tests.support import SHORT_LIVED_JVM
 
 PARTITIONS = 16
 
 # Spark's defaults, with its size limits shrunk to the test tables: nothing is small enough to
 # broadcast, and any partition of twice the usual size is large enough to split.
 SETTINGS = {
+    **SHORT_LIVED_JVM,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "6g",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
     "spark.eventLog.rolling.enabled": "false",

@@ -37,10 +37,19 @@ def test_every_command_explains_itself(capsys):
         assert query.__doc__.splitlines()[0] in capsys.readouterr().out
 
 
-def test_a_job_needs_an_output_folder(capsys):
-    with pytest.raises(SystemExit):
-        cli.build_parser().parse_args(["database_install", "in"])
-    assert "--output" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("database_install nowhere", "required: --output"),
+        ("rewards_report nowhere --min-amount much", "not an amount"),
+        ("rewards_report nowhere --min-amount 0", "above zero"),
+        ("rewards_report nowhere", "no table payment"),
+    ],
+)
+def test_a_mistake_ends_with_a_plain_message(run, capsys, line, complaint):
+    with pytest.raises(SystemExit) as ending:
+        run(*line.split())
+    assert ending.value.code and complaint in capsys.readouterr().err
 
 
 def test_a_report_is_printed_or_exported(run, spark, shop, output, capsys):
