@@ -144,4 +144,5 @@ def _deciding_changes(db: Tables, valid: DataFrame) -> DataFrame:
 
 def _existing_rentals(db: Tables, changes: DataFrame) -> DataFrame:
     """The ids in `rental` that the changes name, stored so that Spark knows how few they are."""
-    return materialize(db.rental.select("rental_id").join(changes, "rental_id", "left_semi"))
+    named = changes.select("rental_id").distinct()
+    return materialize(db.rental.select("rental_id").join(named, "rental_id", "left_semi"))

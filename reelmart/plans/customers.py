@@ -50,8 +50,7 @@ def top_spending_customers(spark: SparkSession, source: Source, *, limit: int =
 def never_rented_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who signed up but never rented, as targets for a first offer."""
     db = open_tables(spark, source)
-    renting = db.rental.select("customer_id").distinct()
-    return db.renter.join(renting, "customer_id", "left_anti").select(
+    return db.renter.join(facts.rentals_per_customer(db), "customer_id", "left_anti").select(
         "customer_id", full_name().alias("customer_name"), "email", "create_date"
     )
 
@@ -81,9 +80,7 @@ def customer_status_split(spark: SparkSession, source: Source) -> DataFrame:
 def rental_frequency_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Customers per loyalty band, highest band first. Those who never rented are in none."""
     return (
-        open_tables(spark, source)
-        .rental.groupBy("customer_id")
-        .agg(F.count("*").alias("rentals"))
+        facts.rentals_per_customer(open_tables(spark, source))
         .groupBy(band("rentals", LOYALTY_BANDS, LOWEST_LOYALTY_BAND).alias("segment"))
         .agg(F.count("*").alias("customers"), F.max("rentals").alias("most_rentals"))
         .orderBy(F.desc("most_rentals"))

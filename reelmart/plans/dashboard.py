@@ -15,16 +15,13 @@ def kpi_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     The two averages are per customer who paid or rented, not per account.
     """
     db = open_tables(spark, source)
-    renting = db.rental.groupBy("customer_id").agg(
-        F.count("*").alias("rentals"), F.count_if(F.isnull("return_date")).alias("open_rentals")
-    )
     rows, active = F.count("*"), F.count_if("active")
     return union_all(
         [
             _metrics(db.film, {"Total Films": rows}),
             _metrics(db.renter, {"Total Customers": rows, "Active Customers": active}),
             _metrics(
-                renting,
+                facts.rentals_per_customer(db),
                 {
                     "Total Rentals": F.zeroifnull(F.sum("rentals")),
                     "Unreturned Rentals": F.zeroifnull(F.sum("open_rentals")),

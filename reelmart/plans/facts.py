@@ -23,6 +23,12 @@ def payment_totals(amount: ColumnOrName = "amount") -> list[Column]:
     return [F.count(amount).alias("payments"), sum_cents(amount).alias("cents")]
 
 
+def rental_counts() -> list[Column]:
+    """Aggregates over rental rows: all `rentals`, and the `open_rentals` among them."""
+    is_open = F.isnull("return_date")
+    return [F.count("*").alias("rentals"), F.count_if(is_open).alias("open_rentals")]
+
+
 def days_kept() -> Column:
     """Calendar days from a rental's checkout to its return; null while it is open."""
     return days_between("rental_date", "return_date")
@@ -116,11 +122,7 @@ def copy_activity(db: Tables) -> DataFrame:
     activity = (
         db.rental.join(takings_per_rental(db), "rental_id", "left")
         .groupBy("inventory_id")
-        .agg(
-            F.count("*").alias("rentals"),
-            F.count_if(F.isnull("return_date")).alias("open_rentals"),
-            *totals("cents"),
-        )
+        .agg(*rental_counts(), *totals("cents"))
     )
     return (
         copies(db)
@@ -137,6 +139,12 @@ def rentals_per_film(db: Tables) -> DataFrame:
     return stocked.groupBy("film_id").agg(*totals("times_rented"))
 
 
+@shared
+def rentals_per_customer(db: Tables) -> DataFrame:
+    """`rentals` and `open_rentals` per `customer_id` on the rental, known or not."""
+    return db.rental.groupBy("customer_id").agg(*rental_counts())
+
+
 @shared
 def spend_per_payer(db: Tables) -> DataFrame:
     """`payments` and `cents` per `customer_id` on the payment, with or without a rental."""

@@ -203,13 +203,11 @@ def tiled_customers(
     db: Tables, as_of: date, model: RfmModel = QUINTILES, *, with_months: bool = False
 ) -> DataFrame:
     """`customer_measures` with the three scores, 1 being best. Computed once per bundle."""
-
-    def build() -> DataFrame:
-        measures = customer_measures(db, as_of)
-        stored = materialize(measures if with_months else measures.drop("active_months"))
-        return _with_scores(stored, model)
-
-    return db.once((tiled_customers, as_of, model, with_months), build)
+    # Where reports share their work, one table with the months is cheaper than a second without.
+    unused = () if with_months or db.shares_work else ("active_months",)
+    key = (tiled_customers, as_of, unused)
+    stored = db.once(key, lambda: materialize(customer_measures(db, as_of).drop(*unused)))
+    return db.once((*key, model), lambda: _with_scores(stored, model))
 
 
 def with_segment(tiled: DataFrame, scoring: Scoring, model: RfmModel = QUINTILES) -> DataFrame:

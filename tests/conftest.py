@@ -1,6 +1,7 @@
 """The Spark session and the data sets that all tests share."""
 
 import os
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from reelmart import build_session
 from tests.support import SHORT_LIVED_JVM
 from tests.support.awkward import awkward_shop
 from tests.support.shop import Shop
+from tests.support.trial import TRACED, trace_queries
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +63,17 @@ def empty(tmp_path_factory):
     return Shop(tmp_path_factory.mktemp("empty")).write()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def trial(request, tmp_path_factory):
+    """The hot-key trial. If any test will need it, it starts now and runs beside the others."""
+    if not any("traces" in item.fixturenames for item in request.session.items):
+        yield None
+        return
+    tables = request.getfixturevalue("data_dir") / "sf0.1"
+    with get_context("spawn").Pool(1) as process:
+        yield process.apply_async(trace_queries, (tables, TRACED, tmp_path_factory.mktemp("trial")))
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def any_tables(request):
     """Each of the three data sets in turn."""

@@ -10,7 +10,7 @@ from reelmart.sources.publishing import OutputFolder
 from reelmart.statements import statement_for
 from reelmart.streaming.customer_value import customer_rfm_stream
 from reelmart.streaming.film_text import film_text_sync_stream
-from reelmart.streaming.sink import PublishingSink
+from reelmart.streaming.sink import STATE_SETTINGS, PublishingSink
 from reelmart.streaming.stock import inventory_status_stream
 from reelmart.streaming.trade import monthly_revenue_stream, store_hourly_demand_stream
 from tests.support.awkward import awkward_shop
@@ -89,6 +89,12 @@ def test_with_an_interval_a_stream_keeps_watching(spark, shop, output):
     assert listed(read_published(spark, output)["monthly_revenue"], "revenue") == ["4.00"]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, output):
+    film_text_sync_stream(spark, awkward, output)
+    assert "RocksDBStateStoreProvider" in (output / "_checkpoint/offsets/0").read_text()
+    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None, None]
+
+
 def test_tables_without_their_checkpoint_are_not_added_to(spark, awkward, output):
     OutputFolder(spark, output).publish({}, batch_id=0)
     with pytest.raises(RuntimeError, match="_checkpoint is gone"):

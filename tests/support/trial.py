@@ -54,6 +54,9 @@ HOT_COLUMNS = {
 HOT_VALUE = 5
 QUERY_PROPERTY = "trial.query"
 
+# The two suites only run reports that are traced on their own.
+TRACED = sorted(all_queries().keys() - {"business_analysis_run", "findings_report"})
+
 
 @dataclass
 class Trace:

@@ -1,29 +1,20 @@
 """What must hold for a query to keep working on large, lopsided tables."""
 
 import re
-from concurrent.futures import ProcessPoolExecutor
-from multiprocessing import get_context
 
 import pytest
 
 from reelmart import open_tables
 from reelmart.plans import accounts, catalogue, facts, stock
-from reelmart.registry import all_queries
-from tests.support.trial import trace_queries
-
-# These two only run reports that are traced on their own.
-SUITES = ["business_analysis_run", "findings_report"]
-TRACED = [name for name in all_queries() if name not in SUITES]
+from tests.support.trial import TRACED
 
 # A stage with fewer rows than this is working on summaries.
 MANY_ROWS = 6000
 
 
 @pytest.fixture(scope="module")
-def traces(data_dir, tmp_path_factory):
-    with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        work = tmp_path_factory.mktemp("trial")
-        return process.submit(trace_queries, data_dir / "sf0.1", TRACED, work).result()
+def traces(trial):
+    return trial.get(timeout=3600)
 
 
 @pytest.mark.parametrize("name", TRACED)
