@@ -13,7 +13,8 @@ from reelmart.sources.publishing import Output, OutputFolder, Version
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
-RECORD = ["late_returns", "punctual_returns"]
+# Every record starts from ten imagined returns, so that a few real ones do not brand a customer.
+STARTING_RECORD = {"late_returns": 2.5, "punctual_returns": 7.5}
 
 
 def late_return_model(
@@ -86,18 +87,16 @@ def _examples(outcomes: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    late, punctual = map(F.col, RECORD)
+    late, punctual = (F.zeroifnull(name) + start for name, start in STARTING_RECORD.items())
     return {
         "days_allowed": F.log1p(F.greatest("rental_duration", F.lit(0))),
-        "late_odds": F.log((late + 1) / (punctual + 2)),
-        "thin_record": 1 / (1 + late + punctual),
+        "late_odds": F.log(late / punctual),
     }
 
 
 def _scored(checkouts: DataFrame, model: LinearModel, records: DataFrame) -> DataFrame:
     return (
         checkouts.join(records, "customer_id", "left")
-        .fillna(0, RECORD)
         .withColumns(_features())
         .select(*checkouts.columns, model.probability().alias("late_risk"))
     )

@@ -14,7 +14,7 @@ from reelmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -65,9 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
     with _application_folders_lock:
-        if application not in _application_folders:
-            folder = files.create_temporary_folder(spark, shared_folder(spark))
-            _application_folders[application] = folder
-        return _application_folders[application]
+        if key not in _application_folders:
+            _application_folders[key] = files.create_temporary_folder(spark, parent)
+        return _application_folders[key]

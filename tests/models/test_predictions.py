@@ -55,18 +55,15 @@ def test_another_future_changes_no_score(spark, sample, trained, model):
     score, _, cutoff = MODELS[model]
     db = open_tables(spark, sample)
 
-    def postponed(time):
-        later = F.col(time) + F.make_dt_interval(F.lit(400))
-        return F.when(F.col(time) >= cutoff, later).otherwise(F.col(time))
+    def postponed(rows, time, days):
+        delay = F.when(F.col(time) >= cutoff, days).otherwise(0)
+        return rows.withColumn(time, F.col(time) + F.make_dt_interval(delay))
 
     altered = db.replacing(
-        rental=db.rental.withColumns({t: postponed(t) for t in ("rental_date", "return_date")}),
-        payment=db.payment.withColumn("payment_date", postponed("payment_date")),
+        rental=postponed(postponed(db.rental, "rental_date", 400), "return_date", 800),
+        payment=postponed(db.payment, "payment_date", 400),
         renter=db.renter.withColumn("active", ~F.col("active")),
     )
-    altered = altered.replacing(
-        rental=altered.rental.withColumn("return_date", postponed("return_date"))
-    )
     scores, original = model(spark, altered), trained[model]["scores"]
     key, _, outcome = scores.columns
     assert keyed(scores, key, outcome) != keyed(original, key, outcome)
