@@ -90,21 +90,15 @@ def count_repeated_keys(tables: Mapping[str, DataFrame], specs: Iterable[TableSp
 def count_orphans(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
     """One row per foreign key with the number of child rows whose value finds no parent.
 
-    All children and parents meet in one aggregation rather than in a join per foreign key, so a
-    parent with very many children costs each task one row.
+    Each table is read once. All children and parents meet in one aggregation rather than in a join
+    per foreign key, so a parent with very many children costs each task one row.
     """
-
-    def values(table: str, name: str, number: int, is_parent: bool) -> DataFrame:
-        return tables[table].select(
-            F.lit(number).alias("number"),
-            F.col(name).alias("value"),
-            F.lit(is_parent).alias("found"),
-        )
-
-    children = [values(link.child, link.column, n, False) for n, link in enumerate(links)]
-    parents = [values(link.parent, link.parent_key, n, True) for n, link in enumerate(links)]
+    roles = defaultdict(list)
+    for number, link in enumerate(links):
+        roles[link.child].append(_key_value(number, link.column, found=False))
+        roles[link.parent].append(_key_value(number, link.parent_key, found=True))
     orphans = (
-        union_all(children + parents)
+        union_all(tables[name].select(F.inline(F.array(*keys))) for name, keys in roles.items())
         .groupBy("number", "value")
         .agg(F.count("value").alias("violations"), F.bool_or("found").alias("found"))
         .where(~F.col("found"))
@@ -114,6 +108,11 @@ def count_orphans(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey])
     return _tally(orphans, labels, ["table_name", "constraint_name", "parent_table"])
 
 
+def _key_value(number: int, name: str, found: bool) -> Column:
+    value = F.col(name).alias("value")
+    return F.struct(F.lit(number).alias("number"), value, F.lit(found).alias("found"))
+
+
 def _tally(findings: DataFrame, labels: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     """Sum findings under the label that their `number` points to. Every label gets a row."""
     spark, counts = findings.sparkSession, findings.drop("number").columns
