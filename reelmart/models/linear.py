@@ -4,8 +4,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,30 +50,28 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: Column)
 
     Unless both outcomes occur there is nothing to learn, and the model is the smoothed base rate.
     """
-    outcomes = dict(examples.groupBy(label).agg(F.sum(_weight(examples))).collect())
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    rows = examples.select(*features, label.cast("double").alias("label"), weight.alias("weight"))
+    outcomes = dict(rows.groupBy("label").sum("weight").collect())
     if len(outcomes) < 2:
-        odds = (outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)
-        return LinearModel(math.log(odds), {})
-    return _fit("binomial", examples, features, label)
+        return LinearModel(math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)), {})
+    # GeneralizedLinearRegression takes fewer passes, but diverges on rows that weigh millions.
+    learner = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, maxIter=25, tol=1e-4)
+    return _fit(learner, rows, features)
 
 
 def fit_value(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Least squares on a numeric label. Without examples the model scores 0."""
+    """Least squares on a numeric label, in one pass. Without examples the model scores 0."""
     if examples.isEmpty():
         return LinearModel(0.0, {})
-    return _fit("gaussian", examples, features, label)
+    learner = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+    return _fit(learner, examples.select(*features, label.alias("label")), features)
 
 
-def _fit(family: str, examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """With so few features, reweighted least squares needs far fewer passes than gradient steps."""
-    rows = examples.withColumns({"label": label.cast("double"), "weight": _weight(examples)})
+def _fit(
+    learner: LogisticRegression | LinearRegression, rows: DataFrame, features: Sequence[str]
+) -> LinearModel:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    fitted = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-3
-    ).fit(vectors)
+    fitted = learner.fit(vectors)
     weights = dict(zip(features, map(float, fitted.coefficients)))
     return LinearModel(float(fitted.intercept), weights)
-
-
-def _weight(examples: DataFrame) -> Column:
-    return F.col("weight") if "weight" in examples.columns else F.lit(1)

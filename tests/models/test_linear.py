@@ -19,11 +19,12 @@ def fitted(spark, fit, rows, label):
     ("rows", "expected"),
     [
         ([(0, 0, 3), (0, 1, 1), (1, 0, 1), (1, 1, 3)], [0.25, 0.25, 0.75, 0.75]),
+        ([(0, 0, 9 * 10**6), (0, 1, 10**6), (1, 0, 10**6), (1, 1, 10**6)], [0.1, 0.1, 0.5, 0.5]),
         ([(0, 0, 3), (0, 1, 1)], [0.25, 0.25]),
         ([(0, 0, 1), (1, 1, 1)], [0, 1]),
         ([(0, 1, 1), (1, 1, 1)], [0.75, 0.75]),
     ],
-    ids=["weighted", "nothing varies", "separable", "one outcome"],
+    ids=["weighted", "heavily weighted", "nothing varies", "separable", "one outcome"],
 )
 def test_probabilities(spark, rows, expected):
     found = fitted(spark, fit_probability, rows, F.col("y") > 0)
