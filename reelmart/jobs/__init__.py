@@ -2,4 +2,5 @@
 
 Inputs are never changed. Each run publishes a new version in `output`, whole or not at all; read
 it with `reelmart.read_published`. Without `output` the tables last as long as the application.
+A few functions only preview one step of a job; they take no `output` and publish nothing.
 """

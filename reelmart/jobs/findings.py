@@ -26,7 +26,9 @@ class Finding(NamedTuple):
 FINDINGS = (
     Finding("top_customer", customers.top_spending_customers, "total_spent", "customer_id"),
     Finding("top_category", catalogue.category_revenue, "total_revenue", "category"),
-    Finding("weakest_category", catalogue.category_revenue, "total_revenue", "category", True),
+    Finding(
+        "weakest_category", catalogue.category_revenue, "total_revenue", "category", lowest=True
+    ),
     Finding("top_film", catalogue.most_rented_films, "times_rented", "film_id"),
     Finding("top_store", revenue.store_revenue, "total_revenue", "store_id"),
     Finding("peak_month", revenue.monthly_revenue, "revenue", "month"),

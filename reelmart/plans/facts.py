@@ -3,6 +3,9 @@
 Facts travel along payment, rental, copy, film and category, and are summed per key before every
 hop. Each join then has one row per key on both sides, so a walk-in account or a hit film cannot
 overload a task, and names and titles are attached only after the rows have become few.
+
+Reports that need a film's terms on each single rental join `copies` or `copies_with_film` instead.
+Neither ends in an aggregation, which leaves Spark free to split a hot copy over many tasks.
 """
 
 from collections.abc import Sequence

@@ -68,6 +68,7 @@ def _recent_use(db: Tables, as_of: date, recent_days: int) -> DataFrame:
         )
     )
     categories = db.film_category.groupBy("film_id").agg(F.min("category").alias("category"))
+    # Stored, since Spark cannot split a hit film's copies when they are joined to an aggregation.
     films = materialize(db.film.select("film_id").join(categories, "film_id", "left"))
     return (
         facts.copies(db)
