@@ -98,10 +98,12 @@ def _chart_weights(history: DataFrame) -> DataFrame:
 
 
 def _recommend(charts: DataFrame, weights: DataFrame, history: DataFrame, limit: int) -> DataFrame:
+    candidates = first_unseen(
+        charts, weights, history, reader="customer_id", chart="chart", item="film_id", k=limit
+    )
+    # A customer has at most twice `limit` candidates, so one shuffle can serve both steps.
     scores = (
-        first_unseen(
-            charts, weights, history, reader="customer_id", chart="chart", item="film_id", k=limit
-        )
+        candidates.repartition("customer_id")
         .groupBy("customer_id", "film_id")
         .agg(F.max(F.col("weight") * F.col("share")).alias("score"))
     )
