@@ -47,7 +47,9 @@ HOT_COLUMNS = {
     "rental": ["customer_id", "inventory_id", "staff_id"],
     "payment": ["customer_id", "rental_id", "staff_id"],
     "inventory": ["film_id", "store_id"],
+    "film_category": ["category"],
     "renter": ["store_id", "address_id"],
+    "address": ["country"],
     "rental_changes": ["rental_id", "inventory_id", "customer_id"],
     "film_changes": ["old_film_id", "new_film_id"],
 }
@@ -82,7 +84,8 @@ def trace_queries(tables: Path, names: list[str], work: Path) -> dict[str, Trace
         rows = db[spec.name]
         for name in HOT_COLUMNS.get(spec.name, []):
             is_hot = (F.xxhash64(*spec.key, F.lit(name)) % 3 == 0) & F.col(name).isNotNull()
-            rows = rows.withColumn(name, F.when(is_hot, HOT_VALUE).otherwise(F.col(name)))
+            hot_value = F.lit(HOT_VALUE).cast(spec.schema[name].dataType)
+            rows = rows.withColumn(name, F.when(is_hot, hot_value).otherwise(F.col(name)))
         rows.repartition(8).write.parquet(f"{work}/tables/{spec.name}.parquet")
 
     def run(name: str) -> None:
