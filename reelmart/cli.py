@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     query, spark = options["command"], build_session(options["master"])
     arguments = {argument.name: options[argument.name] for argument in _arguments(query)}
     try:
-        result = query(spark, LAYOUTS[options["layout"]](spark, options["source"]), **arguments)
+        result = query(spark, _open_source(spark, options), **arguments)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"reelmart: {error}\n")
     if options["export"]:
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("source", help="folder that holds the tables")
     common.add_argument("--layout", choices=LAYOUTS, default="flat", help="how they are laid out")
+    common.add_argument("--after", metavar="OUTPUT", help="prefer the tables that a job published")
     common.add_argument("--export", metavar="FOLDER", help="write the result to this new folder")
     common.add_argument("--format", choices=FORMATS, default="parquet", help="format of the export")
     common.add_argument("--rows", type=int, default=50, help="rows to print without --export")
@@ -83,6 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _open_source(spark: SparkSession, options: dict) -> Source:
+    source = LAYOUTS[options["layout"]](spark, options["source"])
+    return read_published(spark, options["after"]).as_tables(source) if options["after"] else source
+
+
 def _arguments(query: Query) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
 

@@ -28,7 +28,7 @@ from reelmart.session import map_concurrently
 from reelmart.sources import files
 from reelmart.sources.schema import SPECS
 from reelmart.sources.scratch import scratch_path
-from reelmart.sources.tables import Tables
+from reelmart.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -84,11 +84,13 @@ class Version:
         """A table, or an empty one with these columns if it has not been written yet."""
         return self[name] if name in self else small_table(self.output.spark, [], columns)
 
-    def as_tables(self) -> Tables:
-        """These tables as the `source` of further reports and jobs."""
+    def as_tables(self, over: Source | None = None) -> Tables:
+        """These tables as the `source` of further reports and jobs; any others come from `over`."""
+        spark = self.output.spark
         frames = {name: self[name] for name in SPECS if name in self}
         folders = " ".join(folder for name in frames for folder in self.tables[name].folders)
-        return Tables(self.output.spark, frames=frames, frames_id=folders)
+        others = Tables(spark) if over is None else open_tables(spark, over)
+        return others.replacing(frames_id=folders, **frames)
 
     def _read_patch(self, stored: StoredTable, folder: str) -> DataFrame:
         return self._read(folder, StructType.fromJson(stored.schema).add(REMOVED, "boolean"))

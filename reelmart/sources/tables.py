@@ -39,7 +39,7 @@ class Tables:
         self.shares_work = shares_work
         self.folder = None if folder is None else os.fspath(folder).rstrip("/")
         self._frames = dict(frames or {})
-        self._frames_id = frames_id or uuid4().hex
+        self._frames_id = frames_id or (uuid4().hex if frames else "")
         self._built: dict[Hashable, DataFrame] = {}
         self._locks: dict[Hashable, Lock] = {}
 
@@ -69,10 +69,15 @@ class Tables:
             raise ValueError(f"table {name} must be a stream or be read from a folder")
         return self[name]
 
-    def replacing(self, **frames: DataFrame) -> "Tables":
+    def replacing(self, frames_id: str | None = None, **frames: DataFrame) -> "Tables":
         """A bundle in which some tables are swapped for other frames."""
-        frames = {**self._frames, **frames}
-        return Tables(self.spark, self.folder, frames, shares_work=self.shares_work)
+        return Tables(
+            self.spark,
+            self.folder,
+            {**self._frames, **frames},
+            frames_id=f"{self._frames_id} {frames_id or uuid4().hex}",
+            shares_work=self.shares_work,
+        )
 
     def sharing_work(self) -> "Tables":
         """A bundle for running many reports: it computes each `shared` step once and stores it."""
@@ -90,9 +95,8 @@ class Tables:
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that tells a resumed job whether these inputs are still the same."""
         paths = [self._file(name).path for name in names if name not in self._frames]
-        frames_id = self._frames_id if self._frames else ""
         files_id = files.describe(self.spark, paths) if paths else ""
-        return hashlib.sha256(f"{frames_id} {files_id}".encode()).hexdigest()
+        return hashlib.sha256(f"{self._frames_id} {files_id}".encode()).hexdigest()
 
     def once(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
         """The frame remembered under `key`, built by the first thread that asks for it."""
@@ -108,7 +112,7 @@ class Tables:
 
     def _file(self, name: str) -> TableFile:
         if self.folder is None:
-            raise KeyError(f"table {name} was not given, and there is no folder to read it from")
+            raise FileNotFoundError(f"table {name} was not given, and there is no folder to read")
         return TableFile.find(self.spark, self.folder, SPECS[name])
 
 

@@ -29,7 +29,7 @@ def test_an_export_never_overwrites(spark, tmp_path):
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table rental"):
         open_tables(spark, tmp_path)["rental"]
-    with pytest.raises(KeyError, match="rental was not given"):
+    with pytest.raises(FileNotFoundError, match="rental was not given"):
         Tables(spark)["rental"]
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelmart import read_published
+from reelmart import open_tables, read_published
 from reelmart.operators.changelog import REMOVED
 from reelmart.operators.frames import small_table
 from reelmart.sources.publishing import MAX_PATCHES, OutputFolder
@@ -58,3 +58,14 @@ def test_superseded_spares_the_current_version_and_a_running_draft(spark, folder
     folder.publish({"a": spark.range(1)})
     folder.draft().put("a", spark.range(1))
     assert folder.superseded() == [f"{folder.path}/{old.tables['a'].folder}"]
+
+
+def test_published_tables_keep_their_fingerprint_until_they_change(spark, awkward, folder):
+    def fingerprint():
+        return folder.current().as_tables(over=awkward).fingerprint(["store", "staff"])
+
+    stores = open_tables(spark, awkward).store
+    folder.publish({"store": stores})
+    first, again = fingerprint(), fingerprint()
+    folder.publish({"store": stores.limit(1)})
+    assert first == again != fingerprint()

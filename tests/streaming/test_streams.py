@@ -6,6 +6,7 @@ from time import monotonic, sleep
 import pytest
 
 from reelmart import open_tables, read_published
+from reelmart.sources.formats import export
 from reelmart.sources.publishing import OutputFolder
 from reelmart.statements import statement_for
 from reelmart.streaming.customer_value import customer_rfm_stream
@@ -89,6 +90,18 @@ def test_with_an_interval_a_stream_keeps_watching(spark, shop, output):
     assert listed(read_published(spark, output)["monthly_revenue"], "revenue") == ["4.00"]
 
 
+@pytest.mark.parametrize("layout", ["csv", "partitioned"])
+def test_a_stream_reads_other_layouts(spark, awkward, tmp_path, layout):
+    payments = open_tables(spark, awkward).payment
+    if layout == "csv":
+        export(payments, f"{tmp_path}/payment.csv", "csv")
+    else:
+        by_month = payments.selectExpr("*", "month(payment_date) AS month")
+        by_month.write.partitionBy("month").parquet(f"{tmp_path}/payment.parquet")
+    expected = in_duckdb(awkward, statement_for(monthly_revenue_stream))
+    assert_same_rows(monthly_revenue_stream(spark, tmp_path), expected)
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, output):
     film_text_sync_stream(spark, awkward, output)
     assert "RocksDBStateStoreProvider" in (output / "_checkpoint/offsets/0").read_text()

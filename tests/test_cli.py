@@ -65,3 +65,12 @@ def test_a_job_publishes_where_it_is_told(run, spark, shop, output):
     shop.film(title="SEA")
     run("film_text_sync", shop.write(), "--output", output)
     assert listed(read_published(spark, output)["film_text"], "title") == ["SEA"]
+
+
+def test_a_report_can_follow_a_job(run, spark, shop, output, tmp_path):
+    voided = shop.rental(inventory_id=shop.copy())
+    shop.add("rental_changes", op="delete", rental_id=voided)
+    tables = shop.write()
+    run("delete_rentals_set_null", tables, "--output", output)
+    run("inventory_in_stock", tables, "--after", output, "--export", tmp_path / "stock")
+    assert listed(spark.read.parquet(f"{tmp_path}/stock")) == [(1, True)]
