@@ -14,9 +14,7 @@ from reelmart.operators.windows import Order, over_preceding, with_preceding_sum
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys with more rows than a task's fair share; there are fewer of them than tasks."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    hot = sizes.where(F.col("rows") > grand_total(sizes, "rows") / _tasks(rows))
-    return [row[key] for row in hot.collect()]
+    return [row[key] for row in _hot_groups(rows, [key]).collect()]
 
 
 def with_preceding_sum_per_key(
@@ -34,18 +32,20 @@ def with_preceding_sum_per_key(
 def with_group_size(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
     """Give each row the number of rows that share its key.
 
-    The sizes of the largest groups, as many as there are tasks, are broadcast, which frees their
-    rows to be salted. No other group can exceed a task's fair share, so a window counts those.
+    The sizes of the few hot groups are broadcast, which frees their rows to be salted. A window
+    counts all other groups.
     """
-    sizes = rows.groupBy(*key).agg(F.count("*").alias(name))
-    largest = sizes.orderBy(F.desc(name), *key).limit(_tasks(rows))
+    hot = _hot_groups(rows, key).select(F.struct(*key).alias("_hot_key"), "_size")
     # Drawn from the row's content, so that a retried task draws the same salt.
-    salt = F.when(F.col(name).isNotNull(), F.xxhash64(*rows.columns))
+    salt = F.when(F.col("_size").isNotNull(), F.xxhash64(*rows.columns))
     counted = F.count("*").over(Window.partitionBy(*key, salt))
-    return rows.join(F.broadcast(largest), list(key), "left").withColumn(
-        name, F.coalesce(name, counted)
+    return rows.join(F.broadcast(hot), F.struct(*key) == F.col("_hot_key"), "left").select(
+        *rows.columns, F.coalesce("_size", counted).alias(name)
     )
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each has over 1/n of the rows, for n shuffle partitions, so there are fewer than n."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
+    return sizes.where(F.col("_size") > grand_total(sizes, "_size") / tasks)

@@ -13,7 +13,7 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first `k` rows, numbered from 1 in a column `position`.
 
-    Spark applies the limit within every task before the shuffle, so a huge group stays cheap.
+    For `k` up to 1000, Spark cuts each group short before the shuffle, so a huge one stays cheap.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -67,5 +67,5 @@ def _status(db: Tables, inventory_id: int | None) -> DataFrame:
 def _counted_copies(db: Tables, how: str, film_id: int | None, store_id: int | None) -> DataFrame:
     out = facts.open_rentals(db).select("inventory_id").distinct()
     copies = matching(facts.copies(db), film_id=film_id, store_id=store_id)
-    chosen = copies.join(out, "inventory_id", how)
+    chosen = copies.join(out, "inventory_id", how).select("film_id", "store_id", "inventory_id")
     return with_group_size(chosen, "film_count", ["film_id", "store_id"])
