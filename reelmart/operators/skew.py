@@ -1,16 +1,59 @@
-"""Windows for tables of very many small groups, a few of which may be huge.
+"""Joins and windows for tables of very many small groups, a few of which may be huge.
 
-Only the huge groups are split up. All others go through one ordinary window.
+Only the huge groups are split up. All others go through one ordinary join or window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import grand_total
 from reelmart.operators.windows import Order, over_preceding, with_preceding_sum
 
+SLOTS_PER_TASK = 64
+# Fewer rows than this are no burden to a task, whatever their share of the table.
+LEAST_CROWD = 256
+SALT = "_salt"
+
+
+def crowded(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test that holds for each key with over a task's fair share of the rows; None if none has.
+
+    Keys are counted by hash slot, so the count shuffles little however many keys there are, and
+    fewer slots than tasks come back. The few keys that share a hot key's slot pass the test too.
+    """
+    tasks = _tasks(rows)
+    slot = F.pmod(F.xxhash64(*key), F.lit(tasks * SLOTS_PER_TASK))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    fair_share = max(sum(sizes.values()) / tasks, LEAST_CROWD)
+    hot = [number for number, size in sizes.items() if size > fair_share]
+    return slot.isin(hot) if hot else None
+
+
+def salted_join(
+    many: DataFrame, other: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that stays even when some keys fill much of `many`.
+
+    Their rows are dealt over all tasks by the column `spread_by`, and their partners in `other`
+    are repeated for each task. The key of `many` is read twice, so it should be cheap to read.
+    """
+    dealt, repeated, salted_key = salted_sides(many, other, key, spread_by, crowded(many, key))
+    return dealt.join(repeated, salted_key, how).drop(SALT)
+
+
+def salted_sides(
+    many: DataFrame, other: DataFrame, key: Sequence[str], spread_by: str, is_hot: Column | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides and the key of a `salted_join`, for a caller who knows which keys are hot."""
+    if is_hot is None:
+        return many, other, list(key)
+    parts = F.when(is_hot, _tasks(many)).otherwise(1)
+    dealt = many.withColumn(SALT, F.pmod(F.hash(spread_by), parts))
+    repeated = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt, repeated, [*key, SALT]
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys with more rows than a task's fair share; there are fewer of them than tasks."""
@@ -46,6 +89,9 @@ def with_group_size(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame
 
 def _hot_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each has over 1/n of the rows, for n shuffle partitions, so there are fewer than n."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") > grand_total(sizes, "_size") / tasks)
+    return sizes.where(F.col("_size") > grand_total(sizes, "_size") / _tasks(rows))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

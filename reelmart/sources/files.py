@@ -58,12 +58,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as `create_file` does."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Refuses to replace one."""
     system, location = _open(spark, path)
     _, staged = _open(spark, f"{path}.{uuid4().hex}.staged")
     stream = system.create(staged, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(staged, location):
