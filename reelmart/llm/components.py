@@ -1,0 +1,74 @@
+"""Connected components of a graph that no single machine holds."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.llm.workers import ship_library
+from reelmart.operators.skew import salted_join
+from reelmart.sources.scratch import materialize
+
+LINK = "node long, parent long"
+LINKS_IN_MEMORY = 1 << 20
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked `node` that is not the least of its component, with that least one as `parent`.
+
+    `links` has two ids in each row, `node` above `parent`. As in Kiveris et al., "Connected
+    Components in MapReduce and Beyond" (2014), each pass moves nodes on to their parent's least
+    parent and then unites each node's parents. The number of links never grows, and a chain of
+    n nodes takes about log2(n) passes.
+    """
+    ship_library(links.sparkSession)
+    while True:
+        links = materialize(links)
+        as_parent = links.select(F.col("parent").alias("node"), F.lit(None).alias("parent"))
+        unsettled = materialize(
+            links.unionByName(as_parent)
+            .groupBy("node")
+            .agg(F.min("parent").alias("next"), F.count("*").alias("links"))
+            .where(F.col("next").isNotNull() & (F.col("links") > 1))
+            .select(F.col("node").alias("parent"), "next")
+        )
+        if unsettled.isEmpty():
+            return links
+        moved = salted_join(links, unsettled, ["parent"], "node", "left")
+        moved = moved.select("node", F.coalesce("next", "parent").alias("parent"))
+        links = moved.repartition("node").mapInArrow(_united, LINK)
+
+
+def as_stars(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Few links that connect what the given ones do: from each node to the least that it reaches.
+
+    Each array of `pairs` has two rows of ids. They are united for as long as they fit in memory.
+    """
+    held, size = [], 0
+    for more in pairs:
+        held.append(more)
+        size += more.shape[1]
+        if size > LINKS_IN_MEMORY:
+            yield _stars(np.hstack(held))
+            held, size = [], 0
+    if size:
+        yield _stars(np.hstack(held))
+
+
+def _united(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return as_stars(np.stack([batch["node"], batch["parent"]]) for batch in batches)
+
+
+def _stars(pairs: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_member = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[is_member], "parent": nodes[root[is_member]]})
