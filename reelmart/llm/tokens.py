@@ -2,9 +2,10 @@
 
 import json
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,8 @@ ID = np.dtype("<u4")
 RUN_BYTES = 2 << 20
 REMEMBERED_WORDS = 600_000
 
+# Latin and Cyrillic letters. Normalizing one does not depend on the letters beside it.
+_LETTERS = [c for c in map(chr, (*range(0x180), *range(0x400, 0x460))) if c.isalpha()]
 # A text on which a tokenizer that looks across word boundaries gives itself away.
 _PROBE = "It's  a Test, e.g. of\n\n New York.\tÉtés: 12 345 don't!? <|endoftext|> x \n"
 
@@ -66,8 +69,9 @@ class Encoder:
     """Gives the tokenizer's own ids, but asks it only once about each word.
 
     Byte-level tokenizers never merge across the start of a word or between a letter and the
-    punctuation after it, so texts are cut there and the parts looked up. Any other tokenizer
-    gets whole texts.
+    punctuation after it, so texts are cut there and the parts looked up. A new word of
+    nothing but letters goes straight to the tokenizer's model, which saves most of a call's cost.
+    Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -75,7 +79,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
+        self._spellings = {c: parts[0] for c in _LETTERS if len(parts := self._spelling(c)) == 1}
+        self._letters = frozenset(self._spellings)
+        self._spellings[" "] = "".join(self._spelling(" a"))[:-1]
         self.works_by_word = _is_byte_level(json.loads(definition)) and np.array_equal(
             self._by_word(pa.array([_PROBE]))[0], self._whole(pa.array([_PROBE]))[0]
         )
@@ -96,18 +104,27 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._forget_latest_half()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(coded.indices)
+        known = zip(distinct, map(self._known.get, distinct), strict=True)
+        per_word = [self._learn(word) if ids is None else ids for word, ids in known]
+        ids = pa.array(per_word, pa.large_binary()).take(coded.indices)
         id_bytes, id_bounds = _contents(ids)
         return id_bytes.view(ID), id_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        for some in batched(words, 1024):
-            parts = [word.decode(errors="replace") for word in some]
-            encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            ids = as_binary(np.array(encoding.ids, ID), bounds)
-            self._known.update(zip(some, ids.to_numpy(zero_copy_only=False), strict=True))
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._letters.issuperset(text.removeprefix(" ") or text):
+            spelled = "".join(map(self._spellings.get, text))
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def _spelling(self, text: str) -> list[str]:
+        """The parts in which the tokenizer hands a text to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(normalized)] if splitter else []
 
     def _forget_latest_half(self) -> None:
         """Common words tend to come early, so the later ones are the ones to do without."""
@@ -130,7 +147,7 @@ def _is_byte_level(definition: dict) -> bool:
 
 
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where UTF-8 texts may be cut: at a word's leading space, and before its comma or full stop."""
+    """Where texts may be cut: at a word's leading space, and before its comma or full stop."""
     before, after = content[:-1], content[1:]
     # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
     starts_word = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from reelmart.llm import tokens
 from tests.llm import brute_force
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　́,.'sAΣİ1é中😀", "  ", "the", "'ll"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　́,.'sAΣİıßŉЖ1é中😀", "  ", "the", "'ll"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=20).map("".join)
 
 
