@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import union_all
+from reelmart.operators.skew import optional_join
 from reelmart.operators.windows import Order, with_row_number
 from reelmart.sources.spec import ForeignKey
 
@@ -25,7 +26,7 @@ def with_new_keys(
 def rekeyed(rows: DataFrame, name: str, key_map: DataFrame) -> DataFrame:
     """Replace each `old_key` of `key_map` by its `new_key` in one column."""
     return (
-        rows.join(key_map, F.col(name) == F.col("old_key"), "left")
+        optional_join(rows, key_map.withColumnRenamed("old_key", name), name)
         .withColumn(name, F.coalesce("new_key", name))
         .select(*rows.columns)
     )
@@ -48,7 +49,7 @@ def set_null(child: DataFrame, foreign_key: str, deleted: DataFrame) -> DataFram
     `deleted` holds each deleted key once, under the name of the foreign key.
     """
     return (
-        child.join(deleted.select(foreign_key, F.lit(True).alias("detached")), foreign_key, "left")
+        optional_join(child, deleted.select(foreign_key, F.lit(1).alias("detached")), foreign_key)
         .select(*child.columns, F.col("detached").isNotNull().alias("detached"))
         .withColumn(foreign_key, F.when(~F.col("detached"), F.col(foreign_key)))
     )

@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import grand_total
+from reelmart.operators.frames import grand_total, union_all
 from reelmart.operators.windows import Order, over_preceding, with_preceding_sum
 
 SLOTS_PER_TASK = 64
 # Fewer rows than this are no burden to a task, whatever their share of the table.
 LEAST_CROWD = 256
 SALT = "_salt"
+# Salts are hashed to tasks, so it takes several for each to even them out.
+SALTS_PER_TASK = 4
 
 
 def crowded(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -37,7 +39,7 @@ def salted_join(
     """An inner, left, semi or anti join that stays even when some keys fill much of `many`.
 
     Their rows are dealt over all tasks by the column `spread_by`, and their partners in `other`
-    are repeated for each task. The key of `many` is read twice, so it should be cheap to read.
+    are repeated for each part. The key of `many` is read twice, so it should be cheap to read.
     """
     dealt, repeated, salted_key = salted_sides(many, other, key, spread_by, crowded(many, key))
     return dealt.join(repeated, salted_key, how).drop(SALT)
@@ -49,12 +51,18 @@ def salted_sides(
     """The two sides and the key of a `salted_join`, for a caller who knows which keys are hot."""
     if is_hot is None:
         return many, other, list(key)
-    parts = F.when(is_hot, _tasks(many)).otherwise(1)
+    parts = F.when(is_hot, SALTS_PER_TASK * _tasks(many)).otherwise(1)
     dealt = many.withColumn(SALT, F.pmod(F.hash(spread_by), parts))
     repeated = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt, repeated, [*key, SALT]
 
 
+def optional_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A left join that rows with a null key go around, as they would all meet in one task."""
+    has_key = F.col(key).isNotNull()
+    return union_all([rows.where(has_key).join(other, key, "left"), rows.where(~has_key)])
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys with more rows than a task's fair share; there are fewer of them than tasks."""
     return [row[key] for row in _hot_groups(rows, [key]).collect()]

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName
+from reelmart.operators.skew import SALT, salted_sides
+
+# Places up to this many times a list's length are asked for by a large share of the readers.
+CROWDED_PLACES = 4
 
 
 def top_per_group(
@@ -48,7 +52,10 @@ def first_unseen(
         .where(F.col("place") < F.col("seen_count") + k)
     )
     places = _first_free_places(readers.select(*details), seen_places, k)
-    return places.join(charts, [chart, "place"])
+    # Nearly every reader asks for a chart's first places, so those are dealt out by reader.
+    is_near_top = F.col("place") <= CROWDED_PLACES * k
+    places, charts, key = salted_sides(places, charts, [chart, "place"], reader, is_near_top)
+    return places.join(charts, key).drop(SALT)
 
 
 def _first_free_places(owners: DataFrame, taken: DataFrame, k: int) -> DataFrame:

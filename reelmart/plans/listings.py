@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.money import from_cents
 from reelmart.functions.text import capitalized, full_name, sorted_list
+from reelmart.operators.skew import optional_join
 from reelmart.plans import facts
 from reelmart.plans.catalogue import category_revenue
 from reelmart.plans.revenue import store_sales
@@ -75,7 +76,7 @@ def actor_info(spark: SparkSession, source: Source) -> DataFrame:
     entry = F.struct("category", F.concat("category", F.lit(": "), "titles").alias("text"))
     entries = F.sort_array(F.collect_set(F.when(F.col("category").isNotNull(), entry)))
     return (
-        db.film_actor.join(titles, "film_id", "left")
+        optional_join(db.film_actor, titles, "film_id")
         .groupBy(*actor, "category_id", "category")
         .agg(sorted_list("title").alias("titles"))
         .groupBy(*actor)

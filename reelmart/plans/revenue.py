@@ -7,6 +7,7 @@ from reelmart.functions.columns import first_match, totals
 from reelmart.functions.dates import month_label, month_of
 from reelmart.functions.money import from_cents, mean_money, percent
 from reelmart.operators.frames import grand_total
+from reelmart.operators.skew import optional_join
 from reelmart.plans import facts
 from reelmart.sources.tables import Source, Tables, open_tables
 
@@ -143,11 +144,13 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         ],
         "matched",
     )
+    # A payment without a copy is in its bucket already. Any stand-in key spreads such rows evenly.
+    copy_key = F.coalesce("inventory_id", "payment_id")
+    payments = db.payment.withColumn("month", month_of("payment_date"))
     return (
-        db.payment.withColumn("month", month_of("payment_date"))
-        .join(rentals, "rental_id", "left")
+        optional_join(payments, rentals, "rental_id")
         .withColumn("other_payer", F.col("customer_id") != F.col("renter_id"))
-        .join(copies, "inventory_id", "left")
+        .join(copies.withColumnRenamed("inventory_id", "copy"), copy_key == F.col("copy"), "left")
         .groupBy("month", bucket.alias("bucket"))
         .agg(*facts.payment_totals())
         .select(

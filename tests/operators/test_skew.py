@@ -3,6 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelmart.operators import skew
+from reelmart.operators.frames import small_table
 from tests.support.results import assert_same_rows
 
 
@@ -24,3 +25,23 @@ def test_group_size_is_right_for_salted_and_ordinary_groups(lopsided):
     plain = F.count("*").over(Window.partitionBy("team", "score"))
     salted = skew.with_group_size(lopsided, "n", ["team", "score"])
     assert_same_rows(salted, lopsided.withColumn("n", plain))
+
+
+def largest_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_evens_a_join_out_and_changes_no_row(spread_out, lopsided, how):
+    teams = small_table(spread_out, [("big", 1), ("big", 2), ("a", 3)], "team string, n int")
+    salted = skew.salted_join(lopsided, teams, ["team"], "key", how)
+    assert_same_rows(salted, lopsided.join(teams, "team", how))
+    assert how == "left_anti" or largest_share(salted) < 0.3
+
+
+def test_null_keys_go_around_a_join(spread_out, lopsided):
+    names = small_table(spread_out, [(n, "x") for n in range(500)], "value long, name string")
+    joined = skew.optional_join(lopsided, names, "value")
+    assert_same_rows(joined, lopsided.join(names, "value", "left"))
+    assert largest_share(joined) < 0.3

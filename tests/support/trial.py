@@ -54,6 +54,8 @@ HOT_COLUMNS = {
     "film_changes": ["old_film_id", "new_film_id"],
 }
 HOT_VALUE = 5
+# In these, another third of the rows is made null.
+NULL_COLUMNS = {"payment": "rental_id", "film_actor": "film_id"}
 QUERY_PROPERTY = "trial.query"
 
 # The two suites only run reports that are traced on their own.
@@ -86,6 +88,10 @@ def trace_queries(tables: Path, names: list[str], work: Path) -> dict[str, Trace
             is_hot = (F.xxhash64(*spec.key, F.lit(name)) % 3 == 0) & F.col(name).isNotNull()
             hot_value = F.lit(HOT_VALUE).cast(spec.schema[name].dataType)
             rows = rows.withColumn(name, F.when(is_hot, hot_value).otherwise(F.col(name)))
+        if spec.name in NULL_COLUMNS:
+            name = NULL_COLUMNS[spec.name]
+            keeps_value = F.abs(F.xxhash64(*spec.key, F.lit(name)) % 3) != 1
+            rows = rows.withColumn(name, F.when(keeps_value, F.col(name)))
         rows.repartition(8).write.parquet(f"{work}/tables/{spec.name}.parquet")
 
     def run(name: str) -> None:
