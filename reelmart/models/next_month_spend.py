@@ -1,11 +1,12 @@
 """What each customer will pay next month: the trained counterpart of the rule-based forecast."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import day_of, days_between, month_start
+from reelmart.functions.dates import day_of, month_of, month_start
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.models.linear import fit_probability, fit_value
 from reelmart.models.quality import ranking_quality
@@ -14,8 +15,6 @@ from reelmart.sources.publishing import Output, OutputFolder
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
-TRAINING_MONTHS = 3
-
 # After this many days a payment counts 1/e as much in the fading sums.
 FADE_DAYS = 45
 
@@ -31,12 +30,11 @@ def next_month_spend_model(
     """Each earlier payer's `predicted_spend` for a month, beside their `actual_spend`.
 
     The prediction is the chance of spending anything times the amount spent if so. Both parts
-    learn from the months just before. Publishes `scores`, the weights of both parts, and `quality`,
+    learn from all earlier months. Publishes `scores`, the weights of both parts, and `quality`,
     which sets the error beside that of giving everyone last month's mean.
     """
     target = month_start(month)
-    months = [month_start(target, -back) for back in range(TRAINING_MONTHS + 1)]
-    examples = materialize(_examples(open_tables(spark, source), months))
+    examples = materialize(_examples(open_tables(spark, source), target))
     past, spends = examples.where(F.col("month") < target), F.col("actual_spend") > 0
     fits = [
         lambda: fit_probability(past, FEATURES, spends),
@@ -54,42 +52,74 @@ def next_month_spend_model(
     return OutputFolder(spark, output).publish(tables, month=target.isoformat())["scores"]
 
 
-def _examples(db: Tables, months: list[date]) -> DataFrame:
-    """Features and outcome per month and customer who paid before it, from one scan."""
-    cents, age = F.col("cents"), days_between("day", "month")
-    past_age = F.when(age > 0, age)
-    fade = F.exp(-past_age / FADE_DAYS)
+def _examples(db: Tables, target: date) -> DataFrame:
+    """Features and outcome per customer and month, from their second month up to `target`."""
+    month, earlier = F.col("month"), F.col("earlier")
+
+    def total(months: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(months, F.lit(0.0), lambda so_far, paid: so_far + value(paid))
+
+    def faded(name: str) -> Column:
+        return total(earlier, lambda paid: paid[name] * _fade(paid["month"], month))
 
-    def spend_in(months_later: int) -> Column:
-        is_due = F.trunc("day", "month") == F.add_months("month", months_later)
-        return from_cents(F.sum(F.when(is_due, cents).otherwise(0)))
+    def spend_in(due: Column) -> Column:
+        found = F.get(F.filter("history", lambda paid: paid["month"] == due), 0)
+        return from_cents(F.zeroifnull(found["cents"]))
 
-    history = (
-        db.payment.select(
-            "customer_id", day_of("payment_date").alias("day"), to_cents("amount").alias("cents")
+    first = F.add_months(F.array_min("history.month"), 1)
+    months = F.sequence(first, F.lit(target), F.expr("INTERVAL 1 MONTH"))
+    tenure = F.datediff(month, F.array_min(earlier["first_day"]))
+    features = {
+        "idle": F.datediff(month, F.array_max(earlier["last_day"])),
+        "tenure": tenure,
+        "payments": total(earlier, lambda paid: paid["payments"]),
+        "daily_spend": total(earlier, lambda paid: paid["cents"]) / (tenure + FADE_DAYS),
+        "faded_payments": faded("faded_payments"),
+        "faded_spend": faded("faded_spend"),
+    }
+    return (
+        _monthly_histories(db, target)
+        .where(first <= target)
+        .withColumn("month", F.explode(months))
+        .withColumn("earlier", F.filter("history", lambda paid: paid["month"] < month))
+        .select(
+            "customer_id",
+            "month",
+            *(F.log1p(F.greatest(features[name], F.lit(0))).alias(name) for name in FEATURES),
+            spend_in(F.add_months(month, -1)).alias("previous_spend"),
+            spend_in(month).alias("actual_spend"),
         )
-        .withColumn("month", F.explode(F.lit(months)))
-        .groupBy("customer_id", "month")
+    )
+
+
+def _monthly_histories(db: Tables, target: date) -> DataFrame:
+    """Each known customer's `history`: an entry per month with payments, faded to its start."""
+    day, cents = day_of("payment_date"), to_cents("amount")
+    fade = _fade(day, month_of("payment_date"))
+    months = (
+        db.dated("payment", end=month_start(target, 1))
+        .groupBy("customer_id", month_of("payment_date").alias("month"))
         .agg(
-            F.min(past_age).alias("idle"),
-            F.max(past_age).alias("tenure"),
-            F.count(past_age).alias("payments"),
-            (F.sum(F.when(age > 0, cents)) / (F.max(past_age) + FADE_DAYS)).alias("daily_spend"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("payments"),
+            F.sum(cents).alias("cents"),
             F.sum(fade).alias("faded_payments"),
             F.sum(fade * cents / 100).alias("faded_spend"),
-            spend_in(-1).alias("previous_spend"),
-            spend_in(0).alias("actual_spend"),
         )
-        .where(F.col("payments") > 0)
-        .join(db.renter, "customer_id", "left_semi")
     )
-    return history.withColumns({name: F.log1p(F.greatest(name, F.lit(0))) for name in FEATURES})
+    history = F.sort_array(F.collect_list(F.struct(*months.columns[1:]))).alias("history")
+    return months.groupBy("customer_id").agg(history).join(db.renter, "customer_id", "left_semi")
+
+
+def _fade(start: Column, end: Column) -> Column:
+    return F.exp(-F.datediff(end, start) / FADE_DAYS)
 
 
 def _quality(scored: DataFrame) -> DataFrame:
     predicted, actual = F.col("predicted_spend"), F.col("actual_spend").cast("double")
     baseline = scored.agg(F.avg(F.col("previous_spend").cast("double"))).scalar()
-    return ranking_quality(scored, predicted / (1 + predicted), actual > 0).withColumns(
+    return ranking_quality(scored, predicted, actual > 0).withColumns(
         {
             "mean_abs_error": scored.agg(F.avg(F.abs(predicted - actual))).scalar(),
             "baseline_error": scored.agg(F.avg(F.abs(baseline - actual))).scalar(),

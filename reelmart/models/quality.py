@@ -1,22 +1,22 @@
 """Measures of a model's quality on held-out rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores are compared in this many steps, which bounds the rows that have to be put in order.
-SCORE_STEPS = 10_000
+from reelmart.operators.windows import with_preceding_sum
 
 
 def ranking_quality(scored: DataFrame, score: Column, outcome: Column) -> DataFrame:
-    """One row: `examples`, `positives` and `auc` for a score between 0 and 1.
+    """One row: `examples`, `positives` and the exact `auc` of a score.
 
     `auc` is the share of pairs of a positive and a negative row in which the positive scores
     higher, ties counting half; null unless both occur.
     """
-    steps = scored.groupBy(F.floor(score * SCORE_STEPS).alias("step")).agg(
+    steps = scored.groupBy(score.alias("step")).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~outcome).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    steps = with_preceding_sum(steps, "lower_negatives", "negatives", ["step"])
+    beaten = F.col("lower_negatives") + F.col("negatives") / 2
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return steps.withColumn("wins", F.col("positives") * beaten).agg(
         F.zeroifnull(F.sum("positives") + F.sum("negatives")).alias("examples"),
