@@ -9,6 +9,7 @@ from reelmart.functions.columns import totals
 from reelmart.functions.dates import wall_clock, within
 from reelmart.functions.money import mean_money, whole_quotient, wide
 from reelmart.operators.allocation import allocate
+from reelmart.operators.changelog import latest_per_key
 from reelmart.operators.frames import union_all
 from reelmart.operators.windows import over_preceding, with_row_number
 from reelmart.plans import facts
@@ -16,6 +17,8 @@ from reelmart.policy import SNAPSHOT_DATE
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
+_MOVE = ["from_store_id", "to_store_id", "demand_rentals", "demand_revenue_per_copy"]
+
 
 def inventory_reallocation(
     spark: SparkSession,
@@ -29,47 +32,62 @@ def inventory_reallocation(
 
     A copy is idle if it is on the shelf and was not rented in the `recent_days` before `as_of`.
     A store's fair number of a film's copies follows its share of the film's recent rentals. Stores
-    above that number give idle copies to stores below it that had at least `min_rentals`, first
-    to where a copy earns most. The same is then done per category with the copies still idle.
-    `basis` says which of the two it was; the `demand_` columns describe that film or category at
-    the receiving store. No store is taken past its fair number, and no copy moves twice.
+    above that number give idle copies to stores that are below it by more than their own idle
+    copies and had at least `min_rentals`, first to where a copy earns most. The same is then done
+    per category with the copies still idle, a film counting in each of its categories. `basis` says
+    which of the two it was; the `demand_` columns describe that film or `category` at the receiver.
+
+    No copy moves twice, and none goes where a copy of its film is idle. So no store both gives and
+    receives one film.
     """
-    copies = materialize(_recent_use(open_tables(spark, source), as_of, recent_days))
+    db = open_tables(spark, source)
+    copies = materialize(_recent_use(db, as_of, recent_days))
     by_film = materialize(_rebalance(copies, copies, "film_id", min_rentals))
     after_film_moves = copies.join(
         by_film.select("inventory_id", "to_store_id"), "inventory_id", "left"
     ).select(
         "inventory_id",
         "film_id",
-        "category",
+        "categories",
         F.coalesce("to_store_id", "store_id").alias("store_id"),
         (F.col("idle") & F.isnull("to_store_id")).alias("idle"),
     )
-    by_category = _rebalance(after_film_moves, copies, "category", min_rentals)
-    return by_film.withColumn("basis", F.lit("film")).unionByName(
-        by_category.withColumn("basis", F.lit("category"))
+    stock, demand = (
+        rows.withColumn("category", F.explode("categories")) for rows in (after_film_moves, copies)
+    )
+    idle_at = copies.where("idle").select("film_id", F.col("store_id").alias("to_store_id"))
+    proposals = (
+        _rebalance(stock, demand, "category", min_rentals)
+        .join(idle_at.distinct(), ["film_id", "to_store_id"], "left_anti")
+        .withColumn("merit", F.struct("demand_revenue_per_copy", "category"))
     )
+    by_category = latest_per_key(proposals, ["inventory_id"], "merit")
+    bases = {"film": by_film, "category": by_category}
+    moves = union_all(rows.withColumn("basis", F.lit(basis)) for basis, rows in bases.items())
+    return moves.select("inventory_id", "film_id", "category", *_MOVE, "basis")
 
 
 def _recent_use(db: Tables, as_of: date, recent_days: int) -> DataFrame:
     """Per copy of a known film and store: recent `rentals` and `cents`, and whether it is `idle`.
 
-    A film with several categories counts under the first by name, so that it is in one pool only.
+    Only the payments of the recent days are read.
     """
-    is_recent = within("rental_date", as_of - timedelta(recent_days), as_of)
+    since = as_of - timedelta(recent_days)
+    recent_payments = db.replacing(payment=db.dated("payment", start=since, end=as_of))
+    is_recent = within("rental_date", since, as_of)
     is_out = F.coalesce(F.col("return_date") >= wall_clock(as_of), F.lit(True))
     use = (
         db.rental.where(is_recent | (is_out & (F.col("rental_date") < wall_clock(as_of))))
-        .join(facts.takings_per_rental(db), "rental_id", "left")
+        .join(facts.takings_per_rental(recent_payments), "rental_id", "left")
         .groupBy("inventory_id")
         .agg(
             F.count_if(is_recent).alias("rentals"),
             F.sum(F.when(is_recent, F.col("cents"))).alias("cents"),
         )
     )
-    categories = db.film_category.groupBy("film_id").agg(F.min("category").alias("category"))
+    names = db.film_category.groupBy("film_id").agg(F.collect_set("category").alias("categories"))
     # Stored, since Spark cannot split a hit film's copies when they are joined to an aggregation.
-    films = materialize(db.film.select("film_id").join(categories, "film_id", "left"))
+    films = materialize(db.film.select("film_id").join(names, "film_id", "left"))
     return (
         facts.copies(db)
         .join(db.store, "store_id", "left_semi")
@@ -85,7 +103,8 @@ def _rebalance(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int)
     shelf = [pool, "store_id"]
     shelves = materialize(_queued(_shelves(stock, demand, pool, min_rentals), pool))
     givers = shelves.where(F.col("offered") > 0).select(*shelf, "offered", "offered_before")
-    idle = stock.where("idle").select("inventory_id", "film_id", "category", "store_id")
+    copy = list(dict.fromkeys(["inventory_id", "film_id", pool]))
+    idle = stock.where("idle").select(*copy, "store_id")
     offers = (
         with_row_number(idle.join(givers, shelf), "turn", ["inventory_id"], shelf)
         .where(F.col("turn") <= F.col("offered"))
@@ -99,15 +118,8 @@ def _rebalance(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int)
         F.col("rentals").alias("demand_rentals"),
         F.col("revenue_per_copy").alias("demand_revenue_per_copy"),
     )
-    return allocate(offers, claims, pool).select(
-        "inventory_id",
-        "film_id",
-        "category",
-        F.col("store_id").alias("from_store_id"),
-        "to_store_id",
-        "demand_rentals",
-        "demand_revenue_per_copy",
-    )
+    moves = allocate(offers, claims, pool).withColumnRenamed("store_id", "from_store_id")
+    return moves.select(*copy, *_MOVE)
 
 
 def _shelves(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int) -> DataFrame:
@@ -116,6 +128,9 @@ def _shelves(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int) -
     used = demand.where(F.col("rentals") > 0).select(pool, "store_id", "rentals", "cents")
     chain = Window.partitionBy(pool)
     excess = wide("copies") * wide("all_rentals") - wide("all_copies") * wide("rentals")
+    is_short = F.col("rentals") >= min_rentals
+    if pool == "film_id":
+        is_short &= F.col("idle") == 0
     return (
         union_all([held, used])
         .where(F.col(pool).isNotNull())
@@ -131,9 +146,7 @@ def _shelves(stock: DataFrame, demand: DataFrame, pool: str, min_rentals: int) -
             "rentals",
             mean_money("cents", F.greatest("copies", F.lit(1))).alias("revenue_per_copy"),
             F.greatest(F.least("spare", "idle"), F.lit(0)).alias("offered"),
-            F.greatest(F.when(F.col("rentals") >= min_rentals, -F.col("spare")), F.lit(0)).alias(
-                "wanted"
-            ),
+            F.greatest(F.when(is_short, -F.col("spare") - F.col("idle")), F.lit(0)).alias("wanted"),
         )
     )
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 
 from reelmart import open_tables
 from reelmart.plans.reallocation import inventory_reallocation
@@ -28,7 +29,7 @@ def test_idle_copies_go_first_where_their_film_earns_most_then_by_category(spark
     }
 
 
-def test_moves_equal_a_count_by_hand_and_break_no_rule(spark, any_tables):
+def test_moves_are_useful_and_never_work_against_each_other(spark, any_tables, sample):
     db = open_tables(spark, any_tables)
     films, stores = set(listed(db.film, "film_id")), set(listed(db.store, "store_id"))
     places = keyed(db.inventory, "inventory_id", "film_id", "store_id")
@@ -38,27 +39,35 @@ def test_moves_equal_a_count_by_hand_and_break_no_rule(spark, any_tables):
     recent = [copy for copy, out, _ in rentals if since <= out < today and copy in places]
     held = {copy for copy, out, back in rentals if out < today and (back or today) >= today}
     idle = places.keys() - held - set(recent)
-    copies, demand = Counter(places.values()), Counter(map(places.get, recent))
-    idle_copies = Counter(map(places.get, idle))
-    all_copies = Counter(film for film, _ in copies.elements())
-    all_demand = Counter(film for film, _ in demand.elements())
-    offered, wanted = Counter(), Counter()
-    for (film, store), count in copies.items():
-        if all_demand[film]:
-            excess = count * all_demand[film] - all_copies[film] * demand[film, store]
-            spare = int(excess / all_demand[film])
-            offered[film, store] = max(0, min(spare, idle_copies[film, store]))
-            wanted[film, store] = max(0, -spare) if demand[film, store] >= 3 else 0
+    idle_places = set(map(places.get, idle))
 
     moves = inventory_reallocation(spark, any_tables).collect()
 
     moved = [move.inventory_id for move in moves]
     assert len(moved) == len(set(moved)) and set(moved) <= idle
+    assert moved or any_tables != sample
     for move in moves:
         assert (move.film_id, move.from_store_id) == places[move.inventory_id]
         assert move.to_store_id in stores - {move.from_store_id} and move.demand_rentals >= 3
+        assert (move.film_id, move.to_store_id) not in idle_places
+    givers = {(move.film_id, move.from_store_id) for move in moves}
+    assert not givers & {(move.film_id, move.to_store_id) for move in moves}
+
+    copies, demand = Counter(places.values()), Counter(map(places.get, recent))
+    all_copies, all_demand = (Counter(film for film, _ in c.elements()) for c in (copies, demand))
     by_film = [move for move in moves if move.basis == "film"]
-    assert Counter((move.film_id, move.from_store_id) for move in by_film) <= offered
-    assert Counter((move.film_id, move.to_store_id) for move in by_film) <= wanted
-    given, taken = (Counter(film for film, _ in side.elements()) for side in (offered, wanted))
-    assert Counter(move.film_id for move in by_film) == given & taken
+    copies.subtract((move.film_id, move.from_store_id) for move in by_film)
+    copies.update((move.film_id, move.to_store_id) for move in by_film)
+    for move in by_film:
+        film = move.film_id
+        per_rental = Fraction(all_copies[film], all_demand[film])
+        assert copies[film, move.from_store_id] >= per_rental * demand[film, move.from_store_id]
+        assert copies[film, move.to_store_id] <= per_rental * demand[film, move.to_store_id]
+
+
+def test_demand_in_a_films_second_category_moves_a_copy(spark, shop):
+    quiet, busy = shop.add("store"), shop.add("store")
+    idle = shop.copy(shop.film("Drama", "Spy"), quiet)
+    rent_recently(shop, shop.copy(shop.film("Spy"), busy), 3, "1.00")
+    moves = inventory_reallocation(spark, shop.write())
+    assert listed(moves, "inventory_id", "category", "to_store_id") == [(idle, "Spy", busy)]
