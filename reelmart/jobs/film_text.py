@@ -6,9 +6,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.chains import chain_ends
 from reelmart.operators.changelog import REMOVED, latest_per_key, overlay
+from reelmart.operators.frames import union_all
 from reelmart.sources.publishing import Output, OutputFolder
 from reelmart.sources.schema import FILM_TEXT
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
 
@@ -27,8 +30,26 @@ def film_text_insert(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def film_text_update(spark: SparkSession, source: Source) -> DataFrame:
-    """Preview `film_text` with only the logged updates applied."""
-    return _preview(open_tables(spark, source), "update")
+    """Preview `film_text` with only the logged updates applied, in `seq` order.
+
+    An update overwrites the row that has its old id at that moment, and does nothing if there is
+    none. A row that is given another's id replaces that one, so the copy never grows.
+    """
+    db = open_tables(spark, source)
+    old_id, new_id = F.col("old_film_id"), F.col("new_film_id")
+    updates = db.film_changes.where((F.col("op") == "update") & _changes_text(null_safe=False))
+    moves = updates.where(old_id != new_id).select("seq", old_id, new_id).distinct()
+    ends = chain_ends(moves.toDF("seq", "old_key", "new_key"))
+    ends = ends.withColumnRenamed("old_key", "film_id")
+    followed = materialize(film_text_of(db.film).join(ends, "film_id", "left"))
+    arrivals = updates.join(followed.select(F.col("last_seq").alias("seq")).distinct(), "seq")
+    images = union_all([arrivals, updates.where(old_id == new_id)]).select(
+        "seq", *(F.col(f"new_{name}").alias(name) for name in FILM_TEXT.columns)
+    )
+    history = union_all([film_text_of(followed.where(F.isnull("new_key"))), images])
+    latest = latest_per_key(history.withColumn("seq", F.struct("seq")), FILM_TEXT.key, "seq")
+    final_ids = followed.select(F.coalesce("new_key", "film_id").alias("film_id")).distinct()
+    return film_text_of(latest.join(final_ids, "film_id"))
 
 
 def film_text_delete(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,8 +77,7 @@ def last_effects(edits: DataFrame, null_safe: bool = False) -> DataFrame:
     By default a change from or to null is no difference, so a description that is only set or
     cleared is not copied. With `null_safe` it is.
     """
-    differs = reduce(or_, (_differs(name, null_safe) for name in FILM_TEXT.columns))
-    updates = (F.col("op") == "update") & differs
+    updates = (F.col("op") == "update") & _changes_text(null_safe)
     renumbers = updates & _differs("film_id", null_safe=True)
     stored = F.when((F.col("op") == "insert") | updates, _effect("new", removed=False))
     removed = F.when((F.col("op") == "delete") | renumbers, _effect("old", removed=True))
@@ -69,6 +89,10 @@ def _preview(db: Tables, op: str) -> DataFrame:
     return apply_edits(film_text_of(db.film), db.film_changes.where(F.col("op") == op))
 
 
+def _changes_text(null_safe: bool) -> Column:
+    return reduce(or_, (_differs(name, null_safe) for name in FILM_TEXT.columns))
+
+
 def _differs(name: str, null_safe: bool) -> Column:
     old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
     return ~old.eqNullSafe(new) if null_safe else old != new

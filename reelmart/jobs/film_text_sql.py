@@ -24,5 +24,28 @@ def _after_edits(*ops: str) -> str:
 
 FILM_TEXT_SYNC = _after_edits("insert", "update", "delete")
 FILM_TEXT_INSERT = _after_edits("insert")
-FILM_TEXT_UPDATE = _after_edits("update")
 FILM_TEXT_DELETE = _after_edits("delete")
+
+FILM_TEXT_UPDATE = """
+with recursive acting as (
+    from film_changes
+    where op = 'update' and new_film_id is not null and (
+        old_film_id <> new_film_id or old_title <> new_title or old_description <> new_description
+    )
+), walk as (
+    select film_id, null::bigint as seq from film
+    union
+    select arg_min(new_film_id, acting.seq), min(acting.seq)
+    from walk join acting on old_film_id = film_id and (walk.seq is null or acting.seq > walk.seq)
+    group by film_id, walk.seq
+), ends as (
+    select film_id, max(seq) as seq from walk
+    where not exists (
+        from acting where old_film_id = film_id and (walk.seq is null or acting.seq > walk.seq)
+    )
+    group by film_id
+)
+select film_id, title, description from ends join film using (film_id) where seq is null
+union
+select film_id, new_title, new_description from ends join acting using (seq)
+"""

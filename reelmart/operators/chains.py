@@ -9,7 +9,12 @@ from reelmart.sources.scratch import materialize
 
 
 def final_keys(moves: DataFrame) -> DataFrame:
-    """Where the rows that start under each key end up: `old_key` and a different `new_key`.
+    """Where the rows that start under each key end up: `old_key` and a different `new_key`."""
+    return chain_ends(moves).where(F.col("old_key") != F.col("new_key")).drop("last_seq")
+
+
+def chain_ends(moves: DataFrame) -> DataFrame:
+    """For each `old_key` that rows leave: their final `new_key` and its move, `last_seq`.
 
     `moves` has one row per `seq`; it takes whatever holds `old_key` at that moment to a different
     `new_key`. Keys may be used again, so a row follows only moves later than its last one.
@@ -23,7 +28,7 @@ def final_keys(moves: DataFrame) -> DataFrame:
     while not links.where(is_open).isEmpty():
         unresolved = links.where(is_open)
         ahead = union_all([*closed, unresolved]).select(
-            F.col("seq").alias("via"), "new_key", "next_seq"
+            F.col("seq").alias("via"), "new_key", "last_seq", "next_seq"
         )
         links = materialize(
             unresolved.select("seq", "old_key", F.col("next_seq").alias("via"))
@@ -31,12 +36,8 @@ def final_keys(moves: DataFrame) -> DataFrame:
             .drop("via")
         )
         closed.append(links.where(~is_open))
-    return (
-        union_all(closed)
-        .groupBy("old_key")
-        .agg(F.min_by("new_key", "seq").alias("new_key"))
-        .where(F.col("old_key") != F.col("new_key"))
-    )
+    of_first_move = (F.min_by(name, "seq").alias(name) for name in ("new_key", "last_seq"))
+    return union_all(closed).groupBy("old_key").agg(*of_first_move)
 
 
 def _link(moves: DataFrame) -> DataFrame:
@@ -50,5 +51,5 @@ def _link(moves: DataFrame) -> DataFrame:
     return (
         with_preceding_min(visits, "next_seq", "leaves_at", [F.desc("seq")], ["key"])
         .where(~F.col("leaves"))
-        .select("seq", "old_key", "new_key", "next_seq")
+        .select("seq", "old_key", "new_key", F.col("seq").alias("last_seq"), "next_seq")
     )

@@ -1,7 +1,7 @@
 import pytest
 
-from reelmart.jobs.film_text import film_text_sync
-from tests.support.results import listed
+from reelmart.jobs.film_text import film_text_sync, film_text_update
+from tests.support.results import keyed, listed
 
 
 @pytest.mark.parametrize(("null_safe", "description"), [(False, None), (True, "New")])
@@ -21,3 +21,22 @@ def test_a_freed_id_can_be_used_again_and_the_old_copy_stays_readable(spark, sho
     shop.add("film_changes", op="delete", old_film_id=2)
     assert listed(film_text_sync(spark, shop.write(), output)) == [(1, "Second", None)]
     assert listed(old_copy) == []
+
+
+@pytest.mark.parametrize(
+    ("updates", "expected"),
+    [
+        ([(7, 8, "Ghost"), (8, 8, "Ghost 2"), (7, 1, "Ghost 3")], {1: "A", 2: "B"}),
+        ([(1, 5, "C"), (5, 6, "D"), (6, 6, "E"), (5, 5, "Too late")], {6: "E", 2: "B"}),
+        ([(1, 5, "C"), (1, 1, "Gone"), (2, 1, "D")], {5: "C", 1: "D"}),
+        ([(2, 2, "C"), (1, 2, "D")], {2: "D"}),
+    ],
+    ids=["missing row", "chain", "reused id", "taken id"],
+)
+def test_an_update_changes_only_the_row_with_its_old_id(spark, shop, updates, expected):
+    shop.film(title="A")
+    shop.film(title="B")
+    for old, new, title in updates:
+        images = {"old_film_id": old, "new_film_id": new, "old_title": "", "new_title": title}
+        shop.add("film_changes", op="update", **images)
+    assert keyed(film_text_update(spark, shop.write()), "film_id", "title") == expected
