@@ -5,12 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_of
 from reelmart.jobs.film_text import film_text_of
 from reelmart.operators import constraints
 from reelmart.operators.frames import small_table
 from reelmart.plans.sql_names import register_sql_names
 from reelmart.session import map_concurrently
+from reelmart.sources.layout import Layout, buckets_for, trade_layouts
 from reelmart.sources.publishing import Draft, Output, OutputFolder, read_published
 from reelmart.sources.schema import FILM_TEXT, FOREIGN_KEYS, SNAPSHOT
 from reelmart.sources.spec import TableSpec
@@ -27,13 +27,17 @@ def database_install(spark: SparkSession, source: Source, output: Output = None)
     while loading; `repeated_keys` and `orphans` report on them afterwards. All tables replace the
     earlier install at once, so a stopped job shows nothing half-loaded and can simply be rerun.
 
-    Rentals and payments are partitioned by month, so that a report on some months skips the rest.
+    Rentals and payments are partitioned by month, so that a report on some months skips the rest,
+    and bucketed by `rental_id`, so that joining them needs no shuffle.
     """
     db = open_tables(spark, source)
     map_concurrently(spark, db.check_columns, (spec.name for spec in SNAPSHOT))
     folder = OutputFolder(spark, output)
     draft = folder.draft()
-    counts = map_concurrently(spark, lambda spec: _load(draft, spec, db[spec.name]), SNAPSHOT)
+    layouts = trade_layouts(buckets_for(db.payment))
+    counts = map_concurrently(
+        spark, lambda spec: _load(draft, spec, db[spec.name], layouts.get(spec.name)), SNAPSHOT
+    )
     films = draft["film"].count()
     draft.put_all(
         {
@@ -57,14 +61,14 @@ def attach_database(spark: SparkSession, output: str | os.PathLike) -> None:
     installed[FILM_TEXT.name].createOrReplaceTempView(FILM_TEXT.name)
 
 
-def _load(draft: Draft, spec: TableSpec, rows: DataFrame) -> tuple[str, int, int, int]:
-    """Write a table's sound and rejected rows, and count them as written."""
+def _load(
+    draft: Draft, spec: TableSpec, rows: DataFrame, layout: Layout | None
+) -> tuple[str, int, int, int]:
+    """Write a table's sound and rejected rows. Count the input, and both parts as written."""
     rows = rows.select(*spec.columns)
-    rejected = 0
+    read, rejected = rows.count(), 0
     if rules := constraints.limit_rules(spec):
         judged = rows.withColumn("reasons", constraints.broken_rules(rules))
         rejected = draft.put(f"{spec.name}_rejected", judged.where(F.size("reasons") > 0)).count()
         rows = judged.where(F.size("reasons") == 0).drop("reasons")
-    months = {spec.month_column: month_of(spec.dated_by)} if spec.dated_by else {}
-    loaded = draft.put(spec.name, rows.withColumns(months), partition_by=list(months)).count()
-    return spec.name, loaded + rejected, rejected, loaded
+    return spec.name, read, rejected, draft.put(spec.name, rows, layout).count()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
-from reelmart.functions.dates import month_label, month_of, month_start, wall_clock
+from reelmart.functions.dates import month_label, month_start, wall_clock
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.operators.frames import matching, union_all
 from reelmart.plans import facts
@@ -32,6 +32,7 @@ def get_customer_balance(
     db = open_tables(spark, source)
     booked = (
         ledger(db)
+        .where(F.col("month") <= month_start(effective))
         .where(F.col("booked_at") <= wall_clock(effective))
         .groupBy("customer_id")
         .agg(*totals(*BOOKINGS))
@@ -51,7 +52,7 @@ def monthly_customer_statements(spark: SparkSession, source: Source) -> DataFram
     to_date = Window.partitionBy("customer_id").orderBy("month")
     return (
         ledger(db)
-        .groupBy("customer_id", month_of("booked_at").alias("month"))
+        .groupBy("customer_id", "month")
         .agg(*totals(*BOOKINGS))
         .join(db.renter.select("customer_id"), "customer_id")
         .withColumn("closing_balance", from_cents(F.sum(_owed()).over(to_date)))
@@ -97,7 +98,7 @@ def rewardee_count(
 
 
 def ledger(db: Tables) -> DataFrame:
-    """One row per charge or payment: `customer_id`, `booked_at` and the `BOOKINGS` in cents.
+    """One row per charge or payment: `customer_id`, `booked_at`, `month` and `BOOKINGS` in cents.
 
     A rental is booked at checkout, together with the whole late fee it turns out to earn. Open
     rentals earn no late fee, and no replacement cost is ever booked.
@@ -105,16 +106,18 @@ def ledger(db: Tables) -> DataFrame:
     terms = facts.copies_with_film(db, "rental_rate", "rental_duration").withColumn(
         "rent_fees", to_cents("rental_rate")
     )
-    rentals = db.rental.withColumn("days_kept", facts.days_kept())
+    rentals = db.with_month("rental").withColumn("days_kept", facts.days_kept())
     charges = rentals.join(terms, "inventory_id").select(
         "customer_id",
         F.col("rental_date").alias("booked_at"),
+        "month",
         "rent_fees",
         (facts.days_late() * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
     )
-    payments = db.payment.select(
+    payments = db.with_month("payment").select(
         "customer_id",
         F.col("payment_date").alias("booked_at"),
+        "month",
         to_cents("amount").alias("payments"),
     )
     return union_all([charges, payments]).fillna(0, BOOKINGS)

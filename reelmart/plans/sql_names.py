@@ -2,6 +2,7 @@
 
     SELECT * FROM sales_by_store
     SELECT * FROM rewards_report(7, 20.00, DATE '2006-02-15')
+    SELECT rewardee_count(7, 20.00, DATE '2006-02-15')
     SELECT * FROM film_in_stock(1, 2)
     SELECT get_customer_balance(5, '2005-12-31 23:59:59'), inventory_in_stock(9)
 
@@ -41,8 +42,9 @@ ROUTINES = {
         (min_purchases INT, min_amount DECIMAL(10, 2), as_of DATE DEFAULT current_date())
         RETURNS TABLE
         RETURN WITH qualifying AS (
-            SELECT customer_id AS payer FROM payment
-            WHERE payment_date >= add_months(trunc(as_of, 'month'), -1)::TIMESTAMP_NTZ
+            SELECT customer_id AS payer FROM payment_by_month
+            WHERE month = add_months(trunc(as_of, 'month'), -1)
+                AND payment_date >= add_months(trunc(as_of, 'month'), -1)::TIMESTAMP_NTZ
                 AND payment_date < trunc(as_of, 'month')::TIMESTAMP_NTZ
             GROUP BY customer_id HAVING count(*) > min_purchases AND sum(amount) > min_amount
             UNION ALL
@@ -51,10 +53,15 @@ ROUTINES = {
         )
         SELECT renter.* FROM renter JOIN qualifying ON customer_id = payer
     """,
+    "rewardee_count": """
+        (purchases INT, spent DECIMAL(10, 2), day DATE DEFAULT current_date()) RETURNS BIGINT
+        RETURN SELECT count(*) FROM rewards_report(purchases, spent, day)
+    """,
     "get_customer_balance": """
         (wanted_customer BIGINT, effective TIMESTAMP_NTZ) RETURNS DECIMAL(18, 2)
         RETURN SELECT zeroifnull(sum(rent_fees + late_fees - payments)) * 0.01
         FROM account_ledger WHERE customer_id = wanted_customer AND booked_at <= effective
+            AND month <= effective::DATE
     """,
     "film_in_stock": _COPIES_OF_FILM.format(in_stock=True),
     "film_not_in_stock": _COPIES_OF_FILM.format(in_stock=False),
@@ -70,7 +77,7 @@ ROUTINES = {
 
 
 def register_sql_names(spark: SparkSession, source: Source) -> None:
-    """Define the tables, seven listings and six routines for the rest of the session.
+    """Define the tables, seven listings and seven routines for the rest of the session.
 
     Views `customer`, `actor`, `category`, `city` and `country` serve SQL that was written for the
     normalized layout.
@@ -82,6 +89,7 @@ def register_sql_names(spark: SparkSession, source: Source) -> None:
         **split_lookups(db),
         "customer": db.renter,
         **{listing.__name__: listing(spark, db) for listing in VIEWS},
+        "payment_by_month": db.with_month("payment"),
         "account_ledger": accounts.ledger(db),
         "copy_status": stock.copy_status(facts.copies(db), facts.open_rentals(db)),
     }

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and absolute."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     system, location = _open(spark, path)
@@ -75,6 +81,12 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself made in this run."""
+    system, location = _open(spark, path)
+    system.delete(location, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
     path = _unique_child(parent)

@@ -8,7 +8,8 @@ is stopped leaves the previous version in force:
     OUTPUT/rental/0000000002-5f3a.../part-*.parquet
     OUTPUT/payment/0000000002-5f3a.../part-*.parquet
 
-Nothing is overwritten or deleted; `OutputFolder.superseded` lists what a retention job may drop.
+Nothing is overwritten. A long-running writer may `retire` the versions that it has itself
+published, and `OutputFolder.superseded` lists what else a retention job may drop.
 """
 
 import json
@@ -26,6 +27,7 @@ from reelmart.operators.changelog import REMOVED, latest_per_key, overlay
 from reelmart.operators.frames import small_table, union_all
 from reelmart.session import map_concurrently
 from reelmart.sources import files
+from reelmart.sources.layout import Layout
 from reelmart.sources.schema import SPECS
 from reelmart.sources.scratch import scratch_path
 from reelmart.sources.tables import Source, Tables, open_tables
@@ -34,8 +36,9 @@ log = logging.getLogger(__name__)
 
 Output = str | os.PathLike | None
 
-# A table with this many patches is rewritten whole, so that reading it stays cheap.
-MAX_PATCHES = 8
+# A patch is merged into the part before it unless that has this many times its rows. So a table
+# has few patches, and is rewritten only after changes in proportion to its size.
+PART_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ class StoredTable:
     folder: str
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    layout: dict | None = None
 
     @property
     def folders(self) -> list[str]:
@@ -69,16 +73,10 @@ class Version:
 
     def __getitem__(self, name: str) -> DataFrame:
         stored = self.tables[name]
-        rows = self._read(stored.folder, StructType.fromJson(stored.schema))
+        rows = self._read_full_copy(stored)
         if not stored.patches:
             return rows
-        patches = union_all(
-            self._read_patch(stored, folder).withColumn("_patch", F.lit(position))
-            for position, folder in enumerate(stored.patches)
-        )
-        if len(stored.patches) > 1:
-            patches = latest_per_key(patches, stored.key, "_patch")
-        return overlay(rows, patches, stored.key)
+        return overlay(rows, self._read_patches(stored, stored.patches), stored.key)
 
     def get(self, name: str, columns: str) -> DataFrame:
         """A table, or an empty one with these columns if it has not been written yet."""
@@ -92,8 +90,26 @@ class Version:
         others = Tables(spark) if over is None else open_tables(spark, over)
         return others.replacing(frames_id=folders, **frames)
 
-    def _read_patch(self, stored: StoredTable, folder: str) -> DataFrame:
-        return self._read(folder, StructType.fromJson(stored.schema).add(REMOVED, "boolean"))
+    def _read_full_copy(self, stored: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(stored.schema)
+        if stored.layout is None:
+            return self._read(stored.folder, schema)
+        location = self._location(stored.folder)
+        return Layout(**stored.layout).read(self.output.spark, location, schema)
+
+    def _read_patches(self, stored: StoredTable, folders: Sequence[str]) -> DataFrame:
+        """The last change per key in some consecutive patches."""
+        schema = StructType.fromJson(stored.schema).add(REMOVED, "boolean")
+        if len(folders) == 1:
+            return self._read(folders[0], schema)
+        patches = union_all(
+            self._read(folder, schema).withColumn("_patch", F.lit(position))
+            for position, folder in enumerate(folders)
+        )
+        return latest_per_key(patches, stored.key, "_patch").drop("_patch")
+
+    def _location(self, folder: str) -> str:
+        return files.qualified(self.output.spark, f"{self.output.path}/{folder}")
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
         return self.output.spark.read.schema(schema).parquet(f"{self.output.path}/{folder}")
@@ -102,15 +118,25 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. Only its writer can read it."""
 
-    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def put(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Write a whole table, and return it as read back from its files."""
-        folder = self._write(name, rows, partition_by)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), folder)
+        if layout is None:
+            self.tables[name] = StoredTable(rows.schema.jsonValue(), self._write(name, rows))
+        else:
+            rows, folder = layout.with_month(rows), self._new_folder(name)
+            layout.write(rows, self._location(folder))
+            self.tables[name] = StoredTable(rows.schema.jsonValue(), folder, layout=asdict(layout))
         return self[name]
 
-    def put_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def put_all(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
+    ) -> None:
         """Write several independent tables side by side."""
-        map_concurrently(self.output.spark, lambda table: self.put(*table), tables.items())
+
+        def put(name: str) -> None:
+            self.put(name, tables[name], (layouts or {}).get(name))
+
+        map_concurrently(self.output.spark, put, tables)
 
     def patch(self, name: str, changes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Store one new row per key, or remove the key where the `REMOVED` column is true.
@@ -121,11 +147,10 @@ class Draft(Version):
         names = changes.columns
         if REMOVED not in names:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        stored, folder = self.tables[name], self._write(name, changes)
+        stored, folder = self.tables[name], self._write(name, changes.sortWithinPartitions(*key))
         self.tables[name] = replace(stored, key=list(key), patches=[*stored.patches, folder])
-        if len(stored.patches) >= MAX_PATCHES:
-            self.put(name, self[name])
-        return self._read_patch(stored, folder).select(*names)
+        self._merge_small_parts(name)
+        return self._read_patches(stored, [folder]).select(*names)
 
     def publish(self, **labels: str | int) -> Version:
         """Make this version the current one. Fails if another writer has published meanwhile."""
@@ -133,11 +158,30 @@ class Draft(Version):
         manifest = json.dumps({"labels": labels, "tables": tables}, indent=1)
         files.create_text(self.output.spark, self.output.manifest_path(self.number), manifest)
         log.info("published version %d in %s: %s", self.number, self.output.path, ", ".join(tables))
-        return Version(self.output, self.number, self.tables, labels)
+        version = Version(self.output, self.number, self.tables, labels)
+        self.output.own_versions.append(version)
+        return version
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _merge_small_parts(self, name: str) -> None:
+        stored = self.tables[name]
+        *sizes, merged_size = (self.output.row_count(folder) for folder in stored.folders)
+        while sizes and sizes[-1] <= PART_RATIO * merged_size:
+            merged_size += sizes.pop()
+        if not sizes:
+            self.put(name, self[name].hint("rebalance").sortWithinPartitions(*stored.key))
+        elif len(sizes) < len(stored.patches):
+            kept, merging = stored.patches[: len(sizes) - 1], stored.patches[len(sizes) - 1 :]
+            merged = self._read_patches(stored, merging).sortWithinPartitions(*stored.key)
+            self.tables[name] = replace(stored, patches=[*kept, self._write(name, merged)])
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = self._new_folder(name)
+        rows.write.parquet(f"{self.output.path}/{folder}")
+        return folder
+
+    def _new_folder(self, name: str) -> str:
         folder = f"{name}/{self.number:010d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.output.path}/{folder}")
+        self.output.own_folders.add(folder)
         return folder
 
 
@@ -150,6 +194,9 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: Output = None):
         self.spark = spark
         self.path = scratch_path(spark) if path is None else os.fspath(path).rstrip("/")
+        self.own_folders: set[str] = set()
+        self.own_versions: list[Version] = []
+        self._row_counts: dict[str, int] = {}
 
     def subfolder(self, name: str) -> "OutputFolder":
         """A folder inside this one with versions of its own, such as one per run date."""
@@ -183,6 +230,27 @@ class OutputFolder:
         draft.put_all(tables)
         return draft.publish(**labels)
 
+    def row_count(self, folder: str) -> int:
+        """The rows in one of a table's folders, from the files' footers."""
+        if folder not in self._row_counts:
+            rows = self.spark.read.schema(f"{REMOVED} boolean").parquet(f"{self.path}/{folder}")
+            self._row_counts[folder] = rows.count()
+        return self._row_counts[folder]
+
+    def retire(self, keep: int) -> None:
+        """Remove what this object wrote and its last `keep` versions do not use.
+
+        Call it between drafts. What other runs wrote always stays.
+        """
+        retired, self.own_versions = self.own_versions[:-keep], self.own_versions[-keep:]
+        for version in retired:
+            files.remove_own(self.spark, self.manifest_path(version.number))
+        tables = (stored for version in self.own_versions for stored in version.tables.values())
+        for folder in self.own_folders.difference(*(stored.folders for stored in tables)):
+            files.remove_own(self.spark, f"{self.path}/{folder}")
+            self.own_folders.remove(folder)
+            self._row_counts.pop(folder, None)
+
     def superseded(self) -> list[str]:
         """Folders of the current tables that only older versions or abandoned drafts use."""
         current = self.current()

@@ -213,6 +213,15 @@ FILM_CHANGES = TableSpec(
     ),
 )
 
+# What the jobs that apply the logs remember, so that a later run on their output repeats nothing:
+# the edits judged, and per rental the change that decided it and the offline insert that made it.
+FILM_MARKS = TableSpec("film_marks", key=("seq",), fields=(Field("seq", ID),))
+RENTAL_MARKS = TableSpec(
+    "rental_marks",
+    key=("rental_id",),
+    fields=(Field("rental_id", ID), Field("last_seq", ID), Field("offline_seq", ID, nullable=True)),
+)
+
 SNAPSHOT = (
     FILM,
     FILM_CATEGORY,
@@ -226,5 +235,5 @@ SNAPSHOT = (
     PAYMENT,
 )
 LOGS = (RENTAL_CHANGES, FILM_CHANGES)
-SPECS = {spec.name: spec for spec in (*SNAPSHOT, FILM_TEXT, *LOGS)}
+SPECS = {spec.name: spec for spec in (*SNAPSHOT, FILM_TEXT, *LOGS, FILM_MARKS, RENTAL_MARKS)}
 FOREIGN_KEYS = foreign_keys(SNAPSHOT)

@@ -9,8 +9,10 @@ from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmart.functions.dates import month_start, within
+from reelmart.functions.dates import month_of, month_start, within
+from reelmart.operators.frames import small_table
 from reelmart.sources import files
 from reelmart.sources.formats import TableFile
 from reelmart.sources.schema import SPECS
@@ -61,6 +63,19 @@ class Tables:
             rows = rows.where(within(spec.month_column, month_start(start), end))
         return _declared_columns(rows.where(within(spec.dated_by, start, end)), spec)
 
+    def with_month(self, name: str) -> DataFrame:
+        """The rentals or payments with their `month`, on which a filter skips whole partitions."""
+        rows, spec = self._stored(name), SPECS[name]
+        is_stored = spec.month_column in rows.columns
+        month = F.col(spec.month_column) if is_stored else month_of(spec.dated_by)
+        return rows.select(*_declared_columns(rows, spec).columns, month.alias("month"))
+
+    def kept(self, spec: TableSpec) -> DataFrame:
+        """A table that only the output of an earlier job has; empty in any other source."""
+        if spec.name in self._frames:
+            return self[spec.name]
+        return small_table(self.spark, [], spec.schema.toDDL()).limit(0)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: a streaming frame if one was given, otherwise its files."""
         if name not in self._frames:

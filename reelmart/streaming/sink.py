@@ -19,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A reader has this many batches' time to finish with a version before its files may go.
+KEPT_VERSIONS = 10
+
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -35,9 +38,13 @@ class PublishingSink:
         self._apply_batch = apply_batch
 
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
-        """Publish the tables as they are before any batch, unless this is a restart."""
+        """Publish the tables as they are before any batch, unless this is a restart.
+
+        Each file is sorted by the table's first column, so that lookups by it skip most pages.
+        """
         if not self.version.number:
-            self.version = self.folder.publish(tables, batch_id=_BEFORE_FIRST_BATCH)
+            ordered = {name: t.sortWithinPartitions(t.columns[0]) for name, t in tables.items()}
+            self.version = self.folder.publish(ordered, batch_id=_BEFORE_FIRST_BATCH)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._last_batch:
@@ -48,6 +55,7 @@ class PublishingSink:
         with short_lived_scratch(self.folder.spark):
             self._apply_batch(batch, draft)
         self.version = draft.publish(batch_id=batch_id)
+        self.folder.retire(keep=KEPT_VERSIONS)
 
     def run(self, stream: DataFrame, interval: str | None, output_mode: str = "append") -> Version:
         """Consume what is available, or with an `interval` run until stopped."""

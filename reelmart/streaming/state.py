@@ -3,13 +3,27 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.sources.publishing import Draft
 from reelmart.sources.scratch import materialize
 
+# A batch with at most this many keys hands them to the table's scan.
+MAX_LISTED_KEYS = 1000
+
 
 def rows_for(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with the batch's keys. A small batch is broadcast and the table stays put."""
+    """The stored rows with the keys of a batch, which is read twice.
+
+    The scan is told the values of the key's first column, or their range if they are many. In files
+    sorted by that column, Parquet then skips the pages that hold none of them.
+    """
+    leading = F.col(key[0])
+    found = batch.select(leading).dropna().distinct().take(MAX_LISTED_KEYS + 1)
+    if len(found) <= MAX_LISTED_KEYS:
+        table = table.where(leading.isin([row[0] for row in found]))
+    else:
+        table = table.where(leading.between(*batch.agg(F.min(leading), F.max(leading)).first()))
     return table.join(batch.select(*key), list(key), "left_semi")
 
 
@@ -18,7 +32,7 @@ def accumulate(
 ) -> None:
     """Fold one increment per key into a stored table, with aggregates such as sums and maxima."""
     if name not in draft:
-        draft.put(name, increments)
+        draft.put(name, increments.sortWithinPartitions(*key))
         return
     increments = materialize(increments)
     touched = rows_for(draft[name], increments, key).unionByName(increments)

@@ -36,8 +36,9 @@ def inventory_status_stream(
         were_open = draft["open_rentals"]
         changes = draft.patch("open_rentals", changes, RENTAL.key)
         touched = union_all([changes, rows_for(were_open, changes, RENTAL.key)])
-        touched_copies = touched.select("inventory_id").distinct()
-        affected = materialize(rows_for(copies, touched_copies, INVENTORY.key))
+        touched_copies = materialize(touched.select("inventory_id").distinct())
+        known_copies = draft["inventory_status"].select("inventory_id")
+        affected = materialize(rows_for(known_copies, touched_copies, INVENTORY.key))
         status = copy_status(affected, rows_for(draft["open_rentals"], affected, INVENTORY.key))
         draft.patch("inventory_status", status, INVENTORY.key)
 

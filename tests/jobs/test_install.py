@@ -1,13 +1,16 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart import open_tables, read_published
 from reelmart.jobs.install import attach_database, database_install
-from reelmart.plans.accounts import rewards_report
+from reelmart.plans.accounts import get_customer_balance, rewards_report
 from reelmart.plans.catalogue import inventory_gap
+from reelmart.plans.facts import paid_rentals
 from reelmart.sources.schema import PAYMENT
 from reelmart.sources.spec import SchemaError
-from tests.support.results import keyed, listed
+from tests.support.results import assert_same_rows, keyed, listed
 from tests.support.stops import stopped_before_publishing
 
 
@@ -60,3 +63,22 @@ def test_a_report_on_one_month_reads_no_other(spark, shop, output):
         [path] = output.glob(f"payment/*/payment_month={month}-01/*.parquet")
         path.write_text("spoilt")
     assert listed(rewards_report(spark, installed, min_purchases=1), "customer_id") == [1]
+    session = spark.newSession()
+    attach_database(session, output)
+    assert listed(session.sql("SELECT rewardee_count(1, 20.00, DATE '2006-02-15')")) == [1]
+
+
+def test_a_later_application_uses_the_months_and_buckets(spread_out, awkward, output, capsys):
+    known = set(listed(spread_out.sql("SHOW TABLES"), "tableName"))
+    database_install(spread_out.newSession(), awkward, output)
+    for name in set(listed(spread_out.sql("SHOW TABLES"), "tableName")) - known:
+        spread_out.sql(f"DROP TABLE {name}")
+    installed = read_published(spread_out, output).as_tables()
+
+    paid_rentals(installed).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Exchange" not in plan
+    assert_same_rows(paid_rentals(installed), paid_rentals(open_tables(spread_out, awkward)))
+    get_customer_balance(spread_out, installed).explain("formatted")
+    pruned = re.findall(r"PartitionFilters: .*\((\w+)#\d+ <= 2005-12-01", capsys.readouterr().out)
+    assert sorted(pruned) == ["payment_month", "rental_month"]

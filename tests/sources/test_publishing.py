@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from reelmart import open_tables, read_published
 from reelmart.operators.changelog import REMOVED
 from reelmart.operators.frames import small_table
-from reelmart.sources.publishing import MAX_PATCHES, OutputFolder
+from reelmart.sources.publishing import OutputFolder
 from tests.support.results import keyed
 
 
@@ -39,18 +39,33 @@ def test_the_slower_of_two_writers_is_refused(spark, folder):
     assert folder.current()["a"].count() == 2
 
 
-def test_patches_apply_in_order_and_are_folded_in_eventually(spark, folder):
-    version = folder.publish({"t": small_table(spark, [(9, -1)], "id int, n int")})
-    expected = {9: -1}
-    for n in range(MAX_PATCHES + 3):
-        changes = [(n % 4, n, False), ((n + 2) % 4, None, True)]
+def test_patches_apply_in_order_and_rewrite_a_table_only_once_they_rival_it(spark, folder):
+    expected = dict.fromkeys(range(100), -1)
+    version = first = folder.publish({"t": small_table(spark, expected.items(), "id int, n int")})
+
+    def patched(changes):
         draft = folder.draft(extending=version)
         draft.patch("t", small_table(spark, changes, f"id int, n int, {REMOVED} boolean"), ["id"])
-        version = draft.publish()
-        expected[n % 4] = n
-        expected.pop((n + 2) % 4, None)
+        expected.update({key: n for key, n, _ in changes})
+        for key in (key for key, _, removed in changes if removed):
+            del expected[key]
+        return draft.publish()
+
+    for n in range(9):
+        version = patched([(n, n, False), ((n + 6) % 11, None, True)])
+        assert version.tables["t"].folder == first.tables["t"].folder
+        assert len(version.tables["t"].patches) <= 2
     assert keyed(folder.current()["t"], "id", "n") == expected
-    assert len(version.tables["t"].patches) == 2
+    version = patched([(key, 0, False) for key in range(90, 120)])
+    assert not version.tables["t"].patches and keyed(version["t"], "id", "n") == expected
+
+
+def test_retiring_spares_recent_versions_and_other_runs(spark, folder, output):
+    earlier = OutputFolder(spark, output).publish({"a": spark.range(1)})
+    versions = [folder.publish({"a": spark.range(size)}) for size in (2, 3, 4)]
+    folder.retire(keep=2)
+    assert len(list(output.glob("a/*"))) == len(list(output.glob("_versions/*.json"))) == 3
+    assert [version["a"].count() for version in (earlier, *versions[1:])] == [1, 3, 4]
 
 
 def test_superseded_spares_the_current_version_and_a_running_draft(spark, folder):

@@ -9,9 +9,11 @@ from reelmart import open_tables, read_published
 from reelmart.sources.formats import export
 from reelmart.sources.publishing import OutputFolder
 from reelmart.statements import statement_for
+from reelmart.streaming import sink
 from reelmart.streaming.customer_value import customer_rfm_stream
 from reelmart.streaming.film_text import film_text_sync_stream
 from reelmart.streaming.sink import STATE_SETTINGS, PublishingSink
+from reelmart.streaming.state import rows_for
 from reelmart.streaming.stock import inventory_status_stream
 from reelmart.streaming.trade import monthly_revenue_stream, store_hourly_demand_stream
 from tests.support.awkward import awkward_shop
@@ -118,3 +120,28 @@ def test_a_static_frame_cannot_stand_in_for_a_stream(spark, awkward):
     db = open_tables(spark, awkward)
     with pytest.raises(ValueError, match="must be a stream"):
         monthly_revenue_stream(spark, db.replacing(payment=db.payment))
+
+
+def test_small_batches_rewrite_little_and_leave_little_behind(spark, shop, output, monkeypatch):
+    monkeypatch.setattr(sink, "KEPT_VERSIONS", 2)
+    for _ in range(200):
+        shop.film()
+    for film_id in range(1, 21):
+        shop.add("film_changes", op="delete", old_film_id=film_id)
+    for edit in shop.rows.pop("film_changes"):
+        shop.deliver("film_changes", [edit])
+    assert film_text_sync_stream(spark, shop.write(), output, files_per_batch=1).count() == 180
+    current = read_published(spark, output)
+    assert current.number == 21
+    assert current.tables["film_text"].folder.startswith("film_text/0000000001")
+    assert len(list(output.glob("film_text/*"))) <= 5
+    assert len(list(output.glob("_versions/*.json"))) == 2
+
+
+@pytest.mark.parametrize(("keys", "pushed"), [(3, "In(rental_id"), (1001, "OrEqual(rental_id")])
+def test_a_batchs_keys_reach_the_scan_of_the_stored_table(spark, sample, capsys, keys, pushed):
+    rentals, batch = open_tables(spark, sample).rental, spark.range(keys).toDF("rental_id")
+    found = rows_for(rentals, batch, ["rental_id"])
+    assert_same_rows(found, rentals.join(batch, "rental_id"))
+    found.explain("formatted")
+    assert pushed in capsys.readouterr().out
