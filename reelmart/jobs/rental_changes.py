@@ -4,6 +4,7 @@
 without validation.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,11 @@ from reelmart.functions.columns import failed_checks
 from reelmart.functions.dates import wall_clock
 from reelmart.operators.changelog import REMOVED, latest_per_key, merge_stamped
 from reelmart.operators.constraints import repeated_keys
-from reelmart.operators.keys import set_null, with_new_keys
-from reelmart.sources.publishing import Output, OutputFolder
-from reelmart.sources.schema import FOREIGN_KEYS, RENTAL, RENTAL_VALUES
+from reelmart.operators.frames import small_table
+from reelmart.operators.keys import rekeyed, set_null, with_new_keys
+from reelmart.sources.layout import buckets_for, trade_layouts
+from reelmart.sources.publishing import Draft, Output, OutputFolder
+from reelmart.sources.schema import FOREIGN_KEYS, RENTAL, RENTAL_MARKS, RENTAL_VALUES
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
@@ -31,32 +34,74 @@ def rental_changes_apply(spark: SparkSession, source: Source, output: Output = N
     - `rental`, stamped with the change's time where a value really changed;
     - `payment`, unlinked from the rentals that were removed;
     - `quarantine`, the invalid changes with their reasons;
-    - `double_entries`, the checkouts that occur more than once in the result.
+    - `double_entries`, the checkouts that occur more than once in the result;
+    - `rental_marks`, what has been applied to each rental.
 
-    The result depends on the inputs alone, so running again never applies anything twice, and
-    does no work if these inputs have been applied already.
+    A run on these tables passes over changes that are applied or outdated, so a growing log can be
+    applied again and again. No work is done if these very inputs have been applied already.
     """
     db = open_tables(spark, source)
     folder = OutputFolder(spark, output)
     inputs = db.fingerprint(APPLY_INPUTS)
     published = folder.current()
-    if published.labels.get("inputs") == inputs:
-        return published["rental"]
+    if published.labels.get("inputs") != inputs:
+        changes, draft = judge_till_changes(db), folder.draft()
+        changes.write(draft, quarantine=changes.refused)
+        draft.put("double_entries", repeated_keys(draft["rental"], RENTAL.unique))
+        published = draft.publish(inputs=inputs)
+    return published.as_tables().rental
 
-    judged = materialize(validate_changes(db))
-    is_valid = F.size("reasons") == 0
-    decisions = materialize(_deciding_changes(db, judged.where(is_valid).drop("reasons")))
-    removed = _existing_rentals(db, decisions.where(F.col(REMOVED)))
-    draft = folder.draft()
-    draft.put_all(
-        {
+
+@dataclass(frozen=True)
+class TillChanges:
+    """A judged log and the tables that it applies to.
+
+    `valid` has the changes still to apply: the columns of `rental`, `seq`, `REMOVED`, and
+    `offline_seq` for a checkout that has just been given its id.
+    """
+
+    db: Tables
+    valid: DataFrame
+    refused: DataFrame
+
+    def write(self, draft: Draft, **others: DataFrame) -> None:
+        """Put the rentals and payments after the changes into a draft, and any other tables."""
+        db = self.db
+        decisions = materialize(latest_per_key(self.valid, RENTAL.key, "seq"))
+        removed = _existing_rentals(db, decisions.where(F.col(REMOVED)))
+        marks = db.kept(RENTAL_MARKS).union(decisions.select("rental_id", "seq", "offline_seq"))
+        tables = {
             "rental": merge_stamped(db.rental, decisions, RENTAL.key).drop("action"),
             "payment": set_null(db.payment, "rental_id", removed).drop("detached"),
-            "quarantine": judged.where(~is_valid),
+            RENTAL_MARKS.name: marks.groupBy("rental_id").agg(
+                F.max("last_seq").alias("last_seq"), F.max("offline_seq").alias("offline_seq")
+            ),
         }
+        draft.put_all(tables | others, trade_layouts(buckets_for(db.payment)))
+
+
+def judge_till_changes(db: Tables, ids_above: int | None = None) -> TillChanges:
+    """Validate the log, drop what earlier runs have settled, and number the offline checkouts.
+
+    Their ids follow every id in use, and `ids_above` if that is given.
+    """
+    db = _yield_claimed_ids(db)
+    marks = db.kept(RENTAL_MARKS)
+    judged = materialize(validate_changes(db))
+    is_valid, is_offline = F.size("reasons") == 0, F.isnull("rental_id")
+    changes = judged.where(is_valid).select(
+        "seq",
+        "rental_id",
+        *RENTAL_VALUES,
+        F.col("changed_at").alias("last_update"),
+        (F.col("op") == "delete").alias(REMOVED),
+        F.when(is_offline, F.col("seq")).alias("offline_seq"),
     )
-    draft.put("double_entries", repeated_keys(draft["rental"], RENTAL.unique))
-    return draft.publish(inputs=inputs)["rental"]
+    is_settled = (changes.rental_id == marks.rental_id) & (changes.seq <= marks.last_seq)
+    keyed = changes.where(~is_offline).join(marks, is_settled, "left_anti")
+    offline = changes.where(is_offline).join(marks, "offline_seq", "left_anti")
+    valid = keyed.unionByName(_numbered(db, offline, ids_above))
+    return TillChanges(db, valid, judged.where(~is_valid))
 
 
 def assign_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,21 +170,24 @@ def _is_write() -> Column:
     return F.col("op").isin("insert", "update")
 
 
-def _numbered(db: Tables, offline: DataFrame) -> DataFrame:
-    return with_new_keys(offline, "rental_id", ["seq"], in_use=[db.rental, db.rental_changes])
-
-
-def _deciding_changes(db: Tables, valid: DataFrame) -> DataFrame:
-    """One change per rental, in the columns of `rental` plus `REMOVED`."""
-    changes = valid.select(
-        "seq",
-        "rental_id",
-        *RENTAL_VALUES,
-        F.col("changed_at").alias("last_update"),
-        (F.col("op") == "delete").alias(REMOVED),
-    )
-    keyed = latest_per_key(changes.where(F.col("rental_id").isNotNull()), RENTAL.key, "seq")
-    return keyed.unionByName(_numbered(db, changes.where(F.isnull("rental_id")))).drop("seq")
+def _numbered(db: Tables, offline: DataFrame, above: int | None = None) -> DataFrame:
+    floor = small_table(db.spark, [[above]], "rental_id bigint")
+    in_use = [db.rental, db.rental_changes, db.kept(RENTAL_MARKS), floor]
+    return with_new_keys(offline, "rental_id", ["seq"], in_use)
+
+
+def _yield_claimed_ids(db: Tables) -> Tables:
+    """Renumber the offline checkouts of earlier runs whose ids a till has since used itself."""
+    marks = db.kept(RENTAL_MARKS)
+    inserts = db.rental_changes.where(F.col("op") == "insert").select("rental_id").distinct()
+    claimed = marks.where(F.col("offline_seq").isNotNull()).join(inserts, "rental_id")
+    if claimed.isEmpty():
+        return db
+    displaced = claimed.select("offline_seq", "rental_id").toDF("seq", "old_key")
+    moves = _numbered(db, displaced).select("old_key", F.col("rental_id").alias("new_key"))
+    moves = materialize(moves)
+    tables = ("rental", "payment", RENTAL_MARKS.name)
+    return db.replacing(**{name: rekeyed(db[name], "rental_id", moves) for name in tables})
 
 
 def _existing_rentals(db: Tables, changes: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.columns import first_match
+from reelmart.sources.scratch import materialize
 
 # The boolean column by which a change says that its key is to be removed.
 REMOVED = "_removed"
@@ -39,21 +39,14 @@ def merge_stamped(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     nulls count as equal, so merging the same changes again changes nothing.
     """
     values = [name for name in table.columns if name not in (*key, "last_update")]
-    image = F.struct(F.struct(*values).alias("values"), "last_update")
     removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
-    before = table.select(*key, image.alias("old"))
-    after = changes.select(*key, image.alias("new"), removed.alias(REMOVED))
-    row = F.when(F.col("action") == "unchanged", F.col("old")).otherwise(F.col("new"))
-    return (
-        before.join(after, list(key), "full")
-        .where(~F.col(REMOVED).eqNullSafe(True))
-        .withColumn("action", _action(F.col("old"), F.col("new")))
-        .select(*key, row.alias("row"), "action")
-        .select(*key, "row.values.*", "row.last_update", "action")
-        .select(*table.columns, "action")
+    concerned = table.join(changes.select(*key), list(key), "left_semi")
+    old = F.col("_old")
+    effective = materialize(
+        changes.withColumn(REMOVED, removed)
+        .join(concerned.select(*key, F.struct(*values).alias("_old")), list(key), "left")
+        .where(F.col(REMOVED) | ~old.eqNullSafe(F.struct(*values)))
+        .withColumn("action", F.when(old.isNull(), "inserted").otherwise("updated"))
+        .select(*table.columns, "action", REMOVED)
     )
-
-
-def _action(old: Column, new: Column) -> Column:
-    differs = new.isNotNull() & ~new["values"].eqNullSafe(old["values"])
-    return first_match([(old.isNull(), "inserted"), (differs, "updated")], "unchanged")
+    return overlay(table.withColumn("action", F.lit("unchanged")), effective, key)

@@ -69,3 +69,26 @@ def test_deleting_publishes_both_tables(spark, tables, output):
     published = read_published(spark, output)
     assert sorted(listed(published["rental"], "rental_id")) == [1, 2]
     assert keyed(published["payment"], "payment_id", "rental_id") == {1: 1, 2: 2, 3: None}
+
+
+def test_a_growing_log_can_be_applied_to_the_jobs_own_output(spark, shop, output):
+    shop.copy()
+    shop.add("staff")
+    shop.customers(9)
+    shop.rental()
+    log = [(1, "insert", None, 2), (5, "update", 1, 3), (3, "update", 1, 4), (6, "insert", 2, 5)]
+    sound = {"rental_date": "2006-02-20", "inventory_id": 1, "staff_id": 1}
+    for seq, op, rental_id, customer_id in [*log, (2, "insert", None, 6)]:
+        change = {"seq": seq, "op": op, "rental_id": rental_id, "customer_id": customer_id}
+        shop.add("rental_changes", **change, **sound)
+    later = shop.rows.pop("rental_changes")
+    shop.deliver("rental_changes", later[:2])
+    tables = shop.write()
+    first = rental_changes.rental_changes_apply(spark, tables, output)
+    assert keyed(first, "rental_id", "customer_id") == {1: 3, 2: 2}
+
+    shop.deliver("rental_changes", later)
+    applied = read_published(spark, output).as_tables(over=tables)
+    second = rental_changes.rental_changes_apply(spark, applied, output)
+    assert keyed(second, "rental_id", "customer_id") == {1: 3, 2: 5, 3: 2, 4: 6}
+    assert len(list(output.glob("rental/*/rental_month=2006-02-01"))) == 2
