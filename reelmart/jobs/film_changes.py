@@ -20,8 +20,8 @@ CHILD_IDS = {"inventory": "inventory_id", "film_actor": "actor_id", "film_catego
 def conform_table(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Turn the distributors' new entries into typed film rows, filling the declared defaults.
 
-    Publishes `film`, and `quarantine` with the raw text and reasons of the entries that cannot be
-    typed. Declared limits are not checked here; the audits and the install job do that.
+    Publishes `new_films`, and `quarantine` with the raw text and reasons of the entries that cannot
+    be typed. Declared limits are not checked here; `film_changes_apply` does that.
     """
     entries = (
         open_tables(spark, source)
@@ -38,16 +38,18 @@ def conform_table(spark: SparkSession, source: Source, output: Output = None) ->
     judged = materialize(conform_json(entries, "new_fields", from_json))
     is_sound = F.size("reasons") == 0
     tables = {
-        "film": judged.where(is_sound).select("seq", *FILM.columns),
+        "new_films": judged.where(is_sound).select("seq", *FILM.columns),
         "quarantine": judged.where(~is_sound).select(*entries.columns, "reasons"),
     }
-    return OutputFolder(spark, output).publish(tables)["film"]
+    return OutputFolder(spark, output).publish(tables)["new_films"]
 
 
 def cascade_key_update(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Carry chains of film id changes into the tables that point to films.
 
-    Publishes those tables in full with their final film ids, and returns the rows that moved.
+    Publishes those tables in full with their final film ids, and returns the rows that moved. It is
+    for a catalogue that is renumbered elsewhere; `film_changes_apply` changes `film` along with
+    them.
     """
     db = open_tables(spark, source)
     renumberings = (

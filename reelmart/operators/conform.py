@@ -66,6 +66,11 @@ def conform_json(raw: DataFrame, document: str, fields: Sequence[Field]) -> Data
     )
 
 
+def json_keys(document: str) -> Column:
+    """The keys that `conform_json` finds in a document."""
+    return F.map_keys(_json_object(F.coalesce(document, F.lit("{}"))))
+
+
 def _json_object(document: Column) -> Column:
     """A JSON object as a map of texts, or null if the document is anything else.
 

@@ -66,6 +66,14 @@ def with_preceding_min(
     return _with_preceding(sliced, name, F.min, F.least, value, order, group).drop(SLICE)
 
 
+def with_preceding_max(
+    rows: DataFrame, name: str, value: ColumnOrName, order: Order, group: Sequence[str] = ()
+) -> DataFrame:
+    """The greatest non-null value among the earlier rows of each row's group, or null."""
+    sliced = materialize(in_slices(rows, [*group, *order]))
+    return _with_preceding(sliced, name, F.max, F.greatest, value, order, group).drop(SLICE)
+
+
 def over_preceding(aggregate: Column, order: Order, group: Sequence[str]) -> Column:
     """An aggregate over the earlier rows of a group that is known to fit one task."""
     window = Window.partitionBy(*group).orderBy(*order)
