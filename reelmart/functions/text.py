@@ -8,6 +8,8 @@ from reelmart.functions.columns import ColumnOrName, column
 # A word is a maximal run of Unicode letters and digits; this matches what lies between two.
 WORD_GAP = r"[^\p{L}\p{N}]+"
 
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
     """First name, one space and last name, exactly as stored."""
@@ -36,6 +38,23 @@ def count_words(text: ColumnOrName, query: ColumnOrName) -> Column:
     return F.regexp_count(F.concat(F.lit(" "), _spaced_words(text), F.lit(" ")), whole_word)
 
 
+def without_accents(text: ColumnOrName) -> Column:
+    """A text decomposed (NFD) and without its combining marks; empty for null. Select it first.
+
+    Spark has no function for this, but ships the ICU library that has.
+    """
+    given = F.coalesce(text, F.lit(""))
+    decomposed = F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), given, F.lit(False))
+    is_ascii = F.octet_length(given) == F.length(given)
+    return F.when(is_ascii, given).otherwise(F.regexp_replace(decomposed, r"\p{M}+", ""))
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """The runs of letters and decimal digits in a text, each in lower case."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(runs, lambda word: F.lower(word))
+
+
 def _spaced_words(text: ColumnOrName) -> Column:
     """Words are found before lower-casing, which can turn a letter into a letter and an accent."""
     return F.lower(F.trim(F.regexp_replace(text, WORD_GAP, " ")))
