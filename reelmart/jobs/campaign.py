@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.columns import first_match
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.operators.windows import with_row_number
+from reelmart.plans.facts import trade_before
 from reelmart.plans.forecast import forecast_customers
 from reelmart.plans.rfm import SCORES
 from reelmart.policy import SNAPSHOT_DATE
@@ -19,15 +20,24 @@ ACTIONS = {"Champions": "retain", "Loyal Customers": "upgrade", "At Risk": "reco
 
 
 def rfm_campaign_run(
-    spark: SparkSession, source: Source, output: Output = None, *, as_of: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    as_of: date = SNAPSHOT_DATE,
+    past_only: bool = False,
 ) -> DataFrame:
     """Score, segment and forecast every customer, with 5 the best score, and say what to do.
 
     Publishes `scored_customers`, a target list per action and `segment_summary` in a folder named
-    after the date. Running again for a date replaces that date's output only.
+    after the date. Running again for a date replaces that date's output only. With
+    `past_only`, trade from `as_of` on is left out, as a back-dated campaign needs.
     """
+    db = open_tables(spark, source)
+    if past_only:
+        db = trade_before(db, as_of)
     draft = OutputFolder(spark, output).subfolder(as_of.isoformat()).draft()
-    scored = draft.put("scored_customers", score_customers(open_tables(spark, source), as_of))
+    scored = draft.put("scored_customers", score_customers(db, as_of))
     targets = {
         f"{action}_targets": scored.where(F.col("action") == action).select(
             "priority", "customer_id", "store_id", "email", "predicted_next_month_value"

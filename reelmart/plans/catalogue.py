@@ -8,7 +8,6 @@ from reelmart.functions.money import (
     from_cents,
     mean_money,
     percent,
-    ratio,
     rounded_quotient,
     sum_cents,
     to_cents,
@@ -118,22 +117,25 @@ def inventory_gap(spark: SparkSession, source: Source) -> DataFrame:
 def unstocked_films(spark: SparkSession, source: Source) -> DataFrame:
     """The films behind `inventory_gap`, each with the `advice` to stock it or to drop it.
 
-    `expected_rentals` is the mean over the stocked films of its best category, or null if it has
-    no such category. A film is worth stocking if that reaches the mean over all stocked films.
+    `expected_rentals` is what a typical stocked film of its best category gets. A film is worth
+    stocking if that reaches the figure for all stocked films, and is left to `review` if it has no
+    such category. Typical is the geometric mean of the rentals plus one, less one, which a few hits
+    hardly move.
     """
     db = open_tables(spark, source)
     films = db.film.select("film_id", "title").join(facts.rentals_per_film(db), "film_id", "left")
     films = materialize(films)
-    mean_rentals = ratio(F.sum("times_rented"), F.count("times_rented"), 1)
+    mean_rentals = F.expm1(F.avg(F.log1p("times_rented"))).cast("decimal(18,1)")
     listed = films.join(facts.category_names(db), "film_id", "left")
     categories = listed.groupBy("category").agg(mean_rentals.alias("expected_rentals"))
     is_worth_it = F.col("expected_rentals") >= films.agg(mean_rentals).scalar()
+    advice = first_match([(is_worth_it, "stock"), (~is_worth_it, "drop")], "review")
     return (
         listed.where(F.isnull("times_rented"))
         .join(categories, "category", "left")
         .groupBy("film_id", "title")
         .agg(F.max("expected_rentals").alias("expected_rentals"))
-        .withColumn("advice", F.when(is_worth_it, "stock").otherwise("drop"))
+        .withColumn("advice", advice)
     )
 
 

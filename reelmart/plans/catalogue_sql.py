@@ -60,16 +60,20 @@ select count(*) as total_films, count(*) filter (stocked) as films_in_inventory,
 from (select film_id in (select film_id from inventory) as stocked from film)
 """
 
+_TYPICAL_RENTALS = "(geomean(times_rented + 1) - 1)::decimal(18, 1)"
+
 UNSTOCKED_FILMS = f"""
 with stocked as (
     select film_id, count(rental_id) as times_rented
     from film join inventory using (film_id) left join rental using (inventory_id) group by all
 ), categories as (
-    select category, {rounded("sum(times_rented)", "count(*)", 1)} as mean_rentals
+    select category, {_TYPICAL_RENTALS} as mean_rentals
     from stocked join {CATEGORY_NAMES} using (film_id) group by category
-), overall as (select {rounded("sum(times_rented)", "count(*)", 1)} from stocked)
+), overall as (select {_TYPICAL_RENTALS} from stocked)
 select film_id, title, max(mean_rentals) as expected_rentals,
-    if(expected_rentals >= (from overall), 'stock', 'drop') as advice
+    case expected_rentals >= (from overall)
+        when true then 'stock' when false then 'drop' else 'review'
+    end as advice
 from film anti join inventory using (film_id)
     left join film_category using (film_id) left join categories using (category)
 group by film_id, title

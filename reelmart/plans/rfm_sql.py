@@ -2,21 +2,21 @@
 
 from reelmart.plans.facts_sql import MEAN_PAYMENT, NAME, REVENUE, money, rounded
 
-# The segments of each model as patterns on the digits r, f and m; the first match counts.
-_SEGMENT_PATTERNS = {
+# The segment rules of the models with five and four tiles; the first that holds counts.
+_SEGMENT_RULES = {
     5: {
-        "Champions": "[45][45][45]",
-        "Loyal Customers": "[345][45][345]",
-        "Potential Loyalists": "[45][23].",
-        "At Risk": "[12][345][345]",
-        "Hibernating": "[12][12][12]",
+        "Champions": "r_score >= 4 and f_score >= 4 and m_score >= 4",
+        "Loyal Customers": "r_score >= 3 and f_score >= 4 and m_score >= 3",
+        "Potential Loyalists": "r_score >= 4 and f_score in (2, 3)",
+        "At Risk": "r_score <= 2 and f_score >= 3 and m_score >= 3",
+        "Hibernating": "r_score <= 2 and f_score <= 2 and m_score <= 2",
     },
     4: {
-        "Champions": "444",
-        "Loyal Customers": "[34][34][34]",
-        "Potential Loyalists": "[34][12].",
-        "At Risk": "[12][34][34]",
-        "Lost Customers": "11.",
+        "Champions": "r_score = 4 and f_score = 4 and m_score = 4",
+        "Loyal Customers": "r_score >= 3 and f_score >= 3 and m_score >= 3",
+        "Potential Loyalists": "r_score >= 3 and f_score <= 2",
+        "At Risk": "r_score <= 2 and f_score >= 3 and m_score >= 3",
+        "Lost Customers": "r_score = 1 and f_score = 1",
     },
 }
 
@@ -28,10 +28,7 @@ def segmented(
     frequency = "count(distinct rental_id)" if tiles == 5 else "count(*)"
     known = f"greatest(rental_date, payment_date) < date '{as_of}'" if past_only else "true"
     score = f"{tiles + 1} - ntile({tiles})" if best_high else f"ntile({tiles})"
-    cases = " ".join(
-        f"when rfm_code similar to '{pattern}' then '{name}'"
-        for name, pattern in _SEGMENT_PATTERNS[tiles].items()
-    )
+    cases = " ".join(f"when {rule} then '{name}'" for name, rule in _SEGMENT_RULES[tiles].items())
     return f"""(
         select *, concat(r_score, f_score, m_score) as rfm_code,
             case {cases} else 'Needs Attention' end as rfm_segment

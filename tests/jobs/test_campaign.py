@@ -18,3 +18,11 @@ def test_each_action_gets_its_list_and_a_rerun_replaces_the_date(spark, sample,
         members = [(row.priority, row.customer_id) for row in scored if row.rfm_segment == segment]
         assert targets == sorted(members)
         assert [priority for priority, _ in targets] == list(range(1, sizes[segment] + 1))
+
+
+def test_a_back_dated_campaign_can_leave_later_trade_out(spark, shop):
+    early, late = shop.customers(2)
+    shop.rental("1.00", customer_id=early, rental_date="2005-05-31 23:59")
+    shop.rental("1.00", customer_id=late, rental_date="2005-06-01")
+    scored = rfm_campaign_run(spark, shop.write(), as_of=date(2005, 6, 1), past_only=True)
+    assert listed(scored, "customer_id") == [early]
