@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import document_key
-from reelmart.llm.words import words
+from reelmart.llm.words import WORD, distinct_words
 from reelmart.llm.workspace import keeps_only_result, unused_name
-from reelmart.operators.skew import crowded, salted_join
+from reelmart.operators.frames import constant_array
+from reelmart.operators.skew import crowded, salted_join, salted_sides
 from reelmart.operators.windows import with_row_number
 from reelmart.sources.scratch import materialize
 
@@ -32,8 +33,9 @@ COUNT_SLOTS = 1 << 20
 FIRST_PARTNERS = 8
 PARTNER_GROWTH = 32
 
-_SET = ["digest", "parity_low", "parity_high"]
-_FILTERED_ON = ["line", "size", "position", "parity_low", "parity_high"]
+_PARITIES = ["odd_parity", "parity"]
+_SET = ["digest", *_PARITIES]
+_FILTERED_ON = [*_PARITIES, "line", "size"]
 
 
 def remove_similar_lines(
@@ -101,15 +103,15 @@ class _Threshold:
         return overlap.cast("long") * (self.shared + self.total) >= both_sizes * self.shared
 
     def may_be_met(self) -> Column:
-        """The filters on two lines that share a prefix word; the second's columns are `other_*`."""
-        size, other_size = F.col("size"), F.col("other_size")
+        """The filters on two lines, `own` and `other`, that share a prefix word."""
+        size, other_size = F.col("own.size"), F.col("other.size")
         both = size + other_size
-        words_left = F.least(size - F.col("position"), other_size - F.col("other_position"))
-        # Each bit in which the parities differ needs a word that only one of the lines has.
-        unshared = sum(
-            F.bit_count(F.col(half).bitwiseXOR(F.col(f"other_{half}")))
-            for half in ("parity_low", "parity_high")
+        words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+        odd, every = (
+            F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _PARITIES
         )
+        # Each bit in which the parities differ needs a word that only one of the lines has.
+        unshared = F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd))
         return (
             self.is_met(F.least(size, other_size), both)
             & self.is_met(words_left, both)
@@ -117,50 +119,45 @@ class _Threshold:
         )
 
 
-def _commonness(docs: DataFrame) -> bytes:
-    """For each hash slot, how often its words occur in all texts, on a log scale from 0 to 127."""
-    slot = F.xxhash64("word").bitwiseAND(COUNT_SLOTS - 1).alias("slot")
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(slot).count()
+def _commonness(docs: DataFrame) -> Column:
+    """For each hash slot, how often its words stand between spaces, on a log scale up to 127."""
+    lines = docs.select(F.explode(_lines(F.col("text"))).alias("content"))
+    spaced = lines.select(F.explode(F.split("content", " ")).alias("word"))
+    counts = spaced.groupBy(_slot(F.col("word")).alias("slot")).count()
     scaled = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    table = bytearray(COUNT_SLOTS)
+    table = [0] * COUNT_SLOTS
     for level, slots in counts.groupBy(scaled).agg(F.collect_list("slot")).collect():
         for number in slots:
             table[number] = level
-    return bytes(table)
+    return constant_array(table, "tinyint")
 
 
 def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
     """What the filters need to know of each line that has a word."""
-    commonness = F.lit(_commonness(docs))
-
-    def rarity_key(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(COUNT_SLOTS - 1).cast("int")
-        level = F.ascii(F.substring(commonness, slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def parity(half: int) -> Column:
-        """64 bits of a bitmap in which each word flips one of 128."""
+    commonness = _commonness(docs)
 
-        def flip(bits: Column, key: Column) -> Column:
-            in_half = F.shiftright(key, 6).bitwiseAND(1).bitwiseXOR(half)
-            bit = F.call_function("shiftleft", in_half, key.bitwiseAND(63).cast("int"))
-            return bits.bitwiseXOR(bit)
+    def rarity_key(word: Column) -> Column:
+        # Spark sorts numbers much faster when it knows that none is null.
+        level = F.coalesce(F.get(commonness, _slot(word)).cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-        return F.aggregate("keys", F.lit(0).cast("long"), flip)
+    def parity(flips: str) -> Column:
+        """A bitmap in which each word flips one bit, or none where `flips` is 0."""
+        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flips}, hash(key)))")
 
-    hashes = F.transform(_word_set(F.col("content")), lambda word: F.xxhash64(word))
-    size = F.size("keys").cast("long")
+    size = F.size("words").cast("long")
     prefix = F.slice("keys", 1, bar.prefix_length(size))
     return (
         docs.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "content"))
-        .where(F.col("content").rlike(r"\S"))
-        .select("document", "number", F.sort_array(F.transform(hashes, rarity_key)).alias("keys"))
+        .where(F.col("content").rlike(WORD))
+        .select("document", "number", distinct_words(F.col("content")).alias("words"))
+        .select("*", F.sort_array(F.transform("words", rarity_key)).alias("keys"))
         .select(
             F.monotonically_increasing_id().alias("line"),
             F.struct("document", "number").alias("place"),
             F.xxhash64("keys").alias("digest"),
-            parity(0).alias("parity_low"),
-            parity(1).alias("parity_high"),
+            parity("key & 1").alias("odd_parity"),
+            parity("1L").alias("parity"),
             size.alias("size"),
             F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
         )
@@ -181,14 +178,20 @@ def _near_copies(docs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame
     line_words = materialize(_words_of(docs, postings))
     ranked = with_row_number(postings, "rank", ["place", "position"], ["token"])
     ranked = materialize(ranked.drop("place"))
+    is_hot = crowded(ranked, ["token"])
 
     matched, unsettled = ranked.select("line").limit(0), ranked
     met, portion_end = 0, FIRST_PARTNERS
     while not unsettled.isEmpty():
-        partners = _as_other(ranked.where(F.col("rank").between(met + 1, portion_end)), "rank")
-        pairs = salted_join(unsettled, partners, ["token"], "line")
-        pairs = pairs.where((F.col("other_rank") < F.col("rank")) & bar.may_be_met())
-        pairs = materialize(pairs.select("line", "other_line").distinct())
+        partners = ranked.where(F.col("rank").between(met + 1, portion_end))
+        own, others, key = salted_sides(unsettled, partners, ["token"], "line", is_hot)
+        pairs = materialize(
+            own.alias("own")
+            .join(others.alias("other"), key)
+            .where((F.col("other.rank") < F.col("own.rank")) & bar.may_be_met())
+            .select("own.line", F.col("other.line").alias("other_line"))
+            .distinct()
+        )
         verified = materialize(_verified(pairs, line_words, bar))
         matched = matched.unionByName(verified)
         met, portion_end = portion_end, portion_end * PARTNER_GROWTH
@@ -203,19 +206,18 @@ def _postings_with_a_partner(sets: DataFrame, bar: _Threshold) -> DataFrame:
     Few lines have one, so later steps are small. Rows of a word that would crowd one task skip
     this test and all stay.
     """
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    postings = postings.select("token", *_FILTERED_ON)
+    postings = sets.select(*_FILTERED_ON, F.posexplode("prefix").alias("position", "token"))
     is_hot = crowded(postings, ["token"])
     is_hot = F.lit(False) if is_hot is None else is_hot
-    # With equal null filters on both sides, Spark shuffles the rows once and reads them twice.
+    # With columns in stored order and equal null filters, both sides share a single shuffle.
     ordinary = postings.where(~is_hot).where(" and ".join(f"{c} is not null" for c in _FILTERED_ON))
-    others = _as_other(ordinary).withColumnRenamed("token", "other_token")
     is_partner = (
-        (F.col("token") == F.col("other_token"))
+        (F.col("own.token") == F.col("other.token"))
         & bar.may_be_met()
-        & (F.col("line") != F.col("other_line"))
+        & (F.col("own.line") != F.col("other.line"))
     )
-    return ordinary.join(others, is_partner, "left_semi").unionByName(postings.where(is_hot))
+    partnered = ordinary.alias("own").join(ordinary.alias("other"), is_partner, "left_semi")
+    return partnered.unionByName(postings.where(is_hot))
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -227,7 +229,7 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         docs.join(wanted, "document")
         .select(F.inline(F.arrays_zip("wanted", contents)))
-        .select("wanted.*", _word_set(F.col("content")).alias("words"))
+        .select("wanted.*", distinct_words(F.col("content")).alias("words"))
     )
 
 
@@ -244,18 +246,14 @@ def _verified(pairs: DataFrame, line_words: DataFrame, bar: _Threshold) -> DataF
     )
 
 
-def _as_other(postings: DataFrame, *more: str) -> DataFrame:
-    return postings.select("token", *(F.col(c).alias(f"other_{c}") for c in (*_FILTERED_ON, *more)))
+def _slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(COUNT_SLOTS - 1)
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(words(line))
-
-
 def _picked(items: Column, positions: Column) -> Column:
     """The items at some positions. The outer `transform` has `items` computed only once."""
     return F.transform(F.array(items), lambda once: F.transform(positions, lambda at: once[at]))[0]

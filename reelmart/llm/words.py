@@ -12,6 +12,13 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
+def distinct_words(line: Column) -> Column:
+    """Each word of a text without line feeds once. Splitting at spaces beats matching `WORD`."""
+    for character in "\t\v\f\r":
+        line = F.replace(line, F.lit(character), F.lit(" "))
+    return F.array_except(F.split(line, " "), F.lit([""]))
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text."""
     return F.size(words(text)).cast("long")
