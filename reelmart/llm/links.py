@@ -1,44 +1,21 @@
-"""Connected components of a graph that no single machine holds."""
+"""Thinning out links within a task, so that those left connect the same nodes."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.llm.workers import ship_library
-from reelmart.operators.skew import salted_join
-from reelmart.sources.scratch import materialize
 
 LINK = "node long, parent long"
 LINKS_IN_MEMORY = 1 << 20
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `node` that is not the least of its component, with that least one as `parent`.
-
-    `links` has two ids in each row, `node` above `parent`. As in Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), each pass moves nodes on to their parent's least
-    parent and then unites each node's parents. The number of links never grows, and a chain of
-    n nodes takes about log2(n) passes.
-    """
+def condensed(links: DataFrame) -> DataFrame:
+    """The links that each task gets, as stars. It saves `connected_components` most passes."""
     ship_library(links.sparkSession)
-    while True:
-        links = materialize(links)
-        as_parent = links.select(F.col("parent").alias("node"), F.lit(None).alias("parent"))
-        unsettled = materialize(
-            links.unionByName(as_parent)
-            .groupBy("node")
-            .agg(F.min("parent").alias("next"), F.count("*").alias("links"))
-            .where(F.col("next").isNotNull() & (F.col("links") > 1))
-            .select(F.col("node").alias("parent"), "next")
-        )
-        if unsettled.isEmpty():
-            return links
-        moved = salted_join(links, unsettled, ["parent"], "node", "left")
-        moved = moved.select("node", F.coalesce("next", "parent").alias("parent"))
-        links = moved.repartition("node").mapInArrow(_united, LINK)
+    return links.repartition("node").mapInArrow(_united, LINK)
 
 
 def as_stars(pairs: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

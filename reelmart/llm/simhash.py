@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelmart.llm.components import LINK, as_stars, connected_components
 from reelmart.llm.documents import document_key, keyed_rows
 from reelmart.llm.hamming import BITS, by_segment, keys_at_radius, segment_widths
+from reelmart.llm.links import LINK, as_stars, condensed
 from reelmart.llm.workers import per_text, ship_library
 from reelmart.llm.workspace import keeps_only_result
+from reelmart.operators.components import connected_components
 from reelmart.operators.frames import union_all
 from reelmart.operators.skew import salted_join
 from reelmart.sources.scratch import materialize
@@ -65,7 +66,7 @@ def near_duplicate_groups(
     prints = materialize(docs.select(document_key().alias("document"), prints))
     least_id = F.min("document.doc_id").cast("long").alias("node")
     classes = materialize(prints.groupBy("fingerprint").agg(least_id).dropna())
-    roots = connected_components(link_fingerprints(classes, max_distance))
+    roots = connected_components(link_fingerprints(classes, max_distance), condensed)
     groups = classes.join(roots, "node", "left")
     groups = groups.select("fingerprint", F.coalesce("parent", "node").alias("component_id"))
     return salted_join(prints, groups, ["fingerprint"], "document", "left")

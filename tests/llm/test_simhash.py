@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmart.llm import simhash
-from reelmart.llm.components import LINK, connected_components
+from reelmart.llm.links import LINK, condensed
+from reelmart.operators.components import connected_components
 from tests.llm import brute_force
 from tests.llm.conftest import prose
 from tests.support.results import keyed, listed
@@ -26,18 +27,19 @@ def test_links_connect_exactly_the_close_fingerprints(table, monkeypatch, segmen
     values = [chance.getrandbits(64) for _ in range(60)]
     while len(values) < 500:
         origin = chance.choice([values[0], chance.choice(values)])
-        values.append(origin ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 8))))
+        flipped = chance.sample(range(64), chance.randint(1, 8))
+        values.append(origin ^ sum(1 << bit for bit in flipped))
     prints = dict(enumerate(set(values)))
     rows = [(node, brute_force.signed(value)) for node, value in prints.items()]
     links = simhash.link_fingerprints(table(rows, "node long, fingerprint long"), limit, segments)
-    roots = keyed(connected_components(links), "node", "parent")
+    roots = keyed(connected_components(links, condensed), "node", "parent")
     assert {n: roots.get(n, n) for n in prints} == brute_force.hamming_components(prints, limit)
 
 
 def test_components_follow_long_chains_and_large_stars(table):
     chain = random.Random(1).sample(range(300), 300)
     links = [*pairwise(chain), *pairwise(range(300, 400)), *((n, 399) for n in range(400, 1200))]
-    roots = connected_components(table([(max(link), min(link)) for link in links], LINK))
+    roots = connected_components(table([(max(link), min(link)) for link in links], LINK), condensed)
     expected = {node: 0 if node < 300 else 300 for node in range(1200) if node not in (0, 300)}
     assert keyed(roots, "node", "parent") == expected
 
@@ -49,7 +51,8 @@ def test_one_of_each_group_of_near_copies_stays(documents):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    groups = Counter(listed(simhash.near_duplicate_groups(odd_docs), "document.doc_id", "component_id"))
+    found = simhash.near_duplicate_groups(odd_docs)
+    groups = Counter(listed(found, "document.doc_id", "component_id"))
     alone = {(doc_id, doc_id): 1 for doc_id in (1, 4, 8, None, -(2**63), 2**63 - 1)}
     assert groups == alone | {(2, 1): 1, (3, 1): 1, (5, 5): 2, (6, 5): 1, (7, 7): 2}
     kept = simhash.drop_near_duplicates(odd_docs)
