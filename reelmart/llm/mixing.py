@@ -52,7 +52,7 @@ def repeating_weights(pattern: Sequence[float]) -> Weigher:
 def plan_mix(
     docs: DataFrame, weigh: Weigher, *, share: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """How often a mix takes each row: `document`, `source`, `size`, `source_size`, `target`, `repeats`.
+    """Per row: `document`, `source`, `size`, `source_size`, `target` and the mix's `repeats`.
 
     The sources divide `share` times all words by weight. No target exceeds `max_repeats` times its
     source, and the others divide the excess. A source is taken whole as often as its target

@@ -40,10 +40,11 @@ def judge_quality(
     A text fails the base rules if it has under 10 words, as null and empty ones have, or if over a
     fifth of them are in repeated windows. The others are kept unless their score is too high.
 
-    `labels` gives some `doc_id`s a `quality` of 1 or 0; nulls are ignored, and of conflicting labels
-    0 holds. The forest grows on a seeded sample of at most `max_training_rows` good documents. The
-    threshold is the one that costs least over all labelled ones, a kept bad one costing 1. With
-    under two good documents scores are null, and with no bad one nothing is too high.
+    `labels` gives some `doc_id`s a `quality` of 1 or 0; nulls are ignored, and of conflicting
+    labels 0 holds. The forest grows on a seeded sample of at most `max_training_rows` good
+    documents. The threshold is the one that costs least over all labelled ones, a kept bad one
+    costing 1. With under two good documents scores are null, and with no bad one nothing is too
+    high.
     """
     statistics = per_text(docs.sparkSession, text_statistics, _STATISTICS, F.col("text"))
     words = F.col("n_words")

@@ -137,7 +137,8 @@ def train_secret_model(
     sample = materialize(sample)
     if sample.select("is_secret").distinct().count() < 2:
         return SecretModel(dictionary, None)
-    examples = sample.select(_features(dictionary), F.col("is_secret").cast("double").alias("label"))
+    label = F.col("is_secret").cast("double").alias("label")
+    examples = sample.select(_features(dictionary), label)
     trainer = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed)
     return SecretModel(dictionary, trainer.fit(materialize(examples)))
 

@@ -189,7 +189,8 @@ def _field(head: Column, name: str) -> Column:
 def _record_id(capture: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same record."""
     name = F.md5(F.concat_ws(" ", capture["page_id"], capture["digest"]))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _file_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

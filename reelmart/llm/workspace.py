@@ -13,7 +13,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each write's shuffle files when it ends, not at some later garbage collection.
+    """Have Spark drop each write's shuffle files when it ends, not at a later garbage collection.
 
     A session that has its own value for the setting keeps it.
     """

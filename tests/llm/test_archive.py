@@ -74,7 +74,7 @@ def test_headers_state_the_true_length_and_digest(records):
 def test_any_bytes_come_back_and_each_payload_is_stored_once(spread_out, records, output):
     # Made up for the test: another tool's record, and bytes that are no record at all.
     resource = b"WARC/1.0\r\nwarc-type:  resource\r\nContent-Length: 4\r\n\r\nsame\r\n\r\n"
-    foreign = [resource] * 900 + [b"", b"\xff\x00", b"WARC/1.1\r\n\xfe\r\n\r\n\x80\x81cut off", None]
+    foreign = [resource] * 900 + [b"", b"\xff\x00", b"WARC/1.1\r\n\xfe\r\n\r\n\x80cut", None]
     archive.store_records(records, str(output))
     second = spread_out.createDataFrame([(record,) for record in foreign], "record binary")
     archive.store_records(second, str(output), crawl="second")
@@ -98,7 +98,8 @@ def test_a_damaged_payload_is_noticed(spread_out, records, output):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_warc_files_round_trip(spread_out, records, output, compression):
     warc.write_warc_files(records, str(output), compression)
-    assert Counter(listed(warc.read_warc_files(spread_out, str(output)))) == Counter(listed(records))
+    read_back = warc.read_warc_files(spread_out, str(output))
+    assert Counter(listed(read_back)) == Counter(listed(records))
 
 
 def test_a_cut_off_file_is_refused(spread_out, records, tmp_path):

@@ -42,7 +42,8 @@ def test_the_result_equals_a_comparison_of_all_pairs(documents, threshold):
         return " ".join(kept + chance.sample(vocabulary, chance.randint(0, 3)))
 
     texts = ["\n".join(line() for _ in range(5)) for _ in range(250)]
-    assert removed(documents(texts), float(threshold)) == brute_force.similar_lines(texts, threshold)
+    expected = brute_force.similar_lines(texts, threshold)
+    assert removed(documents(texts), float(threshold)) == expected
 
 
 def test_a_crowd_under_one_word_is_searched_to_its_end(documents):

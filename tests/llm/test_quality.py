@@ -12,6 +12,7 @@ from tests.support.results import keyed, listed
 
 LABELS = "doc_id long, quality int"
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+FRAGMENTS = ["a ", "b ", "a b a ", "\n", "\r", "é#", "\xa0", "😀 "]
 # Ways to spoil a text deliberately, made up for the test.
 SPOILERS = [
     lambda text: text.upper().replace(" ", "!! "),
@@ -21,7 +22,7 @@ SPOILERS = [
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["a ", "b ", "a b a ", "\n", "\r", "é#", "\xa0", "😀 "])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_statistics_follow_their_definitions(text):
     assert text_statistics(text.encode())[:5] == brute_force.rule_statistics(text)[:5]
 
@@ -29,7 +30,8 @@ def test_statistics_follow_their_definitions(text):
 def test_the_further_out_a_point_lies_the_higher_it_scores():
     points = np.random.default_rng(1).normal(size=(1000, 3)) * [1, 1, 0]
     forest = IsolationForest.fit(points, resolution=0.01)
-    centre, edge, far, off_plane = forest.scores(np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1]]))
+    probes = np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1]])
+    centre, edge, far, off_plane = forest.scores(probes)
     assert centre < 0.5 and centre < edge < min(far, off_plane)
 
 
@@ -37,15 +39,16 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(documents, table):
     texts = [prose(n, 40 + 7 * (n % 60)) for n in range(600)]
     texts = [text if n % 5 else SPOILERS[n % 3](text) for n, text in enumerate(texts)]
     labels = [(n, int(n % 5 > 0)) for n in range(300)] + [(0, 1), (1, None), (None, 0), (999, 0)]
-    verdicts = keyed(quality.judge_quality(documents(texts), table(labels, LABELS)), "document.doc_id", "kept")
+    judged = quality.judge_quality(documents(texts), table(labels, LABELS))
+    verdicts = keyed(judged, "document.doc_id", "kept")
     assert sum(verdicts[n] != (n % 5 > 0) for n in range(300, 600)) <= 1
 
 
 @pytest.mark.parametrize("labels", [[], [(5, 1), (6, 1), (7, 1)], [(5, 0)]])
 def test_without_both_kinds_of_label_only_the_base_rules_decide(odd_docs, table, labels):
     verdicts = quality.judge_quality(odd_docs, table(labels, LABELS))
-    expected = [brute_force.rule_statistics(text) for _, text, _ in ODD_ROWS]
-    assert sorted(listed(verdicts, *BASE, "kept")) == sorted((*row, not row[-1]) for row in expected)
+    counts = [brute_force.rule_statistics(text) for _, text, _ in ODD_ROWS]
+    assert sorted(listed(verdicts, *BASE, "kept")) == sorted((*row, not row[-1]) for row in counts)
 
 
 def test_filtering_keeps_whole_rows(odd_docs, no_docs, table):

@@ -92,7 +92,8 @@ def test_source_mix(spark, folder, texts, column):
     for doc_id, text in texts.items():
         sizes[sources[doc_id]] += len(brute_force.words(text))
     targets = brute_force.targets(sizes)
-    mix = keyed(queries.source_mix(spark, folder), "doc_id", "size", "source_size", "target", "taken")
+    columns = "size", "source_size", "target", "taken"
+    mix = keyed(queries.source_mix(spark, folder), "doc_id", *columns)
     assert mix.keys() == texts.keys()
     for doc_id, (size, source_size, target, words) in mix.items():
         source = sources[doc_id]
@@ -130,5 +131,6 @@ def test_quality_verdicts(spark, folder, texts, column):
     expected = [(doc_id, *brute_force.rule_statistics(text)) for doc_id, text in texts.items()]
     assert [row[:7] for row in verdicts] == expected
     labels = column("labels", "quality")
-    agreed = [kept == labels[n] for n, *_, failed, kept, _ in verdicts if n in labels and not failed]
+    by_forest = {n: kept for n, *_, failed, kept, _ in verdicts if not failed}
+    agreed = [by_forest[n] == label for n, label in labels.items() if n in by_forest]
     assert np.mean(agreed) > 0.97
