@@ -221,7 +221,7 @@ def _postings_with_a_partner(sets: DataFrame, bar: _Threshold) -> DataFrame:
 
 
 def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `line`, `place` and `words` of some lines, read again from their documents."""
+    """The `line`, `place` and `words` of some lines, each once, read again from the texts."""
     wanted = lines.groupBy(F.col("place.document").alias("document")).agg(
         F.collect_set(F.struct("line", "place")).alias("wanted")
     )
@@ -229,7 +229,9 @@ def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         docs.join(wanted, "document")
         .select(F.inline(F.arrays_zip("wanted", contents)))
-        .select("wanted.*", distinct_words(F.col("content")).alias("words"))
+        .select("wanted.*", "content")
+        .distinct()
+        .select("line", "place", distinct_words(F.col("content")).alias("words"))
     )
 
 
