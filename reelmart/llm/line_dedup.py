@@ -9,7 +9,7 @@ Duplicate Detection" (2008), built from Spark's own functions:
    and rule pairs out by length, by the shared word's position and by a parity bitmap.
 4. Verify the Jaccard similarity of the remaining pairs on the words themselves.
 
-No filter loses a similar pair.
+No filter loses a similar pair. Equal sets are recognized by a 64-bit hash and their bitmaps.
 """
 
 from dataclasses import dataclass

@@ -155,6 +155,8 @@ def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[: len(before)] = (before == ord(" ")) & starts_word
     is_cut[1 : len(content)] |= is_letter & ((after == ord(",")) | (after == ord(".")))
+    # A space that ends one text does not lead the next one's first word.
+    is_cut[text_bounds - 1] = False
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
