@@ -1,14 +1,16 @@
 """Personal film recommendations learned from who rented what, and where.
 
-The model is a mixture. A customer picks a film either from the chart of the store they use most
-or from the chart of the whole chain. History gives the films' shares of each chart, and each
-customer's own odds between their two charts. A film's score is the probability of the likelier
-way in which the customer would come to it. So the best films are among the best unseen ones of
-two charts, and are found exactly without scoring every customer against every film.
+A customer follows three charts: that of the store they use most, that of the whole chain, and that
+of the customers who share their taste. History gives the films' shares of each chart, the taste
+groups, and each customer's own odds between store and chain. A film's score is its best weighted
+share. So the best films are among the best unseen ones of three charts, and are found exactly
+without scoring every customer against every film.
 """
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from reelmart.sources.tables import Source, open_tables
 
 CHAIN_CHART = "chain"
 
+TASTE_GROUPS = 16
+TASTE_WEIGHT = 0.6
+# Tastes are compared on this many of the most chosen films, as few customers share any other.
+LANDMARK_FILMS = 512
+
 
 def film_recommendation_model(
     spark: SparkSession,
@@ -32,6 +39,7 @@ def film_recommendation_model(
     *,
     cutoff: date = date(2005, 12, 1),
     limit: int = 10,
+    taste_groups: int = TASTE_GROUPS,
 ) -> DataFrame:
     """For each customer who rented before the cut-off, the best films that are new to them.
 
@@ -49,10 +57,11 @@ def film_recommendation_model(
         .join(db.renter, "customer_id", "left_semi")
     )
     history = choices.where(F.col("store_id").isNotNull())
+    tastes = _tastes(history, taste_groups)
     draft = OutputFolder(spark, output).draft()
     parts = {"charts": _charts, "chart_weights": _chart_weights}
     charts, weights = map_concurrently(
-        spark, lambda name: draft.put(name, parts[name](history)), parts
+        spark, lambda name: draft.put(name, parts[name](history, tastes)), parts
     )
     recommendations = draft.put("recommendations", _recommend(charts, weights, history, limit))
     draft.put("quality", _quality(recommendations, choices, charts, limit))
@@ -63,10 +72,27 @@ def _store_chart() -> Column:
     return F.concat(F.lit("store "), F.col("store_id").cast("string"))
 
 
-def _charts(history: DataFrame) -> DataFrame:
+def _tastes(history: DataFrame, groups: int) -> DataFrame:
+    """The `taste_chart` of each customer who chose a landmark film, by k-means on their angles."""
+    popularity = history.groupBy("film_id").count()
+    landmarks = popularity.orderBy(F.desc("count"), "film_id").limit(LANDMARK_FILMS)
+    chosen = history.join(F.broadcast(landmarks), "film_id").groupBy("customer_id")
+    profiles = materialize(chosen.agg(F.collect_list("film_id").alias("films")))
+    if profiles.isEmpty():
+        return profiles.select("customer_id", F.lit("").alias("taste_chart"))
+    hashing = HashingTF(numFeatures=16 * LANDMARK_FILMS, inputCol="films", outputCol="features")
+    vectors = hashing.transform(profiles)
+    model = KMeans(k=groups, maxIter=8, distanceMeasure="cosine", seed=0).fit(vectors)
+    chart = F.concat(F.lit("taste "), F.col("prediction").cast("string")).alias("taste_chart")
+    return materialize(model.transform(vectors).select("customer_id", chart))
+
+
+def _charts(history: DataFrame, tastes: DataFrame) -> DataFrame:
     """Per chart and film: its `place`, and its `share` of the chart's choices."""
+    charts = F.array_compact(F.array(F.lit(CHAIN_CHART), _store_chart(), "taste_chart"))
     counts = materialize(
-        history.withColumn("chart", F.explode(F.array(F.lit(CHAIN_CHART), _store_chart())))
+        history.join(tastes, "customer_id", "left")
+        .withColumn("chart", F.explode(charts))
         .groupBy("chart", "film_id")
         .agg(F.count("*").alias("choices"))
     )
@@ -79,8 +105,8 @@ def _charts(history: DataFrame) -> DataFrame:
     )
 
 
-def _chart_weights(history: DataFrame) -> DataFrame:
-    """Per customer and each of their two charts: the `weight` with which they follow it."""
+def _chart_weights(history: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Per customer and each of their charts: the `weight` with which they follow it."""
     usual = F.max(F.struct("choices", "store_id"))
     customers = (
         history.groupBy("customer_id", "store_id")
@@ -92,8 +118,10 @@ def _chart_weights(history: DataFrame) -> DataFrame:
     # One imagined choice elsewhere keeps a short history from ruling out the chain's chart.
     loyalty = F.col("choices") / (F.col("seen_count") + 1)
     followed = F.create_map(_store_chart(), loyalty, F.lit(CHAIN_CHART), 1 - loyalty)
-    return customers.select(
-        "customer_id", "seen_count", F.explode(followed).alias("chart", "weight")
+    shared = F.map_concat(followed, F.create_map("taste_chart", F.lit(TASTE_WEIGHT)))
+    charts = F.explode(F.when(F.isnull("taste_chart"), followed).otherwise(shared))
+    return customers.join(tastes, "customer_id", "left").select(
+        "customer_id", "seen_count", charts.alias("chart", "weight")
     )
 
 
@@ -101,7 +129,7 @@ def _recommend(charts: DataFrame, weights: DataFrame, history: DataFrame, limit:
     candidates = first_unseen(
         charts, weights, history, reader="customer_id", chart="chart", item="film_id", k=limit
     )
-    # A customer has at most twice `limit` candidates, so one shuffle can serve both steps.
+    # A customer has at most three times `limit` candidates, so one shuffle can serve both steps.
     scores = (
         candidates.repartition("customer_id")
         .groupBy("customer_id", "film_id")

@@ -42,3 +42,14 @@ def test_customers_of_different_stores_get_different_films_first(spark, shop):
         shop.rental(customer_id=regular, inventory_id=shop.copy(local_hit, store_id))
     first = film_recommendation_model(spark, shop.write(), limit=1)
     assert {(1, northern), (3, southern)} <= set(listed(first, "customer_id", "film_id"))
+
+
+def test_customers_of_one_store_get_films_to_their_own_taste(spark, shop):
+    shelves = [[shop.copy(shop.film()) for _ in range(4)] for _ in range(2)]
+    newcomers = shop.customers(2)
+    for shelf, newcomer in zip(shelves, newcomers):
+        for customer_id in (newcomer, *shop.customers(3)):
+            for copy in shelf[:3] if customer_id == newcomer else shelf:
+                shop.rental(customer_id=customer_id, inventory_id=copy)
+    first = film_recommendation_model(spark, shop.write(), limit=1, taste_groups=2)
+    assert {(1, 4), (2, 8)} <= set(listed(first, "customer_id", "film_id"))
