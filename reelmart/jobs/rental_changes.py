@@ -158,7 +158,8 @@ def validate_changes(db: Tables) -> DataFrame:
     for link in RENTAL_LINKS:
         value, found = F.col(link.column), F.col(f"known_{link.column}")
         parents = db[link.parent].select(F.col(link.parent_key).alias(f"known_{link.column}"))
-        looked_up = looked_up.join(parents, value == found, "left")
+        # What a missing value finds is not looked at; the stand-in keeps such rows spread out.
+        looked_up = looked_up.join(parents, F.coalesce(value, "seq") == found, "left")
         checks += [
             (_is_write() & value.isNull(), f"{link.column}: missing"),
             (_is_write() & value.isNotNull() & found.isNull(), f"{link.column}: unknown"),

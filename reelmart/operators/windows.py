@@ -33,6 +33,8 @@ def with_row_number(
     rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1."""
+    if not group:
+        return _with_position(rows, name, order)
     return with_preceding_sum(rows, name, F.lit(1), order, group).withColumn(name, F.col(name) + 1)
 
 
@@ -80,6 +82,19 @@ def over_preceding(aggregate: Column, order: Order, group: Sequence[str]) -> Col
     return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def _with_position(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows without a window: these ids are already consecutive within each slice."""
+    sliced = materialize(in_slices(rows, order).withColumn(name, F.monotonically_increasing_id()))
+    earlier = F.zeroifnull(over_preceding(F.sum("_rows"), [SLICE], []))
+    shifts = (
+        sliced.groupBy(SLICE)
+        .agg(F.min(name).alias("_first"), F.count("*").alias("_rows"))
+        .select(SLICE, (earlier + 1 - F.col("_first")).alias("_shift"))
+    )
+    shifted = sliced.join(F.broadcast(shifts), SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
 def _with_preceding(
     sliced: DataFrame,
     name: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.frames import matching
 from reelmart.operators.skew import with_group_size
 from reelmart.plans import facts
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
 
@@ -68,4 +69,4 @@ def _counted_copies(db: Tables, how: str, film_id: int | None, store_id: int | N
     out = facts.open_rentals(db).select("inventory_id").distinct()
     copies = matching(facts.copies(db), film_id=film_id, store_id=store_id)
     chosen = copies.join(out, "inventory_id", how).select("film_id", "store_id", "inventory_id")
-    return with_group_size(chosen, "film_count", ["film_id", "store_id"])
+    return with_group_size(materialize(chosen), "film_count", ["film_id", "store_id"])
