@@ -70,7 +70,8 @@ def nearest_codes(
     for radius in range(widths[0] + 1):
         lookups = _lookups(searching.withColumn("reach", kth_distance), widths, radius)
         entries, lookups, key = salted_sides(index, lookups, ["segment", "key"], "code", is_hot)
-        found = _first_found(entries.join(lookups, key), widths, radius)
+        # Spark cannot foresee how many keys a query turns into, and might broadcast them all.
+        found = _first_found(entries.join(lookups.hint("merge"), key), widths, radius)
         known = searching.select("query_code", F.explode_outer("best").alias("match"))
         best = _least(known.unionByName(found), "query_code", "match", wanted)
         best = materialize(best.toDF("query_code", "best"))
