@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.warc import split_records
-from reelmart.llm.workspace import prompt_shuffle_cleanup
+from reelmart.llm.workspace import frugal_settings
 from reelmart.operators.skew import salted_join
 from reelmart.sources import files
 
@@ -30,7 +30,7 @@ def store_records(records: DataFrame, folder: str, crawl: str = "first") -> None
     payloads = parts.select("address", "payload").dropDuplicates(["address"])
     if files.exists(spark, f"{folder}/payloads"):
         payloads = payloads.join(_payloads(spark, folder), "address", "left_anti")
-    with prompt_shuffle_cleanup(spark):
+    with frugal_settings(spark):
         filled = payloads.where(F.length("payload") > 0)
         filled.write.parquet(f"{folder}/payloads", mode="append", compression="zstd")
         headers = parts.select("address", "head", "tail")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.llm import simple8b
 from reelmart.llm.tokens import ID, as_binary, map_token_ids
 from reelmart.llm.workers import ship_library
-from reelmart.llm.workspace import prompt_shuffle_cleanup
+from reelmart.llm.workspace import frugal_settings
 
 FRAME_START = b"S8BFRAME"
 FRAME_END = b"S8B-END\n"
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     frames = map_token_ids(ordered, vocabulary, end_id, _frame, "frame binary")
     # The text writer copies a string's bytes as they are, and adds the separator.
     writer = frames.select(F.col("frame").cast("string")).write
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with frugal_settings(docs.sparkSession):
         writer.option("maxRecordsPerFile", FRAMES_PER_FILE).text(
             folder, compression="none", lineSep=FRAME_END.decode()
         )

@@ -1,4 +1,4 @@
-"""Intermediate tables that give their disk space back as soon as an operator is done with them."""
+"""Keeping an operator's use of disk and memory small, and its names apart from the caller's."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,23 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.scratch import scratch_path, short_lived_scratch
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Drop a write's shuffle files when it ends, not at a later garbage collection, and hand Python a
+# few megabytes of text at a time, not ten thousand documents.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each write's shuffle files when it ends, not at a later garbage collection.
-
-    A session that has its own value for the setting keeps it.
-    """
-    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, apply those `FRUGAL_SETTINGS` that the session leaves unset."""
+    unset = [name for name in FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -34,7 +36,7 @@ def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         path = scratch_path(spark)
-        with short_lived_scratch(spark), prompt_shuffle_cleanup(spark):
+        with short_lived_scratch(spark), frugal_settings(spark):
             result = step(rows, *arguments, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(path)
