@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
 from reelmart.functions.dates import wall_clock
+from reelmart.operators.skew import crowded, salted_sides
 from reelmart.operators.top_k import first_unseen, top_per_group
-from reelmart.operators.windows import with_row_number
+from reelmart.operators.windows import over_preceding, with_row_number
 from reelmart.plans import facts
 from reelmart.session import map_concurrently
 from reelmart.sources.publishing import Output, OutputFolder
@@ -96,10 +97,18 @@ def _charts(history: DataFrame, tastes: DataFrame) -> DataFrame:
         .groupBy("chart", "film_id")
         .agg(F.count("*").alias("choices"))
     )
-    sizes = counts.groupBy("chart").agg(F.sum("choices").alias("all_choices"))
+    # All charts are numbered in one run; the window that finds their starts has a row per chart.
+    sizes = (
+        counts.groupBy("chart")
+        .agg(F.sum("choices").alias("all_choices"), F.count("*").alias("films"))
+        .withColumn("start", F.zeroifnull(over_preceding(F.sum("films"), ["chart"], [])))
+    )
+    placed = with_row_number(counts, "number", ["chart", F.desc("choices"), "film_id"])
+    is_long = crowded(counts, ["chart"])
+    placed, sizes, key = salted_sides(placed, materialize(sizes), ["chart"], "film_id", is_long)
     return (
-        with_row_number(counts, "place", [F.desc("choices"), "film_id"], ["chart"])
-        .join(materialize(sizes), "chart")
+        placed.join(sizes, key)
+        .withColumn("place", F.col("number") - F.col("start"))
         .withColumn("share", F.col("choices") / F.col("all_choices"))
         .select("chart", "film_id", "place", "share")
     )
