@@ -24,4 +24,5 @@ def test_campaigns_surround_the_peak_across_the_new_year(spark, shop, output):
         (1, 12, "build_up", "6.01", "-0.01", "Drama", 0),
     ]
     audiences = read_published(spark, output)["promotion_audiences"]
-    assert sorted(listed(audiences, "month", "email")) == [(n, "fan@example.org") for n in (3, 6)]
+    expected = [(month, "fan@example.org") for month in (3, 6, 7)]
+    assert sorted(listed(audiences, "month", "email")) == expected
