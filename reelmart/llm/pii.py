@@ -86,6 +86,7 @@ class Recognizer:
     """One kind of data: its pattern, the test of a match, its score and the words that raise it.
 
     Confirmed matches of a base kind are always reported. Those of other kinds need the score.
+    If a pattern `may_overrun` into the next words, a failing match is tried again without them.
     """
 
     kind: str
@@ -94,6 +95,13 @@ class Recognizer:
     score: float
     context: str
     is_base: bool = False
+    may_overrun: bool = False
+
+    def confirmed_part(self, match: str) -> str:
+        """The match if it passes the test, or else its longest allowed beginning that does."""
+        while match and not self.confirms(match):
+            match = match.rpartition(" ")[0] if self.may_overrun else ""
+        return match
 
 
 _MAIL_WORDS = "email mail contact write correo courriel"
@@ -124,6 +132,7 @@ RECOGNIZERS = (
         passes_mod_97,
         0.9,
         _BANK_WORDS,
+        may_overrun=True,
     ),
     # A card number that other digits follow or precede, such as its expiry date.
     Recognizer(
@@ -184,15 +193,15 @@ def mask_pii(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def spans_in(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """The personal data in a text, by kind in the order of `RECOGNIZERS` and then by start.
 
-    Each kind's matches are the leftmost that do not overlap, and one that fails its test is not
-    tried again in part. A span of another than a base kind is left out if earlier ones cover it.
+    A base kind's matches are the leftmost that do not overlap, and one that fails its test is not
+    tried again in part. A span of another kind is left out if earlier ones cover it.
     """
     spans, covered = [], bytearray(len(text))
     for recognizer, pattern in zip(RECOGNIZERS, _PATTERNS, strict=True):
-        for match in pattern.finditer(text):
-            if not recognizer.confirms(match[0]):
+        for match in pattern.finditer(text, overlapped=recognizer.may_overrun):
+            if not (part := recognizer.confirmed_part(match[0])):
                 continue
-            start, end = match.span()
+            start, end = match.start(), match.start() + len(part)
             score = _score(recognizer, text, start, end)
             if recognizer.is_base or (score >= min_score and 0 in covered[start:end]):
                 spans.append(Span(recognizer.kind, start, end, score, recognizer.is_base))

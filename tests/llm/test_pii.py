@@ -33,6 +33,10 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("1.2.3.256.7", []),
         ("to GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("to GB83 WEST 1234 5698 7654 32.", []),
+        ("BE68 5390 0754 7034 BIC GKCC", [("iban", "BE68 5390 0754 7034")]),
+        ("BE69 5390 0754 7034 BIC GKCC", []),
+        ("RE12 GB82 WEST 1234 5698 7654 32", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("BE68539007547034 BE68539007547034", [("iban", "BE68539007547034")] * 2),
         ("Call (212) 555-0142", [("local_phone", "(212) 555-0142")]),
         ("Item (212) 555-0142", []),
         ("Call about order 212-555-0142", []),
@@ -53,7 +57,7 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it():
     assert [span.score for text in texts for span in pii.spans_in(text)] == [0.9, 0.6, 0.3]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "a.", "+1(", ":", "a(at)"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "a.", "+1(", ":", "a(at)", "AB12"])
 def test_a_long_run_is_scanned_to_its_end(unit):
     assert ("email", "jo@example.org") in found(unit * 200_000 + " jo@example.org")
 
