@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import document_key
-from reelmart.llm.workspace import keeps_only_result
+from reelmart.llm.workspace import keeps_only_result, unused_name
 from reelmart.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -21,6 +21,7 @@ DICTIONARY_WORDS = 4000
 NEIGHBOUR_CHARS = 40
 TREES = 40
 TREE_DEPTH = 10
+MASK = "<SECRET>"
 
 # What a candidate looks like: a private key, the password in a URL, an assigned value or a long
 # token. No repetition gives characters back, so a text of any length is scanned once.
@@ -76,22 +77,57 @@ def find_secrets(
     return model.score(find_candidates(docs, path_column)).where(F.col("score") >= min_score)
 
 
-@keeps_only_result
+def mask_secrets(
+    docs: DataFrame, model: SecretModel, path_column: str = "source", min_score: float = 0.5
+) -> DataFrame:
+    """`docs` with the value of each finding of `find_secrets` replaced by "<SECRET>".
+
+    Every row and every other column stays, and a null text stays null.
+    """
+    name = unused_name(docs, "found")
+    found, key = F.col(name), F.struct("document", "path").alias("key")
+    verdict = F.struct("start", (F.col("score") >= min_score).alias("is_secret"))
+    leaking = (
+        model.score(_keyed_candidates(docs, path_column))
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(verdict))["is_secret"].alias("is_secret"))
+        .where(F.array_contains("is_secret", True))
+        .select(F.struct("*").alias(name))
+    )
+
+    def masked(match: Column, is_secret: Column) -> Column:
+        return F.when(is_secret, F.concat(_lead(match), F.lit(MASK))).otherwise(match)
+
+    matches, gaps = _matches_and_gaps(F.col("text"))
+    matches = F.zip_with(matches, found.is_secret, masked)
+    parts = F.zip_with(gaps, matches, lambda gap, match: F.concat_ws("", gap, match))
+    text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(parts, ""))
+    own_key = F.struct(document_key().alias("document"), F.col(path_column).alias("path"))
+    joined = docs.join(materialize(leaking), own_key == found.key, "left")
+    return joined.withColumn("text", text).drop(name)
+
+
 def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Everything in the whole texts that could be a secret, without overlaps.
 
     Gives `doc_id`, `path`, `start` and `end` (code points, end exclusive), the `value`, and the
     text just `before` and `after` it. Null and empty texts have none, and repeated rows count once.
     """
-    text, pattern = F.col("text"), F.lit(CANDIDATE)
-    cut = docs.where(text.rlike(CANDIDATE)).select(
+    candidates = _keyed_candidates(docs, path_column)
+    return candidates.select("document.doc_id", *candidates.drop("document").columns)
+
+
+@keeps_only_result
+def _keyed_candidates(docs: DataFrame, path_column: str) -> DataFrame:
+    whole_matches, gaps = _matches_and_gaps(F.col("text"))
+    cut = docs.where(F.col("text").rlike(CANDIDATE)).select(
         document_key().alias("document"),
         F.col(path_column).alias("path"),
-        F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.split(text, pattern).alias("gap"),
+        whole_matches.alias("match"),
+        gaps.alias("gap"),
     )
     following = F.slice("gap", 2, F.size("match")).alias("next_gap")
-    lead = F.regexp_extract("match", _LEAD, 0)
+    lead = _lead(F.col("match"))
     matches = (
         cut.select("document", "path", F.posexplode(F.arrays_zip("match", "gap", following)))
         .select("document", "path", "pos", "col.*")
@@ -110,7 +146,7 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("document", "path").orderBy("pos"))
     start = (F.col("end") - F.length("value")).alias("start")
     placed = matches.withColumn("end", end)
-    return placed.select("document.doc_id", "path", start, "end", "value", "before", "after")
+    return placed.select("document", "path", start, "end", "value", "before", "after")
 
 
 def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -177,6 +213,16 @@ def candidate_features(dictionary: Iterable[str]) -> dict[str, Column]:
     }
 
 
+def _matches_and_gaps(text: Column) -> tuple[Column, Column]:
+    """A text's matches of `CANDIDATE`, and what lies before, between and after them."""
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), 0), F.split(text, F.lit(CANDIDATE))
+
+
+def _lead(match: Column) -> Column:
+    """What a match has in front of its value."""
+    return F.regexp_extract(match, _LEAD, 0)
+
+
 def _features(dictionary: Iterable[str]) -> Column:
     values = (feature.cast("double") for feature in candidate_features(dictionary).values())
     return array_to_vector(F.array(*values)).alias("features")
