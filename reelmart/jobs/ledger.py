@@ -14,9 +14,6 @@ from reelmart.sources.layout import Layout, buckets_for
 from reelmart.sources.publishing import Output, OutputFolder, read_published
 from reelmart.sources.tables import Source, Tables, open_tables
 
-# A copy counts as lost once it is overdue by more than this many times the days allowed.
-LOST_AFTER_DURATIONS = 2
-
 
 def rental_ledger(
     spark: SparkSession, source: Source, output: Output = None, *, as_of: date = SNAPSHOT_DATE
@@ -54,11 +51,10 @@ def _entries(db: Tables, as_of: date) -> DataFrame:
     allowed = F.col("rental_duration").cast("bigint")
     days_over = days_between("rental_date", F.coalesce("return_date", wall_clock(as_of))) - allowed
     overdue = F.when(days_over < 0, 0).otherwise(days_over)
-    is_lost = overdue > LOST_AFTER_DURATIONS * allowed
     charges = {
         "rent_fee": to_cents("rental_rate"),
         "late_fee": overdue * LATE_FEE_CENTS_PER_DAY,
-        "replacement_charge": is_lost.cast("int") * to_cents("replacement_cost"),
+        "replacement_charge": facts.replacement_cents(overdue),
     }
     return (
         db.rental.join(facts.takings_per_rental(db), "rental_id", "left")

@@ -9,13 +9,10 @@ from reelmart.functions.columns import first_match
 from reelmart.functions.dates import day_of, days_until
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.plans import facts
-from reelmart.policy import LATE_FEE_CENTS_PER_DAY, SNAPSHOT_DATE
+from reelmart.policy import LATE_FEE_CENTS_PER_DAY, LOST_AFTER_DURATIONS, SNAPSHOT_DATE
 from reelmart.sources.publishing import Output, OutputFolder
 from reelmart.sources.tables import Source, Tables, open_tables
 
-# A copy is charged as lost once it is overdue by more than this many rental periods.
-PERIODS_UNTIL_LOST = 2
-
 
 def overdue_notices(
     spark: SparkSession, source: Source, output: Output = None, *, as_of: date = SNAPSHOT_DATE
@@ -33,7 +30,7 @@ def overdue_notices(
 def notices_on(db: Tables, day: date) -> DataFrame:
     """The notices to send on a day, for rentals whose customer, copy and film are known."""
     overdue, allowed = F.col("days_overdue"), F.col("rental_duration").cast("bigint")
-    is_lost = overdue > allowed * PERIODS_UNTIL_LOST
+    is_lost = overdue > allowed * LOST_AFTER_DURATIONS
     notice = first_match([(overdue == -1, "reminder"), (is_lost, "replace")], "overdue")
     replacement = F.when(notice == "replace", to_cents("replacement_cost")).otherwise(0)
     return (

@@ -17,8 +17,8 @@ from reelmart.operators.constraints import repeated_keys
 from reelmart.operators.frames import small_table
 from reelmart.operators.keys import rekeyed, set_null, with_new_keys
 from reelmart.sources.layout import buckets_for, trade_layouts
-from reelmart.sources.publishing import Draft, Output, OutputFolder
-from reelmart.sources.schema import FOREIGN_KEYS, RENTAL, RENTAL_MARKS, RENTAL_VALUES
+from reelmart.sources.publishing import Draft, Output, OutputFolder, Version
+from reelmart.sources.schema import FOREIGN_KEYS, PAYMENT, RENTAL, RENTAL_MARKS, RENTAL_VALUES
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import Source, Tables, open_tables
 
@@ -127,7 +127,8 @@ def upsert_with_last_update(
     latest = latest_per_key(writes.select("seq", "rental_id", *RENTAL_VALUES), RENTAL.key, "seq")
     stamped = latest.withColumn("last_update", wall_clock(run_time))
     merged = merge_stamped(db.rental, stamped, RENTAL.key)
-    return OutputFolder(spark, output).publish({"rental": merged})["rental"]
+    published = _publish_trade(OutputFolder(spark, output), db, {"rental": merged})
+    return published["rental"].drop(RENTAL.month_column)
 
 
 def delete_rentals_set_null(
@@ -143,7 +144,8 @@ def delete_rentals_set_null(
         "rental": db.rental.join(deleted, "rental_id", "left_anti"),
         "payment": set_null(db.payment, "rental_id", deleted),
     }
-    return OutputFolder(spark, output).publish(tables)["payment"]
+    published = _publish_trade(OutputFolder(spark, output), db, tables)
+    return published["payment"].drop(PAYMENT.month_column)
 
 
 def validate_changes(db: Tables) -> DataFrame:
@@ -191,6 +193,13 @@ def _yield_claimed_ids(db: Tables) -> Tables:
     return db.replacing(**{name: rekeyed(db[name], "rental_id", moves) for name in tables})
 
 
+def _publish_trade(folder: OutputFolder, db: Tables, tables: dict[str, DataFrame]) -> Version:
+    """Publish rentals or payments by month and in buckets, as an installed database has them."""
+    draft = folder.draft()
+    draft.put_all(tables, trade_layouts(buckets_for(db.payment)))
+    return draft.publish()
+
+
 def _existing_rentals(db: Tables, changes: DataFrame) -> DataFrame:
     """The ids in `rental` that the changes name, stored so that Spark knows how few they are."""
     named = changes.select("rental_id").distinct()

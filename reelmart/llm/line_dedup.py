@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from reelmart.llm.documents import document_key
 from reelmart.llm.words import WORD, distinct_words
 from reelmart.llm.workspace import keeps_only_result, unused_name
-from reelmart.operators.frames import constant_array
 from reelmart.operators.skew import crowded, salted_join, salted_sides
 from reelmart.operators.windows import with_row_number
 from reelmart.sources.scratch import materialize
@@ -33,6 +32,8 @@ COUNT_SLOTS = 1 << 20
 FIRST_PARTNERS = 8
 PARTNER_GROWTH = 32
 
+_LEVELS = 128
+_HASH_BITS = 24
 _PARITIES = ["odd_parity", "parity"]
 _SET = ["digest", *_PARITIES]
 _FILTERED_ON = [*_PARITIES, "line", "size"]
@@ -120,46 +121,52 @@ class _Threshold:
 
 
 def _commonness(docs: DataFrame) -> Column:
-    """For each hash slot, how often its words stand between spaces, on a log scale up to 127."""
+    """For each hash slot, how often its words stand between spaces, on a log scale up to 127.
+
+    The levels are shifted above a key's hash bits. As the result of a subquery, they reach the
+    tasks as one block of 4 MB; a literal would be a million objects for each task to rebuild.
+    """
     lines = docs.select(F.explode(_lines(F.col("text"))).alias("content"))
     spaced = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    counts = spaced.groupBy(_slot(F.col("word")).alias("slot")).count()
-    scaled = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    table = [0] * COUNT_SLOTS
-    for level, slots in counts.groupBy(scaled).agg(F.collect_list("slot")).collect():
-        for number in slots:
-            table[number] = level
-    return constant_array(table, "tinyint")
+    every_slot = docs.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int").alias("slot"))
+    counts = every_slot.union(spaced.select(_slot(F.col("word")))).groupBy("slot").count()
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(_LEVELS - 1))
+    by_slot = F.sort_array(F.collect_list((F.col("slot") * _LEVELS + level).cast("int")))
+    levels = F.transform(by_slot, lambda entry: F.shiftleft(entry % _LEVELS, _HASH_BITS))
+    return counts.agg(levels).scalar()
 
 
 def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
-    """What the filters need to know of each line that has a word."""
+    """What the filters need to know of each line that has a word.
+
+    A word's key is its commonness followed by bits of its hash. Words with one key stay apart in
+    the list, so they can only add candidates.
+    """
     commonness = _commonness(docs)
 
     def rarity_key(word: Column) -> Column:
         # Spark sorts numbers much faster when it knows that none is null.
-        level = F.coalesce(F.get(commonness, _slot(word)).cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.coalesce(F.get(commonness, _slot(word)), F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(F.hash(word), 32 - _HASH_BITS))
 
     def parity(flips: str) -> Column:
         """A bitmap in which each word flips one bit, or none where `flips` is 0."""
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flips}, hash(key)))")
+        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flips}, key))")
 
     size = F.size("words").cast("long")
-    prefix = F.slice("keys", 1, bar.prefix_length(size))
     return (
         docs.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "content"))
         .where(F.col("content").rlike(WORD))
-        .select("document", "number", distinct_words(F.col("content")).alias("words"))
+        .select("*", distinct_words(F.col("content")).alias("words"))
         .select("*", F.sort_array(F.transform("words", rarity_key)).alias("keys"))
         .select(
             F.monotonically_increasing_id().alias("line"),
             F.struct("document", "number").alias("place"),
-            F.xxhash64("keys").alias("digest"),
-            parity("key & 1").alias("odd_parity"),
+            F.xxhash64("content").alias("digest"),
+            parity("bigint(getbit(key, 6))").alias("odd_parity"),
             parity("1L").alias("parity"),
             size.alias("size"),
-            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            F.slice("keys", 1, bar.prefix_length(size)).alias("prefix"),
         )
     )
 

@@ -1,5 +1,6 @@
 """What customers owe, and who has earned a reward."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.columns import totals
-from reelmart.functions.dates import month_label, month_start, wall_clock
+from reelmart.functions.dates import days_between, month_label, month_start, wall_clock
 from reelmart.functions.money import from_cents, to_cents
 from reelmart.operators.frames import matching, union_all
 from reelmart.plans import facts
@@ -27,21 +28,29 @@ def get_customer_balance(
     *,
     effective: datetime = datetime(2005, 12, 31, 23, 59, 59),
     customer_id: int | None = None,
+    charge_lost_copies: bool = False,
 ) -> DataFrame:
-    """What every customer, or the given one, owes for bookings up to and including a moment."""
+    """What every customer, or the given one, owes for bookings up to and including a moment.
+
+    With `charge_lost_copies`, the balance includes `replacements`: the price of each copy that by
+    then was overdue for long enough to count as lost, even if it came back.
+    """
     db = open_tables(spark, source)
+    bookings, owed = BOOKINGS, _owed()
+    if charge_lost_copies:
+        bookings, owed = [*BOOKINGS, "replacements"], owed + F.col("replacements")
     booked = (
-        ledger(db)
+        ledger(db, lost_by=effective if charge_lost_copies else None)
         .where(F.col("month") <= month_start(effective))
         .where(F.col("booked_at") <= wall_clock(effective))
         .groupBy("customer_id")
-        .agg(*totals(*BOOKINGS))
+        .agg(*totals(*bookings))
     )
     return (
         matching(db.renter.select("customer_id"), customer_id=customer_id)
         .join(booked, "customer_id", "left")
-        .fillna(0, BOOKINGS)
-        .select("customer_id", *_amounts(), from_cents(_owed()).alias("balance"))
+        .fillna(0, bookings)
+        .select("customer_id", *_amounts(bookings), from_cents(owed).alias("balance"))
     )
 
 
@@ -97,15 +106,14 @@ def rewardee_count(
     return rewardees.agg(month.alias("month"), F.count("*").alias("rewardees"))
 
 
-def ledger(db: Tables) -> DataFrame:
+def ledger(db: Tables, lost_by: datetime | None = None) -> DataFrame:
     """One row per charge or payment: `customer_id`, `booked_at`, `month` and `BOOKINGS` in cents.
 
     A rental is booked at checkout, together with the whole late fee it turns out to earn. Open
-    rentals earn no late fee, and no replacement cost is ever booked.
+    rentals earn no late fee. `lost_by` adds `replacements` for the copies lost by that moment.
     """
-    terms = facts.copies_with_film(db, "rental_rate", "rental_duration").withColumn(
-        "rent_fees", to_cents("rental_rate")
-    )
+    terms = facts.copies_with_film(db, "rental_rate", "rental_duration", "replacement_cost")
+    terms = terms.withColumn("rent_fees", to_cents("rental_rate"))
     rentals = db.with_month("rental").withColumn("days_kept", facts.days_kept())
     charges = rentals.join(terms, "inventory_id").select(
         "customer_id",
@@ -113,6 +121,7 @@ def ledger(db: Tables) -> DataFrame:
         "month",
         "rent_fees",
         (facts.days_late() * LATE_FEE_CENTS_PER_DAY).alias("late_fees"),
+        *([_replacements(lost_by)] if lost_by else []),
     )
     payments = db.with_month("payment").select(
         "customer_id",
@@ -123,9 +132,15 @@ def ledger(db: Tables) -> DataFrame:
     return union_all([charges, payments]).fillna(0, BOOKINGS)
 
 
+def _replacements(moment: datetime) -> Column:
+    days_out = days_between("rental_date", F.least("return_date", wall_clock(moment)))
+    overdue = F.greatest(days_out.cast("bigint") - F.col("rental_duration"), F.lit(0))
+    return facts.replacement_cents(overdue).alias("replacements")
+
+
 def _owed() -> Column:
     return F.col("rent_fees") + F.col("late_fees") - F.col("payments")
 
 
-def _amounts() -> list[Column]:
-    return [from_cents(name).alias(name) for name in BOOKINGS]
+def _amounts(bookings: Sequence[str] = BOOKINGS) -> list[Column]:
+    return [from_cents(name).alias(name) for name in bookings]

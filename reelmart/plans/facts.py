@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.columns import ColumnOrName, totals
 from reelmart.functions.dates import day_of, days_between, month_label, month_of
-from reelmart.functions.money import sum_cents
+from reelmart.functions.money import sum_cents, to_cents
 from reelmart.functions.text import full_name
+from reelmart.policy import LOST_AFTER_DURATIONS
 from reelmart.sources.tables import Tables, shared
 
 
@@ -42,6 +43,12 @@ def days_late() -> Column:
     return F.greatest(F.col("days_kept").cast("bigint") - F.col("rental_duration"), F.lit(0))
 
 
+def replacement_cents(days_overdue: Column) -> Column:
+    """The film's `replacement_cost` if a copy that is overdue so long counts as lost, else 0."""
+    is_lost = days_overdue > LOST_AFTER_DURATIONS * F.col("rental_duration").cast("bigint")
+    return is_lost.cast("int") * to_cents("replacement_cost")
+
+
 def trade_before(db: Tables, day: date) -> Tables:
     """The tables with only the rentals and payments dated before a day."""
     return db.replacing(rental=db.dated("rental", end=day), payment=db.dated("payment", end=day))

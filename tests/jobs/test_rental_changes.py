@@ -69,6 +69,18 @@ def test_deleting_publishes_both_tables(spark, tables, output):
     published = read_published(spark, output)
     assert sorted(listed(published["rental"], "rental_id")) == [1, 2]
     assert keyed(published["payment"], "payment_id", "rental_id") == {1: 1, 2: 2, 3: None}
+    assert {folder.name for folder in output.glob("*/*/*_month=*")} == {
+        "rental_month=2005-05-01",
+        "payment_month=2005-05-01",
+    }
+
+
+def test_merged_rentals_are_stored_by_month_even_without_a_date(spark, shop, output):
+    shop.rental(rental_date="2005-05-01")
+    shop.add("rental_changes", op="insert", rental_id=2, rental_date=None)
+    merged = rental_changes.upsert_with_last_update(spark, shop.write(), output)
+    assert keyed(merged, "rental_id", "rental_date") == {1: STORED, 2: None}
+    assert len(list(output.glob("rental/*/rental_month=*"))) == 2
 
 
 def test_a_growing_log_can_be_applied_to_the_jobs_own_output(spark, shop, output):

@@ -23,6 +23,31 @@ def test_a_balance_has_late_fees_only_for_returned_rentals(spark, shop):
     assert keyed(statements, "month", "closing_balance") == {"2005-05": "2.00", "2005-07": "-1.00"}
 
 
+def test_lost_copies_are_charged_only_on_request_and_only_once_lost(spark, shop):
+    shop.copy(shop.film(rental_rate="1.00", rental_duration=3, replacement_cost="20.00"))
+    trips = [
+        ("2005-05-22", None),
+        ("2005-05-21", None),
+        ("2005-05-01", "2005-05-11"),
+        ("2005-05-30", "2005-06-12"),
+    ]
+    for customer_id, (out, back) in zip(shop.customers(5), trips):
+        shop.rental("1.00", customer_id=customer_id, rental_date=out, return_date=back)
+    tables, effective = shop.write(), datetime(2005, 5, 31)
+
+    charged = accounts.get_customer_balance(
+        spark, tables, effective=effective, charge_lost_copies=True
+    )
+    assert keyed(charged, "customer_id", "replacements", "balance") == {
+        1: ("0.00", "0.00"),
+        2: ("20.00", "20.00"),
+        3: ("20.00", "27.00"),
+        4: ("0.00", "10.00"),
+        5: ("0.00", "0.00"),
+    }
+    assert "replacements" not in accounts.get_customer_balance(spark, tables).columns
+
+
 def test_a_reward_needs_both_minimums_strictly_exceeded_within_the_month(spark, shop):
     first, last = "2005-12-01", "2005-12-31 23:59:59.999999"
     payments = [
