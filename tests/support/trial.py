@@ -48,6 +48,7 @@ HOT_COLUMNS = {
     "payment": ["customer_id", "rental_id", "staff_id"],
     "inventory": ["film_id", "store_id"],
     "film_category": ["category"],
+    "film_actor": ["actor_id"],
     "renter": ["store_id", "address_id"],
     "address": ["country"],
     "rental_changes": ["rental_id", "inventory_id", "customer_id"],
