@@ -10,9 +10,10 @@ without scoring every customer against every film.
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.columns import totals
 from reelmart.functions.dates import wall_clock
@@ -29,8 +30,8 @@ CHAIN_CHART = "chain"
 
 TASTE_GROUPS = 16
 TASTE_WEIGHT = 0.6
-# Tastes are compared on this many of the most chosen films, as few customers share any other.
-LANDMARK_FILMS = 512
+# Every film is hashed to one of this many slots, so a taste has one width for any catalogue.
+TASTE_SLOTS = 8192
 
 
 def film_recommendation_model(
@@ -74,20 +75,37 @@ def _store_chart() -> Column:
 
 
 def _tastes(history: DataFrame, groups: int) -> DataFrame:
-    """The `taste_chart` of each customer who chose a landmark film, by k-means on their angles."""
-    popularity = history.groupBy("film_id").count()
-    landmarks = popularity.orderBy(F.desc("count"), "film_id").limit(LANDMARK_FILMS)
-    chosen = history.join(F.broadcast(landmarks), "film_id").groupBy("customer_id")
-    profiles = materialize(chosen.agg(F.collect_list("film_id").alias("films")))
-    if profiles.isEmpty():
-        return profiles.select("customer_id", F.lit("").alias("taste_chart"))
-    hashing = HashingTF(numFeatures=16 * LANDMARK_FILMS, inputCol="films", outputCol="features")
-    vectors = hashing.transform(profiles)
+    """The `taste_chart` of each customer with a history, by k-means on their vectors' angles."""
+    vectors = materialize(_taste_vectors(history))
+    if vectors.isEmpty():
+        return vectors.select("customer_id", F.lit("").alias("taste_chart"))
     model = KMeans(k=groups, maxIter=8, distanceMeasure="cosine", seed=0).fit(vectors)
     chart = F.concat(F.lit("taste "), F.col("prediction").cast("string")).alias("taste_chart")
     return materialize(model.transform(vectors).select("customer_id", chart))
 
 
+def _taste_vectors(history: DataFrame) -> DataFrame:
+    """Per customer, `features`: a sparse vector that counts all their choices by slot."""
+    slot = F.pmod(F.hash("film_id"), F.lit(TASTE_SLOTS)).alias("slot")
+    # Counting first keeps even a shared account's list within the number of slots.
+    profiles = (
+        history.groupBy("customer_id", slot)
+        .agg(F.count("*").cast("double").alias("choices"))
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "choices"))).alias("slots"))
+    )
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(TASTE_SLOTS).alias("size"),
+        F.col("slots.slot").alias("indices"),
+        F.col("slots.choices").alias("values"),
+    )
+    # Spark has no function that makes a sparse vector, but parses one without leaving the JVM.
+    stored = F.to_json(F.struct(sparse.alias("features")))
+    parsed = F.from_json(stored, StructType().add("features", VectorUDT()))
+    return profiles.select("customer_id", parsed["features"].alias("features"))
+
+
 def _charts(history: DataFrame, tastes: DataFrame) -> DataFrame:
     """Per chart and film: its `place`, and its `share` of the chart's choices."""
     charts = F.array_compact(F.array(F.lit(CHAIN_CHART), _store_chart(), "taste_chart"))

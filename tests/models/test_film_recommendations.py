@@ -53,3 +53,16 @@ def test_customers_of_one_store_get_films_to_their_own_taste(spark, shop):
                 shop.rental(customer_id=customer_id, inventory_id=copy)
     first = film_recommendation_model(spark, shop.write(), limit=1, taste_groups=2)
     assert {(1, 4), (2, 8)} <= set(listed(first, "customer_id", "film_id"))
+
+
+def test_customers_of_rarely_chosen_films_get_films_to_their_own_taste(spark, shop, output):
+    hits, rarities = ([shop.copy(shop.film()) for _ in range(size)] for size in (520, 4))
+    newcomer, collector, *regulars = shop.customers(5)
+    rented = {newcomer: rarities[:3], collector: rarities, **dict.fromkeys(regulars, hits)}
+    for customer_id, copies in rented.items():
+        for copy in copies:
+            shop.rental(customer_id=customer_id, inventory_id=copy)
+    first = film_recommendation_model(spark, shop.write(), output, limit=1, taste_groups=2)
+    tastes = read_published(spark, output)["chart_weights"].where("chart like 'taste %'")
+    assert sorted(listed(tastes, "customer_id")) == sorted(rented)
+    assert (newcomer, 524) in listed(first, "customer_id", "film_id")
