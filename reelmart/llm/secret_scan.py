@@ -27,17 +27,26 @@ MASK = "<SECRET>"
 # token. No repetition gives characters back, so a text of any length is scanned once.
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
 _URL_USER = r"://[^\s:/@]{1,64}+:"
-_ASSIGNMENT = r"""[:=]>?+[ \t]{0,8}+["']?+"""
+_URL_PASSWORD = rf"{_URL_USER}[^\s/@]{{3,}}+(?=@)"
+_OPENING = r""">?+[ \t]{0,8}+["']?+"""
+_ASSIGNMENT = rf"[:=]{_OPENING}"
+_VALUE = r"""(?!//)[^\s"',;]{6,}+"""
+# Any value but a URL whose password is a candidate of its own.
+_PLAIN_VALUE = rf"(?![\w+.-]{{1,32}}+{_URL_PASSWORD}){_VALUE}"
 _TOKEN_CHAR = r"[A-Za-z0-9+/_-]"
+# A long name looks like a token, so an "=" that a value follows is left to that value.
+_PADDING = rf"""(?:=(?!["']?+{_PLAIN_VALUE})){{0,2}}+"""
 CANDIDATE = "|".join(
     [
         _PRIVATE_KEY,
-        rf"{_URL_USER}[^\s/@]{{3,}}+(?=@)",
-        rf"""{_ASSIGNMENT}(?!//)[^\s"',;]{{6,}}+""",
-        rf"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{20,}}+(?:\.{_TOKEN_CHAR}{{10,}}+){{0,2}}+={{0,2}}+",
+        _URL_PASSWORD,
+        _ASSIGNMENT + _VALUE,
+        # The sign may also end the candidate before, as in `env: NAME="value"`.
+        rf"""(?=[> \t"'])(?<=[:=]){_OPENING}{_PLAIN_VALUE}""",
+        rf"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{20,}}+(?:\.{_TOKEN_CHAR}{{10,}}+){{0,2}}+{_PADDING}",
     ]
 )
-_LEAD = rf"\A(?:{_URL_USER}|{_ASSIGNMENT})?"
+_LEAD = rf"\A(?:{_URL_USER}|[:=]?+{_OPENING})"
 
 # Published prefixes of access keys and tokens.
 _KEY_PREFIXES = r"\A(AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|xox[abp]-|[sr]k_live_|eyJ|-----)"
@@ -111,7 +120,8 @@ def find_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Everything in the whole texts that could be a secret, without overlaps.
 
     Gives `doc_id`, `path`, `start` and `end` (code points, end exclusive), the `value`, and the
-    text just `before` and `after` it. Null and empty texts have none, and repeated rows count once.
+    text just `before` and `after` it, other candidates included. Null and empty texts have none,
+    and repeated rows count once.
     """
     candidates = _keyed_candidates(docs, path_column)
     return candidates.select("document.doc_id", *candidates.drop("document").columns)
@@ -127,7 +137,7 @@ def _keyed_candidates(docs: DataFrame, path_column: str) -> DataFrame:
         gaps.alias("gap"),
     )
     following = F.slice("gap", 2, F.size("match")).alias("next_gap")
-    lead = _lead(F.col("match"))
+    lead, width = _lead(F.col("match")), F.lit(NEIGHBOUR_CHARS)
     matches = (
         cut.select("document", "path", F.posexplode(F.arrays_zip("match", "gap", following)))
         .select("document", "path", "pos", "col.*")
@@ -138,14 +148,25 @@ def _keyed_candidates(docs: DataFrame, path_column: str) -> DataFrame:
             "pos",
             (F.length("gap") + F.length("match")).alias("advance"),
             F.substr("match", F.length(lead) + 1).alias("value"),
-            F.right(F.concat("gap", lead), F.lit(NEIGHBOUR_CHARS)).alias("before"),
-            F.left("next_gap", F.lit(NEIGHBOUR_CHARS)).alias("after"),
+            F.right(F.concat("gap", lead), width).alias("before"),
+            F.left("next_gap", width).alias("after"),
+            F.right(F.concat("gap", "match"), width).alias("tail"),
+            F.left(F.concat("match", "next_gap"), width).alias("head"),
         )
         .distinct()
     )
-    end = F.sum("advance").over(Window.partitionBy("document", "path").orderBy("pos"))
+    in_order = Window.partitionBy("document", "path").orderBy("pos")
+    # No match is empty, so as many neighbours as characters always fill the width.
+    tails = F.collect_list("tail").over(in_order.rowsBetween(-NEIGHBOUR_CHARS, -1))
+    heads = F.collect_list("head").over(in_order.rowsBetween(1, NEIGHBOUR_CHARS))
+    placed = matches.withColumns(
+        {
+            "end": F.sum("advance").over(in_order),
+            "before": F.right(F.concat_ws("", tails, "before"), width),
+            "after": F.left(F.concat_ws("", "after", heads), width),
+        }
+    )
     start = (F.col("end") - F.length("value")).alias("start")
-    placed = matches.withColumn("end", end)
     return placed.select("document", "path", start, "end", "value", "before", "after")
 
 
