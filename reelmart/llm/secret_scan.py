@@ -3,7 +3,7 @@
 Everything runs in Spark's own functions and its DataFrame-based forest.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.documents import document_key
 from reelmart.llm.workspace import keeps_only_result, unused_name
+from reelmart.operators.frames import small_table
 from reelmart.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
-DICTIONARY_WORDS = 4000
+SHORTEST_WORD = 3
+LONGEST_WORD = 12
 NEIGHBOUR_CHARS = 40
 TREES = 40
 TREE_DEPTH = 10
@@ -62,12 +64,15 @@ CODE_WORDS = """
     user value your
 """.split()
 
+# A short list of words, or a table of any size as `corpus_dictionary` makes it.
+Dictionary = Sequence[str] | DataFrame
+
 
 @dataclass(frozen=True)
 class SecretModel:
     """A dictionary and the forest trained with it. Without a forest, every candidate scores 1."""
 
-    dictionary: Sequence[str]
+    dictionary: Dictionary
     forest: RandomForestClassificationModel | None
 
     def score(self, candidates: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ class SecretModel:
         if self.forest is None:
             return candidates.withColumn("score", F.lit(1.0))
         row = F.struct(*candidates.drop("score").columns).alias("row")
-        judged = self.forest.transform(candidates.select(row, _features(self.dictionary)))
+        judged = self.forest.transform(_features(candidates, self.dictionary, row))
         return judged.select("row.*", vector_to_array("probability")[1].alias("score"))
 
 
@@ -170,16 +175,18 @@ def _keyed_candidates(docs: DataFrame, path_column: str) -> DataFrame:
     return placed.select("document", "path", start, "end", "value", "before", "after")
 
 
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The `size` most common lower-case words of 3 to 12 letters in all texts, and `CODE_WORDS`."""
-    word = F.explode(F.regexp_extract_all("text", F.lit(r"\b[a-z]{3,12}+\b"), 0)).alias("word")
-    common = docs.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return sorted({*CODE_WORDS, *(row.word for row in common.collect())})
+@keeps_only_result
+def corpus_dictionary(docs: DataFrame) -> DataFrame:
+    """Every lower-case `word` of 3 to 12 letters in the texts, and `CODE_WORDS`, once each."""
+    pattern = F.lit(rf"\b[a-z]{{{SHORTEST_WORD},{LONGEST_WORD}}}+\b")
+    words = docs.select(F.explode(F.regexp_extract_all("text", pattern, 0)).alias("word"))
+    code_words = small_table(docs.sparkSession, [(word,) for word in CODE_WORDS], "word string")
+    return words.union(code_words).distinct()
 
 
 def train_secret_model(
     findings: DataFrame,
-    dictionary: Sequence[str],
+    dictionary: Dictionary,
     max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = 0,
 ) -> SecretModel:
@@ -195,13 +202,16 @@ def train_secret_model(
     if sample.select("is_secret").distinct().count() < 2:
         return SecretModel(dictionary, None)
     label = F.col("is_secret").cast("double").alias("label")
-    examples = sample.select(_features(dictionary), label)
+    examples = _features(sample, dictionary, label)
     trainer = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=seed)
     return SecretModel(dictionary, trainer.fit(materialize(examples)))
 
 
-def candidate_features(dictionary: Iterable[str]) -> dict[str, Column]:
-    """What the forest sees of a candidate, by name."""
+def candidate_features(dictionary: Dictionary) -> dict[str, Column]:
+    """What the forest sees of a candidate, by name.
+
+    A list of words is matched in place. For a table, the rows come from `with_covered_letters`.
+    """
     value, before, after, path = (
         F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")
     )
@@ -213,6 +223,10 @@ def candidate_features(dictionary: Iterable[str]) -> dict[str, Column]:
     def mentions(text: Column, words: str) -> Column:
         return text.rlike(f"(?i){words}")
 
+    if isinstance(dictionary, DataFrame):
+        coverage = F.col("covered_letters") / length
+    else:
+        coverage = share(_longest_word_pattern(sorted(dictionary)), F.lower(value))
     return {
         "length": F.length(value),
         "digits": share("[0-9]"),
@@ -222,7 +236,7 @@ def candidate_features(dictionary: Iterable[str]) -> dict[str, Column]:
         "case_transitions": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "symbol_transitions": share("[A-Za-z0-9](?=[^A-Za-z0-9])|[^A-Za-z0-9](?=[A-Za-z0-9])"),
         "repeated_characters": share(r"(.)(?=\1)"),
-        "dictionary_coverage": share(_longest_word_pattern(sorted(dictionary)), F.lower(value)),
+        "dictionary_coverage": coverage,
         "has_key_prefix": value.rlike(_KEY_PREFIXES),
         "in_sample_path": mentions(path, _SAMPLE_PATHS),
         "in_settings_path": mentions(path, _SETTINGS_PATHS),
@@ -234,6 +248,41 @@ def candidate_features(dictionary: Iterable[str]) -> dict[str, Column]:
     }
 
 
+def with_covered_letters(candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add `covered_letters`: how many letters of each `value` lie in words of a dictionary table.
+
+    A value is read from the left, in any case, taking the longest word that starts at each place.
+    """
+    key, digest = unused_name(candidates, "digest"), F.sha2("value", 256)
+    ahead = F.lit(rf"(?s)(?=([a-z]{{0,{LONGEST_WORD}}}+)).")
+    size = F.explode(F.sequence(F.lit(SHORTEST_WORD), F.length("letters"))).alias("size")
+    substrings = (
+        candidates.select(digest.alias(key), F.lower("value").alias("value"))
+        .distinct()
+        .select(key, F.posexplode(F.regexp_extract_all("value", ahead)).alias("start", "letters"))
+        .where(F.length("letters") >= SHORTEST_WORD)
+        .select("*", size)
+        .select(key, "start", "size", F.left("letters", "size").alias("word"))
+    )
+
+    def take(read: Column, word: Column) -> Column:
+        end, letters = word["start"] + word["size"], read["letters"] + word["size"]
+        further = F.struct(end.alias("end"), letters.alias("letters"))
+        return F.when(word["start"] >= read["end"], further).otherwise(read)
+
+    nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("letters"))
+    words = F.sort_array(F.collect_list(F.struct("start", "size")))
+    covered = materialize(
+        substrings.join(dictionary, "word", "left_semi")
+        .groupBy(key, "start")
+        .agg(F.max("size").alias("size"))
+        .groupBy(key)
+        .agg(F.aggregate(words, nothing, take)["letters"].alias("covered_letters"))
+    )
+    joined = candidates.withColumn(key, digest).join(covered, key, "left").drop(key)
+    return joined.withColumn("covered_letters", F.zeroifnull("covered_letters"))
+
+
 def _matches_and_gaps(text: Column) -> tuple[Column, Column]:
     """A text's matches of `CANDIDATE`, and what lies before, between and after them."""
     return F.regexp_extract_all(text, F.lit(CANDIDATE), 0), F.split(text, F.lit(CANDIDATE))
@@ -244,9 +293,12 @@ def _lead(match: Column) -> Column:
     return F.regexp_extract(match, _LEAD, 0)
 
 
-def _features(dictionary: Iterable[str]) -> Column:
+def _features(candidates: DataFrame, dictionary: Dictionary, kept: Column) -> DataFrame:
+    """Each candidate's `features` beside the column `kept`."""
+    if isinstance(dictionary, DataFrame):
+        candidates = with_covered_letters(candidates, dictionary)
     values = (feature.cast("double") for feature in candidate_features(dictionary).values())
-    return array_to_vector(F.array(*values)).alias("features")
+    return candidates.select(kept, array_to_vector(F.array(*values)).alias("features"))
 
 
 def _longest_word_pattern(words: Sequence[str]) -> str:
