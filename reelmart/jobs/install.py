@@ -34,7 +34,7 @@ def database_install(spark: SparkSession, source: Source, output: Output = None)
     map_concurrently(spark, db.check_columns, (spec.name for spec in SNAPSHOT))
     folder = OutputFolder(spark, output)
     draft = folder.draft()
-    layouts = trade_layouts(buckets_for(db.payment))
+    layouts = trade_layouts(buckets_for(db.rental, db.payment))
     counts = map_concurrently(
         spark, lambda spec: _load(draft, spec, db[spec.name], layouts.get(spec.name)), SNAPSHOT
     )

@@ -26,7 +26,7 @@ def rental_ledger(
     rental.
     """
     db = open_tables(spark, source)
-    buckets = buckets_for(db.payment)
+    buckets = buckets_for(db.rental, db.payment)
     draft = OutputFolder(spark, output).draft()
     trade = {"rental": db.rental, "payment": db.payment}
     draft.put_all(trade, dict.fromkeys(trade, Layout("rental_id", buckets)))

@@ -77,7 +77,7 @@ class TillChanges:
                 F.max("last_seq").alias("last_seq"), F.max("offline_seq").alias("offline_seq")
             ),
         }
-        draft.put_all(tables | others, trade_layouts(buckets_for(db.payment)))
+        draft.put_all(tables | others, trade_layouts(buckets_for(db.rental, db.payment)))
 
 
 def judge_till_changes(db: Tables, ids_above: int | None = None) -> TillChanges:
@@ -196,7 +196,7 @@ def _yield_claimed_ids(db: Tables) -> Tables:
 def _publish_trade(folder: OutputFolder, db: Tables, tables: dict[str, DataFrame]) -> Version:
     """Publish rentals or payments by month and in buckets, as an installed database has them."""
     draft = folder.draft()
-    draft.put_all(tables, trade_layouts(buckets_for(db.payment)))
+    draft.put_all(tables, trade_layouts(buckets_for(db.rental, db.payment)))
     return draft.publish()
 
 

@@ -15,8 +15,11 @@ from pyspark.sql.types import StructType
 from reelmart.functions.dates import month_of
 from reelmart.sources.schema import PAYMENT, RENTAL
 
-ROWS_PER_BUCKET = 20_000_000
+# One task groups, sorts and joins a whole bucket, at a few hundred bytes of memory a row.
+ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 4
+# The greatest power of two that Spark accepts by default.
+MAX_BUCKETS = 1 << 16
 
 _catalog_lock = Lock()
 
@@ -62,9 +65,10 @@ class Layout:
         return spark.table(name)
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """A power of two, so that a task can join one bucket."""
-    return max(MIN_BUCKETS, 1 << (rows.count() // ROWS_PER_BUCKET).bit_length())
+def buckets_for(*tables: DataFrame) -> int:
+    """A power of two, so that a task can join one bucket of each table in memory."""
+    rows = max(table.count() for table in tables)
+    return min(max(MIN_BUCKETS, 1 << (rows // ROWS_PER_BUCKET).bit_length()), MAX_BUCKETS)
 
 
 def trade_layouts(buckets: int) -> dict[str, Layout]:
