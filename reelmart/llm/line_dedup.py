@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from reelmart.llm.documents import document_key
 from reelmart.llm.words import WORD, distinct_words
 from reelmart.llm.workspace import keeps_only_result, unused_name
-from reelmart.operators.frames import constant_array
 from reelmart.operators.skew import crowded, salted_join, salted_sides
 from reelmart.operators.windows import with_row_number
 from reelmart.sources.scratch import materialize
@@ -29,6 +28,7 @@ from reelmart.sources.scratch import materialize
 # Words are counted in this many hash slots, which bounds the table that every task gets. Words
 # that share a slot look more common than they are; that costs candidates but changes no result.
 COUNT_SLOTS = 1 << 20
+SLOTS_PER_BLOCK = 1 << 10
 # A line is first held against this many of the earliest lines under each of its prefix words.
 FIRST_PARTNERS = 8
 PARTNER_GROWTH = 32
@@ -120,38 +120,51 @@ class _Threshold:
 
 
 def _commonness(docs: DataFrame) -> Column:
-    """For each hash slot, how often its words stand between spaces, on a log scale up to 127."""
+    """For each hash slot, how often its words stand between spaces, on a log scale up to 127.
+
+    As a subquery the array takes a byte a slot. A literal would be spelled out in each text that
+    Spark makes of the plan, and the application keeps those texts.
+    """
     lines = docs.select(F.explode(_lines(F.col("text"))).alias("content"))
     spaced = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    counts = spaced.groupBy(_slot(F.col("word")).alias("slot")).count()
-    scaled = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    table = [0] * COUNT_SLOTS
-    for level, slots in counts.groupBy(scaled).agg(F.collect_list("slot")).collect():
-        for number in slots:
-            table[number] = level
-    return constant_array(table, "tinyint")
+    every_slot = docs.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int"))
+    slots = spaced.select(_slot(F.col("word")).alias("slot")).union(every_slot)
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("tinyint")
+
+    def in_order(position: str, item: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"]
+
+    return (
+        slots.groupBy("slot")
+        .count()
+        .groupBy(F.floor(F.col("slot") / SLOTS_PER_BLOCK).alias("block"))
+        .agg(in_order("slot", level).alias("levels"))
+        .agg(F.flatten(in_order("block", F.col("levels"))))
+        .scalar()
+    )
 
 
 def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
     """What the filters need to know of each line that has a word."""
-    commonness = _commonness(docs)
 
     def rarity_key(word: Column) -> Column:
         # Spark sorts numbers much faster when it knows that none is null.
-        level = F.coalesce(F.get(commonness, _slot(word)).cast("long"), F.lit(0))
+        level = F.coalesce(F.get("commonness", _slot(word)).cast("long"), F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
     def parity(flips: str) -> Column:
         """A bitmap in which each word flips one bit, or none where `flips` is 0."""
         return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flips}, hash(key)))")
 
-    size = F.size("words").cast("long")
+    keys = F.transform(distinct_words(F.col("content")), rarity_key)
+    size = F.size("keys").cast("long")
     prefix = F.slice("keys", 1, bar.prefix_length(size))
     return (
         docs.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "content"))
         .where(F.col("content").rlike(WORD))
-        .select("document", "number", distinct_words(F.col("content")).alias("words"))
-        .select("*", F.sort_array(F.transform("words", rarity_key)).alias("keys"))
+        # A lambda may not hold a subquery. Used only once, this column is never copied into rows.
+        .withColumn("commonness", _commonness(docs))
+        .select("document", "number", F.sort_array(keys).alias("keys"))
         .select(
             F.monotonically_increasing_id().alias("line"),
             F.struct("document", "number").alias("place"),

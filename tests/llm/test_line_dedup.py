@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 
 from reelmart.llm import line_dedup
+from reelmart.sources.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.conftest import ODD_ROWS
 from tests.support.results import keyed, listed
@@ -66,6 +67,18 @@ def test_odd_rows_all_stay_with_their_columns(odd_docs, no_docs):
     assert line_dedup.remove_similar_lines(no_docs).isEmpty()
 
 
+def test_the_word_counts_stand_neither_in_a_plan_nor_in_the_rows(documents, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", explained)
+    assert removed(documents(["a b c", "c b a"])) == [[], [0]]
+    plans = capsys.readouterr().out
+    assert 0 < len(plans) < 200_000
+    assert "AS commonness" not in plans
+
+
 def test_an_impossible_threshold_is_refused(no_docs):
     with pytest.raises(ValueError, match="threshold"):
         line_dedup.remove_similar_lines(no_docs, 0)
