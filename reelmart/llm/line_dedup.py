@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import document_key
-from reelmart.llm.words import WORD, distinct_words
+from reelmart.llm.words import WORD, distinct_words, words_in_line
 from reelmart.llm.workspace import keeps_only_result, unused_name
 from reelmart.operators.skew import crowded, salted_join, salted_sides
 from reelmart.operators.windows import with_row_number
@@ -32,8 +32,10 @@ SLOTS_PER_BLOCK = 1 << 10
 # A line is first held against this many of the earliest lines under each of its prefix words.
 FIRST_PARTNERS = 8
 PARTNER_GROWTH = 32
+# Spark compiles plain terms but interprets lambdas, so this many keys of a line get a term each.
+COMPILED_KEYS = 64
 
-_PARITIES = ["odd_parity", "parity"]
+_PARITIES = ["even_parity", "odd_parity"]
 _SET = ["digest", *_PARITIES]
 _FILTERED_ON = [*_PARITIES, "line", "size"]
 
@@ -107,15 +109,13 @@ class _Threshold:
         size, other_size = F.col("own.size"), F.col("other.size")
         both = size + other_size
         words_left = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-        odd, every = (
-            F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _PARITIES
-        )
+        even, odd = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in _PARITIES)
         # Each bit in which the parities differ needs a word that only one of the lines has.
-        unshared = F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd))
+        unshared = F.bit_count(even) + F.bit_count(odd)
         return (
-            self.is_met(F.least(size, other_size), both)
+            self.is_met(F.shiftright(both - unshared, 1), both)
+            & self.is_met(F.least(size, other_size), both)
             & self.is_met(words_left, both)
-            & self.is_met(F.shiftright(both - unshared, 1), both)
         )
 
 
@@ -152,11 +152,7 @@ def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
         level = F.coalesce(F.get("commonness", _slot(word)).cast("long"), F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    def parity(flips: str) -> Column:
-        """A bitmap in which each word flips one bit, or none where `flips` is 0."""
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flips}, hash(key)))")
-
-    keys = F.transform(distinct_words(F.col("content")), rarity_key)
+    keys = F.transform(words_in_line(F.col("content")), rarity_key)
     size = F.size("keys").cast("long")
     prefix = F.slice("keys", 1, bar.prefix_length(size))
     return (
@@ -164,19 +160,31 @@ def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
         .where(F.col("content").rlike(WORD))
         # A lambda may not hold a subquery. Used only once, this column is never copied into rows.
         .withColumn("commonness", _commonness(docs))
-        .select("document", "number", F.sort_array(keys).alias("keys"))
+        .select("document", "number", F.sort_array(F.array_distinct(keys)).alias("keys"))
         .select(
             F.monotonically_increasing_id().alias("line"),
             F.struct("document", "number").alias("place"),
             F.xxhash64("keys").alias("digest"),
-            parity("key & 1").alias("odd_parity"),
-            parity("1L").alias("parity"),
+            *(_parity(last_bit).alias(name) for last_bit, name in enumerate(_PARITIES)),
             size.alias("size"),
             F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
         )
     )
 
 
+def _parity(last_bit: int) -> Column:
+    """A bitmap in which each of a line's `keys` that ends in `last_bit` flips one bit."""
+
+    def flip(key: str) -> str:
+        return f"shiftleft(({key} & 1) ^ {1 - last_bit}, hash({key}))"
+
+    terms = [f"coalesce({flip(f'get(keys, {at})')}, 0L)" for at in range(COMPILED_KEYS)]
+    rest = f"slice(keys, {COMPILED_KEYS + 1}, size(keys))"
+    terms.append(f"aggregate({rest}, 0L, (bits, key) -> bits ^ {flip('key')})")
+    # With the types stated, Spark need not work them out term by term.
+    return F.expr(" ^ ".join(f"cast({term} as long)" for term in terms))
+
+
 def _near_copies(docs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame:
     """The places of the distinct sets that are similar to an earlier one.
 

@@ -12,11 +12,16 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
 
 
-def distinct_words(line: Column) -> Column:
-    """Each word of a text without line feeds once. Splitting at spaces beats matching `WORD`."""
+def words_in_line(line: Column) -> Column:
+    """The words of a text without line feeds. Splitting at spaces beats matching `WORD`."""
     for character in "\t\v\f\r":
         line = F.replace(line, F.lit(character), F.lit(" "))
-    return F.array_except(F.split(line, " "), F.lit([""]))
+    return F.array_remove(F.split(line, " "), "")
+
+
+def distinct_words(line: Column) -> Column:
+    """Each word of a text without line feeds once."""
+    return F.array_distinct(words_in_line(line))
 
 
 def word_count(text: Column) -> Column:

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import line_dedup
 from reelmart.sources.scratch import materialize
@@ -55,6 +56,17 @@ def test_a_crowd_under_one_word_is_searched_to_its_end(documents):
     assert removed(documents(texts)) == brute_force.similar_lines(texts)
 
 
+def test_a_bitmap_takes_in_every_key_of_short_and_long_lines(table):
+    keys = [(size, list(range(1, size + 1))) for size in (1, 2, 63, 64, 65, 66, 200)]
+    lines = table(keys, "size int, keys array<long>")
+    single = lines.selectExpr("size", "explode(keys) as key").groupBy("size")
+    for last_bit in (0, 1):
+        flips = F.expr(f"bit_xor(if(key % 2 = {last_bit}, shiftleft(1L, hash(key)), 0))")
+        expected = keyed(single.agg(flips.alias("bits")), "size", "bits")
+        bitmaps = lines.withColumn("bits", line_dedup._parity(last_bit))
+        assert keyed(bitmaps, "size", "bits") == expected
+
+
 def test_odd_rows_all_stay_with_their_columns(odd_docs, no_docs):
     result = line_dedup.remove_similar_lines(odd_docs)
     assert result.columns == [*odd_docs.columns, "removed_lines"]
