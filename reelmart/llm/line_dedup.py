@@ -3,25 +3,25 @@
 This is an exact set-similarity join after Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (2008), built from Spark's own functions:
 
-1. Count the corpus's words, and order each line's words from rare to common.
-2. Fold lines with equal sets into the earliest of them.
+1. Hash each line's words, and fold equal lines into the earliest of them.
+2. Count the words of the remaining lines, and order each line's words from rare to common.
 3. Two similar sets share one of their few rarest words, the prefix. Join lines on those words,
    and rule pairs out by length, by the shared word's position and by a parity bitmap.
 4. Verify the Jaccard similarity of the remaining pairs on the words themselves.
 
-No filter loses a similar pair. Equal sets are recognized by a 64-bit hash and their bitmaps.
+No filter loses a similar pair. Equal lines are recognized by two 64-bit hashes.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import document_key
-from reelmart.llm.words import WORD, distinct_words, words_in_line
-from reelmart.llm.workspace import keeps_only_result, unused_name
-from reelmart.operators.skew import crowded, salted_join, salted_sides
+from reelmart.llm.words import distinct_word_hashes, distinct_words
+from reelmart.llm.workspace import frugal_settings, keeps_only_result, unused_name
+from reelmart.operators.skew import crowded, salt, salted_join, salted_sides
 from reelmart.operators.windows import with_row_number
 from reelmart.sources.scratch import materialize
 
@@ -34,9 +34,14 @@ FIRST_PARTNERS = 8
 PARTNER_GROWTH = 32
 # Spark compiles plain terms but interprets lambdas, so this many keys of a line get a term each.
 COMPILED_KEYS = 64
+# Room for every slot in the faster of the two hash tables that Spark counts in.
+COUNT_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(COUNT_SLOTS.bit_length() - 1)
+}
+# The working tables hold mostly hashes, which repeat too seldom to pay for a dictionary.
+TABLE_SETTINGS = {"parquet.enable.dictionary": "false"}
 
 _PARITIES = ["even_parity", "odd_parity"]
-_SET = ["digest", *_PARITIES]
 _FILTERED_ON = [*_PARITIES, "line", "size"]
 
 
@@ -57,7 +62,7 @@ def remove_similar_lines(
     columns = {"text": F.when(found.isNull(), F.col("text")).otherwise(shortened)}
     if report_as:
         columns[report_as] = F.coalesce(found.removed_lines, F.array().cast("array<int>"))
-    joined = docs.join(similar, document_key() == found.document, "left")
+    joined = docs.join(similar.hint("shuffle_hash"), document_key() == found.document, "left")
     return joined.withColumns(columns).drop(name)
 
 
@@ -75,16 +80,14 @@ def find_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     bar = _Threshold(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     docs = docs.select(document_key().alias("document"), "text")
-    lines = materialize(_line_summaries(docs, bar))
-    earliest = F.min(F.struct("place", "line", "size", "prefix")).alias("earliest")
-    sets = lines.groupBy(*_SET).agg(earliest, F.count("*").alias("copies"))
-    sets = materialize(sets.select(*_SET, "earliest.*", "copies"))
-
-    originals = sets.where(F.col("copies") > 1).select(*_SET, F.col("place").alias("original"))
-    copies = salted_join(lines.select(*_SET, "place"), originals, _SET, "place")
-    copies = copies.where(F.col("place") > F.col("original")).select("place")
+    folded = _folded_lines(docs)
+    with frugal_settings(docs.sparkSession, TABLE_SETTINGS):
+        with frugal_settings(docs.sparkSession, COUNT_SETTINGS):
+            lines = materialize(_line_summaries(folded, bar))
+        near_copies = _near_copies(docs, lines, bar)
+    copies = lines.where("is_copy").select("place")
     return (
-        copies.unionByName(_near_copies(docs, sets, bar))
+        copies.unionByName(near_copies)
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.sort_array(F.collect_set("place.number")).alias("removed_lines"))
     )
@@ -119,55 +122,79 @@ class _Threshold:
         )
 
 
-def _commonness(docs: DataFrame) -> Column:
-    """For each hash slot, how often its words stand between spaces, on a log scale up to 127.
+def _folded_lines(docs: DataFrame) -> DataFrame:
+    """The `place` and word `hashes` of each line that has a word, and whether it `is_copy`.
 
-    As a subquery the array takes a byte a slot. A literal would be spelled out in each text that
-    Spark makes of the plan, and the application keeps those texts.
+    Copies have no hashes. A line that would crowd one task is folded in parts, and the join then
+    finds that the earliest lines of those parts are alike.
     """
-    lines = docs.select(F.explode(_lines(F.col("text"))).alias("content"))
-    spaced = lines.select(F.explode(F.split("content", " ")).alias("word"))
-    every_slot = docs.sparkSession.range(COUNT_SLOTS).select(F.col("id").cast("int"))
-    slots = spaced.select(_slot(F.col("word")).alias("slot")).union(every_slot)
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("tinyint")
+    lines = docs.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "content"))
+    lines = lines.where(F.col("content") != "").select(
+        F.struct("document", "number").alias("place"),
+        F.xxhash64("content").alias("digest"),
+        distinct_word_hashes(F.col("content")).alias("hashes"),
+    )
+    is_hot = crowded(lines, ["digest"])
+    part = [] if is_hot is None else [salt(lines, "place", is_hot)]
+    equals = Window.partitionBy("digest", F.xxhash64("hashes"), *part).orderBy("place")
+    is_copy = F.col("before").isNotNull()
+    hashes = F.when(is_copy, F.array()).otherwise(F.col("hashes"))
+    return (
+        lines.withColumn("before", F.lag("place").over(equals))
+        # Repeated rows are one document, so each place counts once.
+        .where((F.size("hashes") > 0) & ~F.col("place").eqNullSafe(F.col("before")))
+        .select("place", is_copy.alias("is_copy"), hashes.alias("hashes"))
+    )
+
 
-    def in_order(position: str, item: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"]
+def _commonness(lines: DataFrame) -> Column:
+    """For each hash slot, how many of the lines have its words, on a log scale up to 127.
 
+    As a subquery the array takes a byte a slot. A literal would be spelled out in each text that
+    Spark makes of the plan, and the application keeps those texts.
+    """
+    blocks = lines.sparkSession.range(0, COUNT_SLOTS, SLOTS_PER_BLOCK)
+    every_slot = blocks.select(F.sequence("id", F.col("id") + SLOTS_PER_BLOCK - 1))
+    # A union copies each row that passes it, so it comes before the words get rows of their own.
+    words = lines.select("hashes").union(every_slot).select(F.explode("hashes").alias("hash"))
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    by_slot = F.sort_array(F.collect_list(F.col("slot") * 128 + level))
+    levels = F.transform(by_slot, lambda both: (both % 128).cast("tinyint"))
     return (
-        slots.groupBy("slot")
+        words.groupBy(_slot(F.col("hash")).alias("slot"))
         .count()
         .groupBy(F.floor(F.col("slot") / SLOTS_PER_BLOCK).alias("block"))
-        .agg(in_order("slot", level).alias("levels"))
-        .agg(F.flatten(in_order("block", F.col("levels"))))
+        .agg(levels.alias("levels"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "levels")))["levels"]))
         .scalar()
     )
 
 
-def _line_summaries(docs: DataFrame, bar: _Threshold) -> DataFrame:
-    """What the filters need to know of each line that has a word."""
+def _line_summaries(lines: DataFrame, bar: _Threshold) -> DataFrame:
+    """What the filters need to know of each folded line. Copies get an empty prefix.
+
+    The counts read the same shuffle of `lines` as the summaries, so the words of a stored table
+    are split only once. For a cached frame Spark runs that shuffle twice.
+    """
 
-    def rarity_key(word: Column) -> Column:
+    def rarity_key(word_hash: Column) -> Column:
         # Spark sorts numbers much faster when it knows that none is null.
-        level = F.coalesce(F.get("commonness", _slot(word)).cast("long"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.coalesce(F.get("commonness", _slot(word_hash)).cast("long"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    keys = F.transform(words_in_line(F.col("content")), rarity_key)
     size = F.size("keys").cast("long")
     prefix = F.slice("keys", 1, bar.prefix_length(size))
     return (
-        docs.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "content"))
-        .where(F.col("content").rlike(WORD))
         # A lambda may not hold a subquery. Used only once, this column is never copied into rows.
-        .withColumn("commonness", _commonness(docs))
-        .select("document", "number", F.sort_array(F.array_distinct(keys)).alias("keys"))
+        lines.withColumn("commonness", _commonness(lines))
+        .select("place", "is_copy", F.sort_array(F.transform("hashes", rarity_key)).alias("keys"))
         .select(
-            F.monotonically_increasing_id().alias("line"),
-            F.struct("document", "number").alias("place"),
-            F.xxhash64("keys").alias("digest"),
             *(_parity(last_bit).alias(name) for last_bit, name in enumerate(_PARITIES)),
+            F.monotonically_increasing_id().alias("line"),
             size.alias("size"),
             F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            "place",
+            "is_copy",
         )
     )
 
@@ -186,22 +213,21 @@ def _parity(last_bit: int) -> Column:
 
 
 def _near_copies(docs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame:
-    """The places of the distinct sets that are similar to an earlier one.
+    """The places of the lines, copies aside, that are similar to an earlier one.
 
     One match settles a line. So lines meet the earlier lines under a word in growing portions,
     earliest first, until they match or have met them all. A crowd of near copies is then done
     with after the first portion, without pairing its members.
     """
-    postings = _postings_with_a_partner(sets, bar).join(sets.select("line", "place"), "line")
-    postings = materialize(postings)
+    places = sets.where(~F.col("is_copy")).select("line", "place")
+    postings = materialize(_postings_with_a_partner(sets, bar).join(places, "line"))
     if postings.isEmpty():
         return postings.select("place")
-    line_words = materialize(_words_of(docs, postings))
-    ranked = with_row_number(postings, "rank", ["place", "position"], ["token"])
-    ranked = materialize(ranked.drop("place"))
-    is_hot = crowded(ranked, ["token"])
+    contents = materialize(_contents_of(docs, postings))
+    is_hot = crowded(postings, ["token"])
+    ranked = materialize(_ranked(postings, is_hot).drop("place"))
 
-    matched, unsettled = ranked.select("line").limit(0), ranked
+    matched, unsettled = contents.select("place").limit(0), ranked.where(F.col("rank") > 1)
     met, portion_end = 0, FIRST_PARTNERS
     while not unsettled.isEmpty():
         partners = ranked.where(F.col("rank").between(met + 1, portion_end))
@@ -213,12 +239,22 @@ def _near_copies(docs: DataFrame, sets: DataFrame, bar: _Threshold) -> DataFrame
             .select("own.line", F.col("other.line").alias("other_line"))
             .distinct()
         )
-        verified = materialize(_verified(pairs, line_words, bar))
-        matched = matched.unionByName(verified)
+        verified = materialize(_verified(pairs, contents, bar))
+        matched = matched.unionByName(verified.select("place"))
         met, portion_end = portion_end, portion_end * PARTNER_GROWTH
         unsettled = unsettled.where(F.col("rank") > met + 1).join(verified, "line", "left_anti")
         unsettled = materialize(unsettled)
-    return line_words.join(matched, "line", "left_semi").select("place")
+    return matched
+
+
+def _ranked(postings: DataFrame, is_hot: Column | None) -> DataFrame:
+    """Number the lines under each word from the earliest. Only hot words are cut into slices."""
+    order = ["place", "position"]
+    rank = F.row_number().over(Window.partitionBy("token").orderBy(*order)).cast("long")
+    if is_hot is None:
+        return postings.withColumn("rank", rank)
+    hot = with_row_number(postings.where(is_hot), "rank", order, ["token"])
+    return postings.where(~is_hot).withColumn("rank", rank).unionByName(hot)
 
 
 def _postings_with_a_partner(sets: DataFrame, bar: _Threshold) -> DataFrame:
@@ -241,36 +277,46 @@ def _postings_with_a_partner(sets: DataFrame, bar: _Threshold) -> DataFrame:
     return partnered.unionByName(postings.where(is_hot))
 
 
-def _words_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `line`, `place` and `words` of some lines, each once, read again from the texts."""
-    wanted = lines.groupBy(F.col("place.document").alias("document")).agg(
-        F.collect_set(F.struct("line", "place")).alias("wanted")
+def _contents_of(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `line`, `place` and `content` of some lines, each once, read again from the texts."""
+    wanted = (
+        lines.select("line", "place")
+        .distinct()
+        .groupBy(F.col("place.document").alias("document"))
+        .agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
     )
     contents = _picked(_lines(F.col("text")), F.col("wanted.place.number")).alias("content")
     return (
-        docs.join(wanted, "document")
+        docs.join(wanted.hint("shuffle_hash"), "document")
         .select(F.inline(F.arrays_zip("wanted", contents)))
         .select("wanted.*", "content")
         .distinct()
-        .select("line", "place", distinct_words(F.col("content")).alias("words"))
     )
 
 
-def _verified(pairs: DataFrame, line_words: DataFrame, bar: _Threshold) -> DataFrame:
-    """The `line` of each pair whose Jaccard similarity reaches the threshold."""
-    own = line_words.select("line", "words")
-    overlap = F.size(F.array_intersect("words", "other_words"))
-    return (
-        salted_join(pairs, own.toDF("other_line", "other_words"), ["other_line"], "line")
-        .join(own, "line")
-        .where(bar.is_met(overlap, F.size("words").cast("long") + F.size("other_words")))
-        .select("line")
-        .distinct()
-    )
+def _verified(pairs: DataFrame, contents: DataFrame, bar: _Threshold) -> DataFrame:
+    """Each `line`, with its `place`, that reaches the threshold in one of its pairs.
+
+    Lines travel as text, which costs less than arrays of words. The semi join stops at a line's
+    first match.
+    """
+    others = contents.select("line", "content").toDF("other_line", "other_content")
+    partners = salted_join(pairs, others, ["other_line"], "line")
+    words, other_words = (distinct_words(F.col(name)) for name in ("content", "other_content"))
+
+    def are_similar(both: Column) -> Column:
+        overlap = F.size(F.array_intersect(both.own, both.other))
+        return bar.is_met(overlap, F.size(both.own).cast("long") + F.size(both.other))
+
+    # The lambda has each line split only once.
+    both = F.array(F.struct(words.alias("own"), other_words.alias("other")))
+    is_match = (F.col("own.line") == F.col("pair.line")) & F.exists(both, are_similar)
+    matched = contents.alias("own").join(partners.alias("pair"), is_match, "left_semi")
+    return matched.select("line", "place")
 
 
-def _slot(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(COUNT_SLOTS - 1)
+def _slot(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(COUNT_SLOTS - 1).cast("int")
 
 
 def _lines(text: Column) -> Column:

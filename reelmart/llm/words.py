@@ -1,10 +1,14 @@
 """What the operators mean by a word, as column expressions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In Java, \S is anything but the space and the characters 9 to 13. `bytes.split` cuts alike.
 WORD = r"\S+"
+_OTHER_SPACES = "\t\v\f\r"
 
 
 def words(text: Column) -> Column:
@@ -14,9 +18,7 @@ def words(text: Column) -> Column:
 
 def words_in_line(line: Column) -> Column:
     """The words of a text without line feeds. Splitting at spaces beats matching `WORD`."""
-    for character in "\t\v\f\r":
-        line = F.replace(line, F.lit(character), F.lit(" "))
-    return F.array_remove(F.split(line, " "), "")
+    return F.array_remove(_between_spaces(line), "")
 
 
 def distinct_words(line: Column) -> Column:
@@ -24,6 +26,21 @@ def distinct_words(line: Column) -> Column:
     return F.array_distinct(words_in_line(line))
 
 
+def distinct_word_hashes(line: Column) -> Column:
+    """The 64-bit hashes of `distinct_words`. Numbers are weeded out faster than words."""
+    hashes = F.transform(_between_spaces(line), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text."""
     return F.size(words(text)).cast("long")
+
+
+def _between_spaces(line: Column) -> Column:
+    # Looking for a character costs less than replacing it, and few lines have any of these.
+    has_others = reduce(or_, (line.contains(character) for character in _OTHER_SPACES))
+    spaced = line
+    for character in _OTHER_SPACES:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.split(F.when(has_others, spaced).otherwise(line), " ")

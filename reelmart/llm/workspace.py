@@ -1,6 +1,6 @@
 """Keeping an operator's use of disk and memory small, and its names apart from the caller's."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
 
@@ -17,11 +17,13 @@ FRUGAL_SETTINGS = {
 
 
 @contextmanager
-def frugal_settings(spark: SparkSession) -> Iterator[None]:
-    """For the length of a block, apply those `FRUGAL_SETTINGS` that the session leaves unset."""
-    unset = [name for name in FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+def frugal_settings(
+    spark: SparkSession, settings: Mapping[str, str] = FRUGAL_SETTINGS
+) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, FRUGAL_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

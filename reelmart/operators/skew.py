@@ -51,12 +51,16 @@ def salted_sides(
     """The two sides and the key of a `salted_join`, for a caller who knows which keys are hot."""
     if is_hot is None:
         return many, other, list(key)
-    parts = F.when(is_hot, SALTS_PER_TASK * _tasks(many)).otherwise(1)
-    dealt = many.withColumn(SALT, F.pmod(F.hash(spread_by), parts))
-    repeated = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = many.withColumn(SALT, salt(many, spread_by, is_hot))
+    repeated = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), _parts(many, is_hot) - 1)))
     return dealt, repeated, [*key, SALT]
 
 
+def salt(rows: DataFrame, spread_by: str, is_hot: Column) -> Column:
+    """A number that deals hot rows over all tasks by the column `spread_by`; 0 for the others."""
+    return F.pmod(F.hash(spread_by), _parts(rows, is_hot))
+
+
 def optional_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """A left join that rows with a null key go around, as they would all meet in one task."""
     has_key = F.col(key).isNotNull()
@@ -101,5 +105,9 @@ def _hot_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("_size") > grand_total(sizes, "_size") / _tasks(rows))
 
 
+def _parts(rows: DataFrame, is_hot: Column) -> Column:
+    return F.when(is_hot, SALTS_PER_TASK * _tasks(rows)).otherwise(1)
+
+
 def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

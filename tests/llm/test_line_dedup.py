@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -56,6 +57,30 @@ def test_a_crowd_under_one_word_is_searched_to_its_end(documents):
     assert removed(documents(texts)) == brute_force.similar_lines(texts)
 
 
+def test_a_crowd_of_equal_lines_keeps_only_its_earliest(documents):
+    forms = ["a b c", "a b c", "a b c", "c  b\va a\r"]
+    texts = [f"{forms[number % 4]}\n \f\n\nown{number}" for number in range(1200)]
+    rows = [(number, text, "a") for number, text in enumerate(texts)]
+    result = line_dedup.remove_similar_lines(documents(rows + rows[:2] * 20))
+    expected = list(enumerate(brute_force.similar_lines(texts)))
+    assert sorted(listed(result, "doc_id", "removed_lines")) == sorted(expected + expected[:2] * 20)
+
+
+def test_the_words_of_a_stored_table_are_split_only_once(documents, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows):
+        if not plans:
+            rows.collect()
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", explained)
+    assert removed(materialize(documents(["a b c", "a b c\nd e"]))) == [[], [0]]
+    assert re.search(r"ReusedExchange \[[^]]*hashes#", plans[0])
+
+
 def test_a_bitmap_takes_in_every_key_of_short_and_long_lines(table):
     keys = [(size, list(range(1, size + 1))) for size in (1, 2, 63, 64, 65, 66, 200)]
     lines = table(keys, "size int, keys array<long>")
